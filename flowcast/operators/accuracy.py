@@ -21,7 +21,7 @@ def is_infinite(c):
     return F.abs(col) == F.lit(float("inf"))
 
 
-def series_metrics(evaluation: DataFrame, keys: list[str]) -> DataFrame:
+def series_metrics(evaluation: DataFrame, keys: list[str], extra: list | None = None) -> DataFrame:
     """The eight accuracy measures per series from its scored holdout rows.
 
     ``evaluation`` holds one row per scored point with ``y``, ``yhat``,
@@ -41,6 +41,7 @@ def series_metrics(evaluation: DataFrame, keys: list[str]) -> DataFrame:
         (F.max("APE") / 100).alias("max_error_rate"),
         F.percentile("APE", 0.98).alias("_p98"),
         F.collect_list("APE").alias("_apes"),
+        *(extra or []),
     )
     below = F.filter(F.col("_apes"), lambda x: x < F.col("_p98"))
     mape_98 = F.when(F.size(below) > 0,

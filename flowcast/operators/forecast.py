@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from flowcast.functions.columns import epoch_to_ts, point_errors
 from flowcast.operators import trend_model
+from flowcast.session import ship_modules
 
 FIT_COLUMNS = [
     ("kind", "string"), ("ds_ms", "bigint"), ("y", "double"), ("yhat", "double"),
@@ -86,6 +87,9 @@ def fit_series(prepared: DataFrame, group: list[str], priors: dict, with_history
                backtest: bool = True) -> DataFrame:
     """Fit every series of ``prepared`` in parallel; one grouped pandas call per series."""
     cols = group + ["ds_ms", "y", "w", "y_fit", "y_train", "is_test", "length", "_delay", "_step_ms"]
+    import sys
+
+    ship_modules(trend_model, sys.modules[__name__])
     fn = make_fitter(group, priors, with_history, backtest)
     return prepared.select(*cols).groupBy(*group).applyInPandas(fn, schema=_fit_schema(group))
 

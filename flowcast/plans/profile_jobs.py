@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from flowcast.operators import accuracy as A
 from flowcast.operators import profile as P
 from flowcast.sources.tables import read_accuracy, read_usage
@@ -53,5 +51,3 @@ def rank_by_accuracy(spark, data_dir):
 def error_profile(spark, data_dir):
     return A.error_profile(read_accuracy(spark, data_dir))
 
-
-__all__ = ["F"]

@@ -24,7 +24,8 @@ def build_session(app_name: str = "flowcast", master: str | None = None,
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
@@ -91,3 +92,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return bool(fs.exists(hpath))
     except Exception:
         return os.path.exists(local_path(path))
+
+
+def ship_modules(*modules) -> None:
+    """Send these modules' code with the tasks that call into them.
+
+    Grouped pandas functions are pickled by reference to their module by
+    default, which requires the package on every worker; pickling the
+    small model modules by value lets jobs run where only the driver has
+    the package installed.
+    """
+    from pyspark import cloudpickle
+
+    for m in modules:
+        try:
+            cloudpickle.register_pickle_by_value(m)
+        except ValueError:
+            pass
