@@ -74,10 +74,13 @@ def accuracy_trend(history: DataFrame) -> DataFrame:
 
 
 def latest_run_metrics(history: DataFrame) -> DataFrame:
-    """Each series' newest RMSE and MAPE, rounded half-even to two places."""
+    """Each series' newest RMSE and MAPE, rounded half-even to two places.
+
+    A rerun date holding several rows yields the row with the largest RMSE
+    (then MAPE), so repeated runs give the same answer.
+    """
     keys = ["report", "profile", *SERIES_KEYS]
-    newest = history.groupBy(*keys).agg(
-        F.max_by(F.struct("run_date", "test_rmse", "test_mape"), "run_date").alias("_n"))
+    newest = history.groupBy(*keys).agg(F.max(F.struct("run_date", "test_rmse", "test_mape")).alias("_n"))
 
     def rounded(c):
         return F.when(is_infinite(c) | F.isnan(c), c).otherwise(F.bround(c, 2))

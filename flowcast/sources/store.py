@@ -1,0 +1,131 @@
+"""Day-partitioned Parquet stores for the traffic fact and the host dimension.
+
+A store is a folder partitioned by ``day`` (the UTC date of ``time_stamp``).
+Appends go through Spark's commit protocol, so a failed append leaves no
+visible rows and a rerun, which starts from the store's high-water mark,
+adds no row twice. Retention works on whole partitions: expired days are
+dropped and only the boundary day is rewritten.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from flowcast.functions.columns import epoch_to_ts
+from flowcast.schema import ddl
+
+DAY_PREFIX = "day="
+
+
+def with_day(df: DataFrame) -> DataFrame:
+    """Add ``day``: the UTC calendar date of ``time_stamp``."""
+    return df.withColumn("day", F.to_date(epoch_to_ts("time_stamp")))
+
+
+def conform(df: DataFrame, columns) -> DataFrame:
+    """Cast to the declared types and column order of a table."""
+    return df.select(*[F.col(c).cast(t).alias(c) for c, t in columns])
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+@dataclass
+class DayStore:
+    """A day-partitioned table at ``path`` with the declared ``columns``.
+
+    ``owned`` marks a store this process created in the current run; only
+    such a store has expired partitions physically removed by ``retain``.
+    For other stores the expired partition paths are returned for the
+    storage owner to remove, and readers skip them through ``min_day``.
+    """
+    spark: SparkSession
+    path: str
+    columns: list
+    owned: bool = False
+    min_day: str | None = None
+    dropped: list = field(default_factory=list)
+
+    @classmethod
+    def create(cls, spark: SparkSession, path: str, columns) -> "DayStore":
+        fs, p = _fs(spark, path)
+        if fs.exists(p):
+            raise FileExistsError(f"{path} already exists; open it with DayStore(...) instead")
+        fs.mkdirs(p)
+        return cls(spark, path, list(columns), owned=True)
+
+    def days(self) -> list[str]:
+        fs, p = _fs(self.spark, self.path)
+        if not fs.exists(p):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        return sorted(n[len(DAY_PREFIX):] for n in names if n.startswith(DAY_PREFIX))
+
+    def is_empty(self) -> bool:
+        return not self.days()
+
+    def read(self) -> DataFrame:
+        schema = ddl(self.columns) + ", day date"
+        if self.is_empty():
+            return self.spark.createDataFrame([], schema)
+        df = self.spark.read.schema(schema).parquet(self.path)
+        if self.min_day:
+            df = df.where(F.col("day") >= F.to_date(F.lit(self.min_day)))
+        return df
+
+    def high_water(self):
+        if self.is_empty():
+            return None
+        return self.read().agg(F.max("time_stamp")).first()[0]
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        out = with_day(conform(rows, self.columns)).where(F.col("time_stamp").isNotNull())
+        spark = self.spark
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            out.repartition("day").write.partitionBy("day").mode(mode).parquet(self.path)
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+    def append(self, rows: DataFrame) -> None:
+        """Append rows to their day partitions."""
+        self._write(rows, "append")
+
+    def replace_days(self, rows: DataFrame) -> None:
+        """Replace every day partition that ``rows`` touch (other days stay)."""
+        self._write(rows, "overwrite")
+
+    def retain(self, cutoff_ms: int, scratch: str) -> list[str]:
+        """Keep rows with ``time_stamp >= cutoff_ms``: drop expired days, rewrite the boundary day.
+
+        ``scratch`` is a folder this run may create for the boundary day's
+        rewrite. Returns the expired partition paths.
+        """
+        spark = self.spark
+        cutoff_day = spark.sql(f"SELECT CAST(to_date(timestamp_millis({int(cutoff_ms)})) AS STRING)").first()[0]
+        expired = [d for d in self.days() if d < cutoff_day]
+        paths = [f"{self.path}/{DAY_PREFIX}{d}" for d in expired]
+        if cutoff_day in self.days():
+            boundary = (spark.read.schema(ddl(self.columns)).parquet(f"{self.path}/{DAY_PREFIX}{cutoff_day}")
+                        .where(F.col("time_stamp") >= F.lit(int(cutoff_ms))))
+            boundary.write.mode("errorifexists").parquet(scratch)
+            kept = spark.read.schema(ddl(self.columns)).parquet(scratch)
+            if kept.limit(1).count():
+                self.replace_days(kept)
+            else:
+                paths.append(f"{self.path}/{DAY_PREFIX}{cutoff_day}")
+        if self.owned:
+            for p in paths:
+                fs, hp = _fs(spark, p)
+                fs.delete(hp, True)
+        else:
+            self.min_day = cutoff_day
+        self.dropped = paths
+        return paths
