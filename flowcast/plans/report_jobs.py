@@ -247,3 +247,16 @@ def forecast_view(spark, data_dir, n: int = 7, report: str = "p10", profile: str
                                 F.lit(None).cast("double").alias("y"), "yhat")
     return recent.unionByName(ahead)
 
+
+
+def run_suite(spark, data_dir, run_date: str = "2026-08-30", home: str | None = None, model: str = "trend"):
+    """Nightly entry point over the tables: ingest, trim, run and publish the 16 daily-profile reports."""
+    from flowcast.plans.suite import nightly
+    from flowcast.sources.tables import read_table
+
+    home = home or run_folder(spark, "nightly-home")
+    return nightly(
+        spark, home, read_table(spark, data_dir, "nsoptions"),
+        read_table(spark, data_dir, "datapoint_backlog"), read_table(spark, data_dir, "attribute_backlog"),
+        read_deny_list(spark, data_dir), run_date,
+        seed_facts=read_facts(spark, data_dir), seed_hosts=read_hosts(spark, data_dir), model=model)

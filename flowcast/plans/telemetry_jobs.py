@@ -183,3 +183,28 @@ def future_grid(spark, data_dir, delay: int = 24, step: str = "hour"):
     facts = read_facts(spark, data_dir).where(F.col("time_stamp").isNotNull())
     points = facts.select("source", "application", epoch_to_ts("time_stamp").alias("ds"))
     return W.future_grid(points, ["source", "application"], delay, step)
+
+
+def _bw_series(spark, data_dir):
+    return S.bw_by_app(read_facts(spark, data_dir)).withColumnRenamed("bw", "y")
+
+
+def acf(spark, data_dir, max_lag: int = 40):
+    """Autocorrelation of every p10 bandwidth series up to ``max_lag``."""
+    from flowcast.operators.diagnostics import acf as run
+
+    return run(_bw_series(spark, data_dir), ["source", "application"], "y", max_lag)
+
+
+def pacf(spark, data_dir, max_lag: int = 40):
+    """Least-squares partial autocorrelation of every p10 bandwidth series."""
+    from flowcast.operators.diagnostics import pacf as run
+
+    return run(_bw_series(spark, data_dir), ["source", "application"], "y", max_lag)
+
+
+def adf_test(spark, data_dir):
+    """Augmented Dickey-Fuller test of every p10 bandwidth series."""
+    from flowcast.operators.diagnostics import adf
+
+    return adf(_bw_series(spark, data_dir), ["source", "application"], "y")
