@@ -208,3 +208,24 @@ def adf_test(spark, data_dir):
     from flowcast.operators.diagnostics import adf
 
     return adf(_bw_series(spark, data_dir), ["source", "application"], "y")
+
+
+def arima_fit(spark, data_dir, p: int = 1, d: int = 1, q: int = 1):
+    """ARIMA(p, d, q) fitted values and one-step forecast of every p10 bandwidth series."""
+    from flowcast.operators.arima import arima_fit as run
+
+    return run(_bw_series(spark, data_dir), ["source", "application"], "y", (p, d, q))
+
+
+def arima_walk_forward(spark, data_dir, p: int = 1, d: int = 1, q: int = 1, train_share: float = 0.77):
+    """Walk-forward MSE of ARIMA(p, d, q) per p10 bandwidth series."""
+    from flowcast.operators.arima import walk_forward
+
+    return walk_forward(_bw_series(spark, data_dir), ["source", "application"], "y", (p, d, q), train_share)
+
+
+def arima_grid_search(spark, data_dir, train_share: float = 0.77):
+    """Best ARIMA order (p 1-4, d 0-1, q 1-4) per p10 bandwidth series by walk-forward MSE."""
+    from flowcast.operators.arima import grid_search
+
+    return grid_search(_bw_series(spark, data_dir), ["source", "application"], "y", train_share)
