@@ -60,25 +60,24 @@ def publish_latest(spark: SparkSession, path: str, rows: DataFrame, run_date: st
     return spark.read.parquet(path)
 
 
+# Marks a quoted empty field while reading CSV, so it is not mistaken for NULL.
+_EMPTY_MARK = "\u0000empty\u0000"
+
+
 def export_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as headered CSV and read it back with the same schema.
 
     NULL is written as an empty unquoted field and the empty string as
-    quoted ``""``, so the two stay apart; doubles keep every digit; quotes,
-    commas and line breaks survive in quoted fields.
+    quoted ``""`` (Spark's defaults), so the two stay apart on the way back;
+    doubles keep every digit; quotes, commas and line breaks survive in
+    quoted fields.
     """
-    options = {"header": "true", "nullValue": None, "emptyValue": '""', "quoteAll": "false",
-               "escape": '"', "multiLine": "true"}
-    writer = df.write.mode("overwrite")
-    for k, v in options.items():
-        if v is not None:
-            writer = writer.option(k, v)
-    writer.csv(path)
-    reader = spark.read.schema(df.schema)
-    for k, v in options.items():
-        if v is not None:
-            reader = reader.option(k, v)
-    return reader.csv(path)
+    df.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
+    back = (spark.read.schema(df.schema).option("header", "true").option("escape", '"')
+            .option("multiLine", "true").option("emptyValue", _EMPTY_MARK).csv(path))
+    fixed = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+             if f.dataType.simpleString() == "string" else F.col(f.name) for f in df.schema.fields]
+    return back.select(*fixed)
 
 
 def json_bundles(keys: list[str], **tables: DataFrame) -> DataFrame:

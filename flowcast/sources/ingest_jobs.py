@@ -62,18 +62,20 @@ def seed_store(store: DayStore, rows) -> None:
 def ingest_incremental(spark, data_dir, store_dir: str | None = None, run_date: str = "2026-08-29"):
     """Append backlog rows above the store's high-water mark to the fact and host stores.
 
-    Returns the fact rows this call appended; a second call with the same
-    ``store_dir`` appends nothing.
+    Returns the store's rows above the stored table's high-water mark: the
+    rows this ingest brought in. Running it again with the same
+    ``store_dir`` appends nothing and returns the same rows.
     """
     _, facts, hosts = _stores(spark, store_dir)
-    seed_store(facts, read_table(spark, data_dir, "appid_datapoint"))
+    stored = read_table(spark, data_dir, "appid_datapoint")
+    seed_store(facts, stored)
     seed_store(hosts, read_table(spark, data_dir, "appid_attribute"))
-    fact_hw = facts.high_water()
+    base_hw = stored.agg(F.max("time_stamp")).first()[0]
     I.ingest_incremental(hosts, read_table(spark, data_dir, "attribute_backlog"), run_date)
     added = I.ingest_incremental(facts, read_table(spark, data_dir, "datapoint_backlog"), run_date)
-    if fact_hw is None:
+    if base_hw is None:
         return added
-    return facts.read().where(F.col("time_stamp") > F.lit(int(fact_hw)))
+    return facts.read().where(F.col("time_stamp") > F.lit(int(base_hw)))
 
 
 def retain_recent(spark, data_dir, store_dir: str | None = None):
@@ -97,3 +99,17 @@ def dump_to_parquet(spark, data_dir, out_dir: str | None = None):
 
     result = dump(read_table(spark, data_dir, "export_lines"), out_dir or run_folder(spark, "dump"))
     return result.rows
+
+
+def ingest_stream(spark, data_dir, store_dir: str | None = None):
+    """Backlog rows above the stored high-water mark, appended by a Structured Streaming job.
+
+    A second run with the same ``store_dir`` reuses the checkpoint and
+    writes nothing new.
+    """
+    from flowcast.streaming.ingest_stream import run_ingest
+
+    folder = store_dir or run_folder(spark, "stream-store")
+    hw = read_table(spark, data_dir, "appid_datapoint").agg(F.max("time_stamp")).first()[0]
+    glob = f"{data_dir.rstrip('/')}/datapoint_backlog*.parquet"
+    return run_ingest(spark, glob, f"{folder}/appid_datapoint", f"{folder}/_checkpoint", hw)
