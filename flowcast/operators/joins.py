@@ -36,12 +36,20 @@ def host_lookup(hosts: DataFrame, newest: bool = False) -> DataFrame:
     return h.select("attribute_id", "location", "target_type")
 
 
-def join_location(facts: DataFrame, hosts: DataFrame, newest: bool = False) -> DataFrame:
+def sized_lookup(hosts: DataFrame, newest: bool = False) -> DataFrame:
+    """The host lookup, marked for broadcast when its row count is within the bound."""
+    return sized_broadcast(host_lookup(hosts, newest))
+
+
+def join_location(facts: DataFrame, hosts: DataFrame, newest: bool = False,
+                  lookup: DataFrame | None = None) -> DataFrame:
     """Every fact with its host rows' location and target_type (left join on the id).
 
     Facts without a match, or with a NULL id, keep NULL location and type.
+    ``lookup`` is a prepared ``sized_lookup`` to share between several joins.
     """
-    lookup = sized_broadcast(host_lookup(hosts, newest))
+    if lookup is None:
+        lookup = sized_lookup(hosts, newest)
     joined = facts.join(lookup, facts["target_attribute_id"] == lookup["attribute_id"], "left")
     return joined.select(*[facts[c] for c in facts.columns], lookup["location"], lookup["target_type"])
 
@@ -58,8 +66,13 @@ def exclude_denied(df: DataFrame, deny: DataFrame, column: str = "source") -> Da
     return kept.join(denied, kept[column] == denied["_deny"], "left_anti")
 
 
-def restrict_to_catalog(df: DataFrame, catalog: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows whose key appears in the catalog (a semi join; the catalog is small)."""
-    cat = sized_broadcast(catalog.select(*keys).distinct())
+def restrict_to_catalog(df: DataFrame, catalog: DataFrame, keys: list[str], bound: int | None = None) -> DataFrame:
+    """Rows whose key appears in the catalog (a semi join).
+
+    ``bound`` is a row bound the catalog has by construction (an ordered
+    limit); such a catalog is broadcast without counting it first.
+    """
+    cat = catalog.select(*keys).distinct()
+    cat = F.broadcast(cat) if bound is not None and bound <= BROADCAST_ROW_LIMIT else sized_broadcast(cat)
     cond = [df[k] == cat[k] for k in keys]
     return df.join(cat, cond, "left_semi")

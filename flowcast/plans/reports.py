@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from flowcast.operators.accuracy import series_metrics
 from flowcast.operators.forecast import evaluation_rows, fit_series, forecast_rows, mean_model
-from flowcast.plans.prepare import prepare
+from flowcast.plans.prepare import expand, prepare
 from flowcast.plans.presets import ReportSpec
 from flowcast.plans.series_sets import GROUP, series_for
+from flowcast.schema import SERIES_KEYS
 
 REPORT_COLUMNS = ["report", "source", "application", "target_address", "location", "ds", "y", "yhat",
                   "error_test", "APE"]
@@ -46,10 +47,19 @@ def prepared_series(specs: list[ReportSpec], facts: DataFrame, hosts: DataFrame,
 def run_reports(spark: SparkSession, specs: list[ReportSpec], facts: DataFrame, hosts: DataFrame,
                 deny: DataFrame, folder: str, run_date: str, model: str = "trend",
                 with_history: bool = False) -> ReportRun:
-    """Fit and score every series of ``specs``; write the run's tables under ``folder``."""
+    """Fit and score every series of ``specs``; write the run's tables under ``folder``.
+
+    The series table is built once and written; the published history, the
+    gates and masks and the fits all read that copy.
+    """
     started = time.time()
     priors = {(s.report, s.profile): (s.changepoint_prior, s.seasonality_prior) for s in specs}
-    prepared = prepared_series(specs, facts, hosts, deny)
+    series_for(specs, facts, hosts, deny, weighted=True, spec_columns=True).write.mode("overwrite").parquet(
+        f"{folder}/series")
+    series = spark.read.parquet(f"{folder}/series")
+    expand(series).select("report", "profile", *SERIES_KEYS, "ds", "y").write.mode("overwrite").parquet(
+        f"{folder}/history")
+    prepared = prepare(series)
     if model == "mean":
         fitted = mean_model(prepared, GROUP)
     elif model == "trend":
@@ -58,8 +68,6 @@ def run_reports(spark: SparkSession, specs: list[ReportSpec], facts: DataFrame,
         raise ValueError(f"unknown model {model!r}")
     fitted.write.mode("overwrite").parquet(f"{folder}/fit")
     fit = spark.read.parquet(f"{folder}/fit")
-    history = series_for(specs, facts, hosts, deny, weighted=False)
-    history.write.mode("overwrite").parquet(f"{folder}/history")
     minutes = (time.time() - started) / 60.0
     stamp = F.to_date(F.lit(run_date))
     evaluation = evaluation_rows(fit, GROUP)

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from flowcast.functions.columns import DAY_MS, HOUR_MS
 from flowcast.operators import catalog as cat
 from flowcast.operators import series as S
-from flowcast.operators.joins import restrict_to_catalog
+from flowcast.operators.joins import restrict_to_catalog, sized_lookup
 from flowcast.plans.presets import ReportSpec
 from flowcast.schema import SERIES_KEYS
+from flowcast.session import shared_dir
 
 GROUP = ["report", "profile", *SERIES_KEYS]
 
@@ -40,15 +41,15 @@ def _rows(spec: ReportSpec, facts: DataFrame) -> DataFrame:
     return rows
 
 
-def _build(spec: ReportSpec, rows: DataFrame, hosts: DataFrame) -> DataFrame:
+def _build(spec: ReportSpec, rows: DataFrame, hosts: DataFrame, lookup: DataFrame | None) -> DataFrame:
     fn = getattr(S, spec.builder)
     if spec.builder in ("users_by_location", "bw_by_location"):
-        return fn(rows, hosts)
+        return fn(rows, hosts, lookup=lookup)
     return fn(rows)
 
 
 def preset_series(spec: ReportSpec, facts: DataFrame, hosts: DataFrame, catalog: DataFrame | None = None,
-                  top: DataFrame | None = None, weighted: bool = True) -> DataFrame:
+                  weighted: bool = True, lookup: DataFrame | None = None, catalog_cap: int = 100) -> DataFrame:
     """One preset's series after its builder and filters, before gates and masks.
 
     Output columns: report, profile, source, application, target_address,
@@ -59,17 +60,19 @@ def preset_series(spec: ReportSpec, facts: DataFrame, hosts: DataFrame, catalog:
     if spec.catalog in ("keys", "applications", "sources_top_targets") and catalog is None:
         raise ValueError(f"{spec.report} {spec.profile} needs the series catalog")
     if spec.catalog == "keys":
-        rows = restrict_to_catalog(rows, catalog, ["source", "application", "target_address"])
+        rows = restrict_to_catalog(rows, catalog, ["source", "application", "target_address"], bound=catalog_cap)
     elif spec.catalog == "applications":
-        rows = restrict_to_catalog(rows, cat.catalog_applications(catalog, 10), ["application"])
+        rows = restrict_to_catalog(rows, cat.catalog_applications(catalog, 10), ["application"], bound=10)
     elif spec.catalog == "sources_top_targets":
-        rows = restrict_to_catalog(rows, cat.catalog_sources(catalog, 2), ["source"])
-    built = _build(spec, rows, hosts)
+        rows = restrict_to_catalog(rows, cat.catalog_sources(catalog, 2), ["source"], bound=2)
+    built = _build(spec, rows, hosts, lookup)
     y = F.col(_MEASURE[spec.builder]).cast("double")
     built = built.withColumn("y", y)
     if spec.catalog == "sources_top_targets":
-        targets = top if top is not None else cat.top_targets(facts)
-        built = restrict_to_catalog(built, targets, ["source", "target_address"])
+        # Targets are ranked per source, so ranking only the two chosen sources' rows
+        # gives exactly their top targets: at most 2 x 100 rows.
+        targets = cat.top_targets(rows)
+        built = restrict_to_catalog(built, targets, ["source", "target_address"], bound=200)
     if spec.nonzero == "ne":
         built = built.where(F.col("y").isNotNull() & (F.col("y") != 0))
     elif spec.nonzero == "gt":
@@ -110,14 +113,23 @@ def with_spec_columns(df: DataFrame, spec: ReportSpec) -> DataFrame:
 
 
 def series_for(specs: list[ReportSpec], facts: DataFrame, hosts: DataFrame, deny: DataFrame,
-               weighted: bool = True, spec_columns: bool = False, catalog_limit: int = 1400) -> DataFrame:
-    """Union of several presets' series (shared catalog and top targets)."""
+               weighted: bool = True, spec_columns: bool = False, catalog_limit: int = 1400,
+               catalog: DataFrame | None = None) -> DataFrame:
+    """Union of several presets' series sharing one catalog and one host lookup.
+
+    The catalog (at most 100 rows) is computed once and checkpointed to the
+    shared checkpoint folder, so the branches that restrict to it do not
+    each recompute it from the fact table.
+    """
     needs_catalog = any(s.catalog for s in specs)
-    catalog = cat.series_catalog(facts, deny, limit=catalog_limit) if needs_catalog else None
-    top = cat.top_targets(facts) if any(s.catalog == "sources_top_targets" for s in specs) else None
+    if needs_catalog and catalog is None:
+        shared_dir(facts.sparkSession)
+        catalog = cat.series_catalog(facts, deny, limit=catalog_limit).checkpoint(eager=True)
+    needs_hosts = any("location" in s.keys for s in specs)
+    lookup = sized_lookup(hosts) if needs_hosts else None
     parts = []
     for spec in specs:
-        part = preset_series(spec, facts, hosts, catalog, top, weighted=weighted)
+        part = preset_series(spec, facts, hosts, catalog, weighted=weighted, lookup=lookup)
         if spec_columns:
             part = with_spec_columns(part, spec)
         parts.append(part)

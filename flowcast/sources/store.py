@@ -90,7 +90,7 @@ class DayStore:
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            out.repartition("day").write.partitionBy("day").mode(mode).parquet(self.path)
+            out.write.partitionBy("day").mode(mode).parquet(self.path)
         finally:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
