@@ -106,3 +106,14 @@ def test_regression_beats_the_mean_and_reload_is_exact(spark, sf01):
     fresh = model.transform(train).select(F.col(regression.LABEL).cast("double").alias("y"),
                                           F.col("prediction").alias("yhat"))
     assert regression.rmse(cont) <= regression.rmse(fresh)
+
+
+def test_dense_codes_across_partitions(spark):
+    # made-up labels, including case, spaces and non-ASCII letters, spread over many partitions
+    words = [f"h{i:04d}" for i in range(500)] + ["Zeta", "zeta", " a", "é", "Ä"]
+    rows = [("x", w) for w in words] + [("y", w) for w in words[:7]] + [("x", "h0001")]
+    df = spark.createDataFrame(rows, "column string, value string")
+    got = {(r["column"], r["value"]): r["code"] for r in regression.dense_codes(df, "column", "value", 7).collect()}
+    for col, vals in (("x", words), ("y", words[:7])):
+        ordered = sorted(set(vals), key=lambda s: s.encode("utf-8"))
+        assert [got[(col, v)] for v in ordered] == list(range(len(ordered)))
