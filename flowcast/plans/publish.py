@@ -57,7 +57,7 @@ def publish_latest(spark: SparkSession, path: str, rows: DataFrame, run_date: st
     stamped = rows.withColumn("run_date", F.to_date(F.lit(run_date)))
     _static(spark)
     stamped.write.partitionBy("run_date").mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(stamped.schema).parquet(path).select(*stamped.columns)
 
 
 # Marks a quoted empty field while reading CSV, so it is not mistaken for NULL.
