@@ -58,17 +58,16 @@ def prepare(series: DataFrame, group: list[str] | None = None) -> DataFrame:
     y = F.col("y")
     y_tr = F.when(~F.col("is_test"), y)
     w = F.col("w")
+    both = [0.5, 0.75]
     df = (df
-          .withColumn("_med", F.percentile(y, 0.5, w).over(g))
-          .withColumn("_q75", F.percentile(y, 0.75, w).over(g))
+          .withColumn("_q", F.percentile(y, both, w).over(g))
           .withColumn("_mx", F.max(y).over(g))
-          .withColumn("_tmed", F.percentile(y_tr, 0.5, w).over(g))
-          .withColumn("_tq75", F.percentile(y_tr, 0.75, w).over(g))
+          .withColumn("_tq", F.percentile(y_tr, both, w).over(g))
           .withColumn("_tmx", F.max(y_tr).over(g)))
-    df = (df.withColumn("y_fit", _masked(y, F.col("_mask_fit"), F.col("_med"), F.col("_q75"), F.col("_mx")))
+    df = (df.withColumn("y_fit", _masked(y, F.col("_mask_fit"), F.col("_q")[0], F.col("_q")[1], F.col("_mx")))
           .withColumn("y_train", F.when(~F.col("is_test"), _masked(
-              y, F.col("_mask_train"), F.col("_tmed"), F.col("_tq75"), F.col("_tmx"))))
-          .drop("_med", "_q75", "_mx", "_tmed", "_tq75", "_tmx"))
+              y, F.col("_mask_train"), F.col("_tq")[0], F.col("_tq")[1], F.col("_tmx"))))
+          .drop("_q", "_mx", "_tq", "_tmx"))
     valid_fit = F.sum(F.when(F.col("y_fit").isNotNull(), w).otherwise(F.lit(0))).over(g)
     valid_train = F.sum(F.when(F.col("y_train").isNotNull(), w).otherwise(F.lit(0))).over(g)
     mv = F.col("_min_valid")
