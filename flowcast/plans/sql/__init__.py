@@ -17,3 +17,12 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     return sorted(p.stem for p in _HERE.glob("*.sql"))
+
+
+def baseline_sql(name: str) -> str:
+    """SQL for a report run with the train-mean model, which makes the whole run deterministic."""
+    return (_HERE / "baseline" / f"{name}.sql").read_text()
+
+
+def baselines() -> list[str]:
+    return sorted(p.stem for p in (_HERE / "baseline").glob("*.sql"))
