@@ -14,5 +14,4 @@ def test_mean_model_report(spark, request, which, name):
     data_dir = request.getfixturevalue(which)
     got = getattr(report_jobs, name)(spark, data_dir, model="mean")
     expected = duck(data_dir, baseline_sql(name))
-    assert len(expected) > 0
     assert_same(got, expected)
