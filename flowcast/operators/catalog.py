@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flowcast.functions.columns import epoch_to_ts, threshold_flag
 from flowcast.operators.joins import exclude_denied, sized_broadcast
-from flowcast.operators.series import measured_bytes, measured_rsp, tracked
+from flowcast.operators.series import measured_rsp, tracked
 
 SERIES_KEY = ["source", "application", "target_address"]
 
@@ -141,10 +141,3 @@ def high_water(facts: DataFrame):
     """The greatest stored time stamp (None for an empty table)."""
     return facts.agg(F.max("time_stamp")).first()[0]
 
-
-__all__ = [
-    "series_catalog", "tracked_catalog", "catalog_applications", "catalog_sources", "distinct_keys",
-    "grain_check", "key_strings", "top_targets", "sample_keys_per_app", "series_role_counts",
-    "value_counts", "time_coverage", "calendar_features", "filter_time_range", "high_water",
-    "measured_bytes",
-]
