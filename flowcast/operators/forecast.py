@@ -37,6 +37,18 @@ def make_fitter(group: list[str], priors: dict, with_history: bool = False, back
     out_cols = group + [n for n, _ in FIT_COLUMNS]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        try:
+            return fit_one(pdf)
+        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+            # One bad series must not fail the run: it leaves a 'failed' marker row instead.
+            marker = pd.DataFrame({c: [None] for c in out_cols})
+            for g in group:
+                marker[g] = pdf[g].iloc[0]
+            marker["kind"] = "failed"
+            marker["length"] = int(pdf["length"].iloc[0])
+            return marker[out_cols]
+
+    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
         key = {g: pdf[g].iloc[0] for g in group}
         cp, sp = priors.get((key.get("report"), key.get("profile")), (0.2, 10.0))
         delay = int(pdf["_delay"].iloc[0])

@@ -122,7 +122,10 @@ def fit(ds_ms, y, weight=None, changepoint_prior: float = 0.2, seasonality_prior
         prec = base_prec.copy()
         prec[cp_slice] = 1.0 / (changepoint_prior * np.maximum(np.abs(coef[cp_slice]), 1e-8))
         A = XtWX / s2 + np.diag(prec)
-        new = np.linalg.solve(A, XtWy / s2)
+        try:
+            new = np.linalg.solve(A, XtWy / s2)
+        except np.linalg.LinAlgError:
+            new = np.linalg.lstsq(A, XtWy / s2, rcond=None)[0]
         resid = ys - X @ new
         s2 = max(float(np.average(resid ** 2, weights=w)), 1e-10)
         done = np.max(np.abs(new - coef)) < 1e-9

@@ -111,4 +111,6 @@ def dump_to_parquet(lines: DataFrame, out_dir: str) -> DumpResult:
     rows_back = spark.read.parquet(f"{out_dir}/rows")
     bad_back = spark.read.parquet(f"{out_dir}/quarantine")
     parsed, quarantined = rows_back.count(), bad_back.count()
+    spark.createDataFrame([(parsed, quarantined, parsed + quarantined)],
+                          "parsed bigint, quarantined bigint, total bigint").write.parquet(f"{out_dir}/counts")
     return DumpResult(rows_back, bad_back, parsed, quarantined, parsed + quarantined)
