@@ -195,7 +195,20 @@ def forecast_on_demand_run(spark, data_dir, report=None, keys=None, model: str =
                                        ", ".join(f"{c} string" for c in cols))
         facts = facts.join(F.broadcast(wanted), cols, "left_semi")
     folder = run_folder(spark, "on-demand")
-    return run_reports(spark, specs, facts, hosts, deny, folder, DEFAULT_RUN_DATE, model=model)
+    run = run_reports(spark, specs, facts, hosts, deny, folder, DEFAULT_RUN_DATE, model=model)
+    bundles(run).write.parquet(f"{folder}/bundles")
+    return run
+
+
+def bundles(run):
+    """One JSON document per series of a run: evaluation rows, metrics, forecast and history."""
+    key = ["report", "profile", *SERIES_KEYS]
+    return pub.json_bundles(
+        key,
+        eval_df=run.evaluation.select(*key, "ds", "y", "yhat", "error_test", "APE"),
+        analysis_df=run.metrics.drop("run_date", "total_run_time"),
+        forecast_df=run.forecast.select(*key, "ds", "yhat"),
+        data=run.history.select(*key, "ds", "y"))
 
 
 def forecast_on_demand(spark, data_dir, report=None, keys=None):
@@ -207,13 +220,7 @@ def forecast_on_demand(spark, data_dir, report=None, keys=None):
 def export_json_bundle(spark, data_dir, report=None, keys=None):
     """One JSON document per series: evaluation rows, metrics, forecast and history."""
     run = forecast_on_demand_run(spark, data_dir, report, keys)
-    key = ["report", "profile", *SERIES_KEYS]
-    return pub.json_bundles(
-        key,
-        eval_df=run.evaluation.select(*key, "ds", "y", "yhat", "error_test", "APE"),
-        analysis_df=run.metrics.drop("run_date", "total_run_time"),
-        forecast_df=run.forecast.select(*key, "ds", "yhat"),
-        data=run.history.select(*key, "ds", "y"))
+    return spark.read.parquet(f"{run.folder}/bundles")
 
 
 def evaluation_view(spark, data_dir, n: int = 7, report: str = "p10", profile: str = P.DAILY):
