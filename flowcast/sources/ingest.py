@@ -60,14 +60,14 @@ def ingest_incremental(store: DayStore, source: DataFrame, run_date: str | None
     return store.read().where(F.col("time_stamp") > F.lit(int(hw)))
 
 
-def retention_cutoff(rows: DataFrame, retention_ms: int = RETENTION_MS):
-    mx = rows.agg(F.max("time_stamp")).first()[0]
+def retention_cutoff(store: DayStore, retention_ms: int = RETENTION_MS):
+    mx = store.high_water()
     return None if mx is None else int(mx) - retention_ms
 
 
 def retain(store: DayStore, scratch: str, retention_ms: int = RETENTION_MS) -> DataFrame:
     """Trim the store to ``retention_ms`` before its newest stamp; returns what remains."""
-    cutoff = retention_cutoff(store.read(), retention_ms)
+    cutoff = retention_cutoff(store, retention_ms)
     if cutoff is not None:
         store.retain(cutoff, scratch)
     return store.read()

@@ -15,7 +15,7 @@ def column_bounds(spark: SparkSession, url: str, table: str, column: str, proper
     """(min, max) of a column, computed by the database."""
     query = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, query, properties=properties).first()
-    return row["LO"] if "LO" in row else row[0], row["HI"] if "HI" in row else row[1]
+    return row[0], row[1]
 
 
 def read_ranges(spark: SparkSession, url: str, table: str, column: str, partitions: int,

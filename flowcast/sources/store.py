@@ -80,9 +80,17 @@ class DayStore:
         return df
 
     def high_water(self):
-        if self.is_empty():
+        """The newest stored stamp, read from the newest day partition only.
+
+        ``day`` is the date of ``time_stamp``, so the greatest stamp always
+        sits in the greatest day; partition pruning keeps this a one-day read
+        however long the store's history is.
+        """
+        days = self.days()
+        if not days:
             return None
-        return self.read().agg(F.max("time_stamp")).first()[0]
+        newest = self.read().where(F.col("day") == F.to_date(F.lit(days[-1])))
+        return newest.agg(F.max("time_stamp")).first()[0]
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         out = with_day(conform(rows, self.columns)).where(F.col("time_stamp").isNotNull())
