@@ -73,3 +73,43 @@ def test_builders_ignore_order_and_partitioning(spark, odd):
     hosts = read_hosts(spark, odd)
     a, b = users_by_location(facts, hosts), users_by_location(shuffled, hosts.repartition(5))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def brute_prepare(points, delay, rule):
+    """Row-level reference: expand repeats, split the newest ``delay`` rows, mask with numpy quantiles."""
+    rows = sorted([(ds, y) for ds, y, w in points for _ in range(w)], key=lambda r: r[0])
+    n = len(rows)
+    test = [i >= n - delay for i in range(n)]
+
+    def masked(ys, stats):
+        vals = np.array([v for v in stats], dtype=float)
+        if rule is None or len(vals) == 0:
+            return list(ys)
+        med, q75, mx = np.quantile(vals, 0.5), np.quantile(vals, 0.75), vals.max()
+        bound = 2 * med if rule == "median" else 2 * q75
+        return [None if (mx - med >= bound and v >= bound) else v for v in ys]
+
+    ys = [y for _, y in rows]
+    fit = masked(ys, ys)
+    train_stats = [y for y, t in zip(ys, test) if not t]
+    train = [None if t else v for v, t in zip(masked(ys, train_stats), test)]
+    return sorted(zip([d for d, _ in rows], ys, fit, train, test), key=repr)
+
+
+@SETTINGS
+@given(pts=st.lists(st.tuples(st.integers(0, 40).map(float), st.integers(1, 3)), min_size=3, max_size=20),
+       delay=st.integers(1, 6), rule=st.sampled_from([None, "median", "q75"]))
+def test_weighted_prepare_matches_row_level(spark, pts, delay, rule):
+    from flowcast.plans.prepare import expand, prepare
+
+    points = [(T0 + dt.timedelta(hours=i), y, w) for i, (y, w) in enumerate(pts)]
+    rows = [("r", "hourly", "s", None, None, None, ds, y, w) for ds, y, w in points]
+    df = spark.createDataFrame(rows, "report string, profile string, source string, application string, "
+                                     "target_address string, location string, ds timestamp, y double, w bigint")
+    df = df.select("*", F.lit(0).cast("bigint").alias("_limit"), F.lit(delay).cast("bigint").alias("_delay"),
+                   F.lit(3_600_000).cast("bigint").alias("_step_ms"), F.lit(None).cast("bigint").alias("_tail"),
+                   F.lit(None).cast("bigint").alias("_min_valid"), F.lit(rule).cast("string").alias("_mask_train"),
+                   F.lit(rule).cast("string").alias("_mask_fit"))
+    got = expand(prepare(df)).select("ds", "y", "y_fit", "y_train", "is_test").collect()
+    got = sorted([(r["ds"], r["y"], r["y_fit"], r["y_train"], r["is_test"]) for r in got], key=repr)
+    assert got == brute_prepare(points, delay, rule)
