@@ -1,13 +1,18 @@
 """Exact quantiles of very large groups without sending a group to one task.
 
 Spark's exact ``percentile`` merges every distinct value of a group in one
-task. Here an approximate pass (``percentile_approx``, whose rank error is
-at most n / accuracy) brackets each wanted order statistic between two
-values; values below the bracket are only counted, and the few values
-inside it are ranked exactly. The bracket is safe once the error
-bound is several ranks wide, so groups of at most ``2 * accuracy`` values
-(small by construction) use the exact ``percentile`` aggregate directly.
-The result equals linear interpolation between the order statistics at
+task. Here the work takes two passes over the values:
+
+1. one aggregate per group: its size, minimum, maximum and approximate
+   quantiles (``percentile_approx``, whose rank error is at most
+   n / accuracy), which bracket every wanted order statistic;
+2. one grouped count of (group, quantile, value) over the values inside
+   each bracket, where every value below the bracket collapses into a
+   single count.
+
+Only the bracket contents (a few times n / accuracy values, or the whole
+group when it has at most ``2 * accuracy`` values) are then ranked. The
+result equals linear interpolation between the order statistics at
 ``floor(q * (n - 1))`` and the next one, as ``percentile`` computes it.
 """
 
@@ -16,46 +21,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowcast.session import shared_dir
 
-def exact_quantiles(long: DataFrame, group: str, value: str, qs: list[float],
-                    accuracy: int = 100_000) -> DataFrame:
-    """(group, q, value) for every group and wanted quantile; NULL values are ignored."""
-    vals = long.where(F.col(value).isNotNull()).select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
-    sizes = vals.groupBy("g").agg(F.count(F.lit(1)).alias("_n"))
-    sized = vals.join(sizes, "g")
-    small = sized.where(F.col("_n") <= 2 * accuracy).groupBy("g").agg(
-        F.percentile("v", [float(q) for q in qs]).alias("_qv"))
-    small = small.select("g", F.explode(F.arrays_zip(F.array(*[F.lit(float(q)) for q in qs]).alias("q"),
-                                                     F.col("_qv").alias("v"))).alias("_z")).select(
-        F.col("g").alias(group), F.col("_z.q").alias("q"), F.col("_z.v").alias(value))
-    large = _banded(sized.where(F.col("_n") > 2 * accuracy).select("g", "v"), group, value, qs, accuracy)
-    return small.unionByName(large)
-
-
-def _banded(vals: DataFrame, group: str, value: str, qs: list[float], accuracy: int) -> DataFrame:
+
+def bracket_stats(vals: DataFrame, qs: list[float], accuracy: int, extra: list | None = None) -> DataFrame:
+    """Per group ``g``: n, min, max and the approximate values around each wanted quantile."""
     delta = 3.0 / accuracy
     probs = []
     for q in qs:
         probs += [max(0.0, q - delta), min(1.0, q + delta)]
-    approx = vals.groupBy("g").agg(F.percentile_approx("v", probs, accuracy).alias("_p"),
-                                   F.count(F.lit(1)).alias("n"), F.min("v").alias("_min"), F.max("v").alias("_max"))
-    bands = approx.select("g", "n", F.explode(F.array(*[
+    return vals.groupBy("g").agg(F.count("v").alias("n"), F.min("v").alias("_min"), F.max("v").alias("_max"),
+                                 F.percentile_approx("v", probs, accuracy).alias("_p"), *(extra or []))
+
+
+def exact_quantiles(long: DataFrame, group: str, value: str, qs: list[float], accuracy: int = 100_000,
+                    stats: DataFrame | None = None) -> DataFrame:
+    """(group, q, value) for every group and wanted quantile; NULL values are ignored.
+
+    ``stats`` may pass a precomputed ``bracket_stats`` (keyed by ``g``) so
+    callers can fold their own aggregates into the same first pass.
+    """
+    vals = long.where(F.col(value).isNotNull()).select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
+    delta = 3.0 / accuracy
+    stats = stats if stats is not None else bracket_stats(vals, qs, accuracy)
+    small = F.col("n") <= 2 * accuracy
+    bands = stats.where(F.col("n") > 0).select("g", "n", F.explode(F.array(*[
         F.struct(F.lit(float(q)).alias("q"),
-                 F.when(F.lit(q - delta) <= 0, F.col("_min")).otherwise(F.col("_p")[2 * i]).alias("lo"),
-                 F.when(F.lit(q + delta) >= 1, F.col("_max")).otherwise(F.col("_p")[2 * i + 1]).alias("hi"))
+                 F.when(small | F.lit(q - delta <= 0), F.col("_min")).otherwise(F.col("_p")[2 * i]).alias("lo"),
+                 F.when(small | F.lit(q + delta >= 1), F.col("_max")).otherwise(F.col("_p")[2 * i + 1]).alias("hi"))
         for i, q in enumerate(qs)])).alias("_b")).select("g", "n", "_b.*")
     pos = F.col("q") * (F.col("n") - 1)
     bands = (bands.withColumn("r0", F.floor(pos).cast("bigint"))
              .withColumn("r1", F.least(F.col("r0") + 1, F.col("n") - 1))
              .withColumn("frac", pos - F.floor(pos)))
-    joined = vals.join(F.broadcast(bands), "g")
-    below = joined.groupBy("g", "q").agg(F.sum(F.when(F.col("v") < F.col("lo"), 1).otherwise(0)).alias("below"))
-    inside = joined.where((F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi"))).select("g", "q", "v")
-    ranked = inside.withColumn("k", F.row_number().over(Window.partitionBy("g", "q").orderBy("v")) - 1)
-    rows = bands.join(below, ["g", "q"])
-    v0 = ranked.select("g", "q", F.col("k").alias("k0"), F.col("v").alias("v0"))
-    v1 = ranked.select("g", "q", F.col("k").alias("k1"), F.col("v").alias("v1"))
-    out = (rows.withColumn("k0", F.col("r0") - F.col("below")).withColumn("k1", F.col("r1") - F.col("below"))
-           .join(v0, ["g", "q", "k0"], "left").join(v1, ["g", "q", "k1"], "left"))
+    keyed = (vals.join(F.broadcast(bands.select("g", "q", "lo", "hi")), "g")
+             .where(F.col("v") <= F.col("hi"))
+             .select("g", "q", F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("k")))
+    # The bracket counts are small and read several times below: write them once.
+    shared_dir(long.sparkSession)
+    counted = keyed.groupBy("g", "q", "k").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
+    below = counted.where(F.col("k").isNull()).select("g", "q", F.col("c").alias("below"))
+    inside = counted.where(F.col("k").isNotNull())
+    w = Window.partitionBy("g", "q").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("upto", F.sum("c").over(w)).withColumn("from", F.col("upto") - F.col("c"))
+    rows = (bands.join(below, ["g", "q"], "left").withColumn("below", F.coalesce("below", F.lit(0)))
+            .withColumn("k0", F.col("r0") - F.col("below")).withColumn("k1", F.col("r1") - F.col("below")))
+
+    def at(rank: str, name: str) -> DataFrame:
+        hit = rows.join(ranked, ["g", "q"]).where((F.col(rank) >= F.col("from")) & (F.col(rank) < F.col("upto")))
+        return hit.select("g", "q", F.col("k").alias(name))
+
+    out = rows.join(at("k0", "v0"), ["g", "q"], "left").join(at("k1", "v1"), ["g", "q"], "left")
     return out.select(F.col("g").alias(group), "q",
                       (F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0"))).alias(value))
