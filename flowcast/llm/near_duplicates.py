@@ -22,8 +22,6 @@ from flowcast.session import run_folder
 
 CHUNKS, CHUNK, ERRORS = 8, 5, 1
 SYMBOLS = CHUNKS * CHUNK
-#: Rounds in which a bucket's documents are compared with one of them; what is open then is compared in full.
-HUB_ROUNDS = 3
 
 
 def signature(items: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
@@ -77,6 +75,25 @@ def sets_of(texts: DataFrame, size: int) -> DataFrame:
     return texts.mapInArrow(run, "node long, items array<long>")
 
 
+def sharing_differences(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` in different components that can be similar, from their differences to a hub.
+
+    ``sets`` has ``a, b, component, x, y``: a document, its hub, and both sets. Two sets are similar
+    only if they differ in at most ``t = (100 - percent) / (100 + percent)`` of their summed sizes.
+    One of the two is not similar to the hub, so they must differ from it in common items, at least
+    ``(d1 + d2 - t) / 2`` of their ``d1`` and ``d2`` differences. With the differences in one fixed
+    order, additions first, such a pair has one in common among the first ``d - that + 1`` of each.
+    """
+    items = F.concat(F.array_sort(F.array_except("x", "y")), F.array_sort(F.array_except("y", "x")))
+    rows = (sets.select(F.col("b").alias("hub"), "a", "component", F.size("x").alias("n"), items.alias("items"))
+            .select("hub", "a", "component", "n", F.size("items").alias("d"), F.posexplode("items").alias("rank", "item")))
+    other = rows.select("hub", "item", *[F.col(c).alias(f"{c}_2") for c in ("a", "component", "n", "d", "rank")])
+    apart = f"floor((n + n_2) * {100 - percent} / {100 + percent})"
+    common = f"ceil((d + d_2 - {apart}) / 2)"
+    near = rows.join(other, ["hub", "item"]).where(f"component < component_2 and rank <= d - {common} and rank_2 <= d_2 - {common}")
+    return near.select("a", F.col("a_2").alias("b")).distinct()
+
+
 def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key, n_shingles, component_id, kept`` for every document.
 
@@ -87,9 +104,9 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     is kept. Rows that repeat a key are rows of their own in the result.
 
     Documents with equal sets count once in all joins. Within a bucket of candidates every
-    document is compared with a few hubs rather than with each other; only pairs that are still
-    in different components after that are compared directly, so large groups of copies cost
-    about as much as their documents.
+    document is compared with one hub rather than with each other. Documents that stay in
+    different components are compared only if they differ from their hub in the same places,
+    which loses no link, so a large group of copies costs about as much as its documents.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -104,36 +121,35 @@ def near_duplicate_groups(docs: DataFrame, size: int = 5, percent: int = 80, key
     symbols = [F.col("signature")[i] for i in range(SYMBOLS)]
     keys = [F.xxhash64(F.lit(c * CHUNK + left), *[symbols[c * CHUNK + i] for i in range(CHUNK) if i != left]) for c in range(CHUNKS) for left in range(CHUNK)]
     named = classes.select("node", F.explode(F.array(*keys)).alias("bucket"))
-    shared = named.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
-    members = stored(named.join(shared.select("bucket", "hub"), "bucket"), "members")
+    shared = named.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    grouped = stored(named.join(shared, "bucket"), "buckets")
+    # the document that shares most buckets stands in the middle of its group and links to most of it
+    central = grouped.groupBy("node").agg(F.sum("size").alias("weight"))
+    hubs = grouped.join(central, "node").groupBy("bucket").agg(F.max(F.struct("weight", "node"))["node"].alias("hub"))
+    members = stored(grouped.select("bucket", "node").join(hubs, "bucket"), "members")
 
     wanted = members.select("node").distinct().join(classes.select("node", "id"), "node")
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).join(wanted, "id").select("node", "text")
     sets = stored(sets_of(texts, size), "sets")
 
+    def with_sets(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a")
+                .join(sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b"))
+
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Pairs whose full sets are similar enough."""
-        both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("items").alias("x")), "a")
-                .join(sets.select(F.col("node").alias("b"), F.col("items").alias("y")), "b"))
         common = F.size(F.array_intersect("x", "y"))
-        return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
+        return with_sets(pairs).where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select("a", "b")
 
-    links = stored(confirmed(members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()), "links-0")
+    links = stored(confirmed(members.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()), "links-to-hubs")
     components = connected_components(links, f"{folder}/components-0")
-    for turn in range(1, HUB_ROUNDS + 1):
-        placed = members.select("bucket", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                             F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "component")).alias("hub")).where("low != high")
-        members = stored(placed.join(split.select("bucket", "hub"), "bucket"), f"open-{turn}")
-        if members.isEmpty():
-            break
-        if turn < HUB_ROUNDS:
-            pairs = members.where(F.col("component") != F.col("hub.component")).select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
-        else:
-            other = members.select("bucket", F.col("node").alias("b"), F.col("component").alias("other"))
-            pairs = members.select("bucket", F.col("node").alias("a"), "component").join(other, "bucket").where("component < other").select("a", "b")
-        links = links.unionAll(stored(confirmed(pairs.distinct()), f"links-{turn}"))
-        components = connected_components(links, f"{folder}/components-{turn}")
+    placed = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("bucket")
+    apart = stored(placed.join(split, "bucket").select("node", "hub", "component").where("node != hub").distinct(), "apart")
+    if not apart.isEmpty():
+        differences = with_sets(apart.select(F.col("node").alias("a"), F.col("hub").alias("b"), "component"))
+        links = links.unionAll(stored(confirmed(sharing_differences(differences, percent)), "links-aside"))
+        components = connected_components(links, f"{folder}/components-1")
 
     joined = classes.select("node", "id").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = joined.groupBy("component").agg(F.min("id").alias("component_id"))
