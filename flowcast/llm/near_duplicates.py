@@ -12,7 +12,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.llm.columns import ship_package
@@ -81,12 +81,17 @@ def sharing_differences(sets: DataFrame, percent: int) -> DataFrame:
     ``sets`` has ``a, b, component, x, y``: a document, its hub, and both sets. Two sets are similar
     only if they differ in at most ``t = (100 - percent) / (100 + percent)`` of their summed sizes.
     One of the two is not similar to the hub, so they must differ from it in common items, at least
-    ``(d1 + d2 - t) / 2`` of their ``d1`` and ``d2`` differences. With the differences in one fixed
-    order, additions first, such a pair has one in common among the first ``d - that + 1`` of each.
+    ``(d1 + d2 - t) / 2`` of their ``d1`` and ``d2`` differences. With the differences from the rarest
+    to the most common, such a pair has one in common among the first ``d - that + 1`` of each.
     """
-    items = F.concat(F.array_sort(F.array_except("x", "y")), F.array_sort(F.array_except("y", "x")))
+    items = F.concat(F.array_except("x", "y"), F.array_except("y", "x"))
     rows = (sets.select(F.col("b").alias("hub"), "a", "component", F.size("x").alias("n"), items.alias("items"))
-            .select("hub", "a", "component", "n", F.size("items").alias("d"), F.posexplode("items").alias("rank", "item")))
+            .select("hub", "a", "component", "n", F.size("items").alias("d"), F.explode("items").alias("item")))
+    uses = rows.groupBy("hub", "item").agg(F.count("*").alias("uses")).where("uses > 1")
+    # differences that no other document has stand before all others, so they only count
+    shared = rows.join(uses, ["hub", "item"]).withColumn("own", F.col("d") - F.count("*").over(Window.partitionBy("hub", "a")))
+    order = Window.partitionBy("hub", "a").orderBy("uses", "item")
+    rows = shared.withColumn("rank", F.col("own") + F.row_number().over(order) - 1).drop("uses", "own")
     other = rows.select("hub", "item", *[F.col(c).alias(f"{c}_2") for c in ("a", "component", "n", "d", "rank")])
     apart = f"floor((n + n_2) * {100 - percent} / {100 + percent})"
     common = f"ceil((d + d_2 - {apart}) / 2)"
