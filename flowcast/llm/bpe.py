@@ -26,7 +26,7 @@ WORDS = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPAC
 #: A single space before a visible character always starts a new word.
 GAP = re.compile(f" (?=[^{SPACE}])")
 WIDE_GAP = re.compile(f" [{SPACE}]| $")
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 
 
 def byte_letters() -> dict[str, int]:

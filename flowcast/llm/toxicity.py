@@ -21,7 +21,7 @@ BITS = 18
 SIZES = (3, 4, 5, 6)
 DIMENSION = 8
 WINDOW = 3
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 
 
 def subwords(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
