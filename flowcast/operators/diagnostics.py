@@ -34,12 +34,12 @@ def acf(series: DataFrame, keys: list[str], value: str = "y", max_lag: int = 40)
     centred = pts.withColumn("_d", F.col("y") - F.avg("y").over(whole))
     prods = [F.col("_d") * F.col("_d")] + [
         F.col("_d") * F.lag("_d", k).over(ordered) for k in range(1, max_lag + 1)]
-    sums = (centred.select(*keys, F.array(*prods).alias("_p"))
-            .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+    sums = (centred.select(*keys, "y", F.array(*prods).alias("_p"))
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), (F.min("y") < F.max("y")).alias("varies"),
                                 *[F.sum(F.col("_p")[k]).alias(f"s{k}") for k in range(max_lag + 1)]))
     lags = F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"s{k}").alias("s")) for k in range(max_lag + 1)])
-    long = sums.select(*keys, "n", "s0", F.explode(lags).alias("_l")).where(F.col("_l.lag") <= F.col("n") - 1)
-    value_ = F.when(F.col("s0") > 0, F.when(F.col("_l.lag") == 0, F.lit(1.0))
+    long = sums.select(*keys, "n", "varies", "s0", F.explode(lags).alias("_l")).where(F.col("_l.lag") <= F.col("n") - 1)
+    value_ = F.when(F.col("varies") & (F.col("s0") > 0), F.when(F.col("_l.lag") == 0, F.lit(1.0))
                     .otherwise(F.coalesce(F.col("_l.s"), F.lit(0.0)) / F.col("s0")))
     return long.select(*keys, F.col("_l.lag").cast("int").alias("lag"), value_.alias("acf"),
                        (F.lit(1.96) / F.sqrt(F.col("n"))).alias("band"))

@@ -80,15 +80,15 @@ def bw_by_target_app(facts: DataFrame) -> DataFrame:
 
 def users_by_location(facts: DataFrame, hosts: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """Distinct hosts per host location and stamp (p6); unmatched facts form the NULL location."""
-    joined = join_location(facts.select("time_stamp", "target_address", "target_attribute_id"), hosts,
-                           lookup=lookup)
+    once = facts.select("time_stamp", "target_address", "target_attribute_id").distinct()
+    joined = join_location(once, hosts, lookup=lookup)
     return _by_stamp(joined, ["location"], F.count_distinct("target_address").alias("user_count"))
 
 
 def bw_by_location(facts: DataFrame, hosts: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
     """Bandwidth per host location and stamp (p7); repeated host ids multiply bytes."""
-    joined = join_location(facts.select("time_stamp", "byte_count", "target_attribute_id"), hosts,
-                           lookup=lookup)
+    summed = facts.groupBy("time_stamp", "target_attribute_id").agg(F.sum("byte_count").alias("byte_count"))
+    joined = join_location(summed, hosts, lookup=lookup)
     return _by_stamp(joined, ["location"], bandwidth(F.sum("byte_count")).alias("bw"))
 
 

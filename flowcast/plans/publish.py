@@ -70,10 +70,11 @@ def export_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     NULL is written as an empty unquoted field and the empty string as
     quoted ``""`` (Spark's defaults), so the two stay apart on the way back;
     doubles keep every digit; quotes, commas and line breaks survive in
-    quoted fields.
+    quoted fields, and outer white space stays.
     """
-    df.write.mode("overwrite").option("header", "true").option("escape", '"').csv(path)
-    back = (spark.read.schema(df.schema).option("header", "true").option("escape", '"')
+    spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    df.write.mode("overwrite").options(header="true", escape='"', **spaces).csv(path)
+    back = (spark.read.options(**spaces).schema(df.schema).option("header", "true").option("escape", '"')
             .option("multiLine", "true").option("emptyValue", _EMPTY_MARK).csv(path))
     fixed = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
              if f.dataType.simpleString() == "string" else F.col(f.name) for f in df.schema.fields]

@@ -189,13 +189,8 @@ def forecast_on_demand_run(spark, data_dir, report=None, keys=None, model: str =
     reports = [report] if isinstance(report, str) else report
     specs = [_on_demand_spec(s) for s in P.presets(P.HOURLY, reports)]
     facts, hosts, deny = _inputs(spark, data_dir)
-    if keys:
-        cols = sorted({k for d in keys for k in d})
-        wanted = spark.createDataFrame([tuple(d.get(c) for c in cols) for d in keys],
-                                       ", ".join(f"{c} string" for c in cols))
-        facts = facts.join(F.broadcast(wanted), cols, "left_semi")
     folder = run_folder(spark, "on-demand")
-    run = run_reports(spark, specs, facts, hosts, deny, folder, DEFAULT_RUN_DATE, model=model)
+    run = run_reports(spark, specs, facts, hosts, deny, folder, DEFAULT_RUN_DATE, model=model, chosen=keys)
     bundles(run).write.parquet(f"{folder}/bundles")
     return run
 

@@ -1,5 +1,8 @@
-SELECT f.*, h.location, h.target_type
+SELECT f.*
 FROM appid_datapoint f
-LEFT JOIN appid_attribute h ON f.target_attribute_id = h.attribute_id
-WHERE h.location IS NOT NULL
-  AND h.location NOT IN (SELECT location FROM filter_db WHERE location IS NOT NULL)
+WHERE f.target_attribute_id IN (
+    SELECT attribute_id FROM appid_attribute
+    WHERE attribute_id IS NOT NULL
+    GROUP BY attribute_id
+    HAVING count(location) > 0
+       AND count(*) FILTER (WHERE location IN (SELECT location FROM filter_db WHERE location IS NOT NULL)) = 0)

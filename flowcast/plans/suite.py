@@ -50,7 +50,7 @@ def nightly(spark: SparkSession, home: str, options: DataFrame, fact_source: Dat
         hosts.append(seed_hosts)
     I.ingest_incremental(hosts, host_source, run_date)
     I.ingest_incremental(facts, fact_source, run_date)
-    I.retain(facts, run_folder(spark, "retain-boundary"))
+    I.retain(facts)
     specs = P.presets(P.DAILY) + P.presets(P.SHORT48)
     fact_rows = facts.read().drop("day")
     host_rows = hosts.read().drop("day")

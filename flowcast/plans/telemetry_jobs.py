@@ -15,6 +15,7 @@ from flowcast.functions.columns import epoch_to_ts
 from flowcast.operators import catalog as cat
 from flowcast.operators import series as S
 from flowcast.operators import windows as W
+from flowcast.operators.joins import deny_values
 from flowcast.operators.joins import exclude_denied as _exclude_denied
 from flowcast.operators.joins import join_location as _join_location
 from flowcast.session import path_exists, shared_dir
@@ -84,9 +85,13 @@ def exclude_denied(spark, data_dir):
 
 
 def exclude_denied_locations(spark, data_dir):
-    """Location variant: facts whose joined host location is not on the deny list."""
-    joined = _join_location(read_facts(spark, data_dir), read_hosts(spark, data_dir))
-    return _exclude_denied(joined, read_deny_list(spark, data_dir), "location")
+    """Location variant: facts whose host has a location, none of them on the deny list."""
+    facts = read_facts(spark, data_dir)
+    placed = read_hosts(spark, data_dir).where("attribute_id is not null and location is not null")
+    denied = placed.join(F.broadcast(deny_values(read_deny_list(spark, data_dir), "location")), F.col("location") == F.col("_deny"), "left_semi")
+    for hosts, how in ((placed, "left_semi"), (denied, "left_anti")):
+        facts = facts.join(hosts.select(F.col("attribute_id").alias("target_attribute_id")).distinct(), "target_attribute_id", how).select(*facts.columns)
+    return facts
 
 
 def filter_time_range(spark, data_dir, t: int | None = None, mode: str = "before"):

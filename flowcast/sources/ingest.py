@@ -65,9 +65,9 @@ def retention_cutoff(store: DayStore, retention_ms: int = RETENTION_MS):
     return None if mx is None else int(mx) - retention_ms
 
 
-def retain(store: DayStore, scratch: str, retention_ms: int = RETENTION_MS) -> DataFrame:
+def retain(store: DayStore, retention_ms: int = RETENTION_MS) -> DataFrame:
     """Trim the store to ``retention_ms`` before its newest stamp; returns what remains."""
     cutoff = retention_cutoff(store, retention_ms)
     if cutoff is not None:
-        store.retain(cutoff, scratch)
+        store.retain(cutoff)
     return store.read()

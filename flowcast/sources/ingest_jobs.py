@@ -80,10 +80,10 @@ def ingest_incremental(spark, data_dir, store_dir: str | None = None, run_date:
 
 def retain_recent(spark, data_dir, store_dir: str | None = None):
     """Incremental ingest, then trim the fact store to 90 days before its newest stamp."""
-    folder, facts, _ = _stores(spark, store_dir)
+    _, facts, _ = _stores(spark, store_dir)
     seed_store(facts, read_table(spark, data_dir, "appid_datapoint"))
     I.ingest_incremental(facts, read_table(spark, data_dir, "datapoint_backlog"))
-    return I.retain(facts, run_folder(spark, "retain-boundary"))
+    return I.retain(facts)
 
 
 def scan_csv(spark, data_dir):

@@ -3,13 +3,14 @@
 A store is a folder partitioned by ``day`` (the UTC date of ``time_stamp``).
 Appends go through Spark's commit protocol, so a failed append leaves no
 visible rows and a rerun, which starts from the store's high-water mark,
-adds no row twice. Retention works on whole partitions: expired days are
-dropped and only the boundary day is rewritten.
+adds no row twice. Retention notes the oldest stamp to keep in the store itself,
+so every later reader leaves expired rows out.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from flowcast.functions.columns import epoch_to_ts
 from flowcast.schema import ddl
 
 DAY_PREFIX = "day="
+# Folder whose entries are named after the stamps that retention kept rows from.
+RETAINED = "_retained_from"
 
 
 def with_day(df: DataFrame) -> DataFrame:
@@ -43,13 +46,12 @@ class DayStore:
     ``owned`` marks a store this process created in the current run; only
     such a store has expired partitions physically removed by ``retain``.
     For other stores the expired partition paths are returned for the
-    storage owner to remove, and readers skip them through ``min_day``.
+    storage owner to remove; no reader of the store sees their rows again.
     """
     spark: SparkSession
     path: str
     columns: list
     owned: bool = False
-    min_day: str | None = None
     dropped: list = field(default_factory=list)
 
     @classmethod
@@ -65,7 +67,17 @@ class DayStore:
         if not fs.exists(p):
             return []
         names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-        return sorted(n[len(DAY_PREFIX):] for n in names if n.startswith(DAY_PREFIX))
+        oldest = self.oldest_kept()
+        first = "" if oldest is None else self.day_of(oldest)
+        return sorted(d for d in (n[len(DAY_PREFIX):] for n in names if n.startswith(DAY_PREFIX)) if d >= first)
+
+    def day_of(self, stamp_ms: int) -> str:
+        return str(datetime.fromtimestamp(stamp_ms / 1000, timezone.utc).date())
+
+    def oldest_kept(self) -> int | None:
+        """The stamp that retention last kept rows from, as noted in the store; None before that."""
+        fs, p = _fs(self.spark, f"{self.path}/{RETAINED}")
+        return max((int(s.getPath().getName()) for s in fs.listStatus(p)), default=None) if fs.exists(p) else None
 
     def is_empty(self) -> bool:
         return not self.days()
@@ -75,8 +87,9 @@ class DayStore:
         if self.is_empty():
             return self.spark.createDataFrame([], schema)
         df = self.spark.read.schema(schema).parquet(self.path)
-        if self.min_day:
-            df = df.where(F.col("day") >= F.to_date(F.lit(self.min_day)))
+        oldest = self.oldest_kept()
+        if oldest is not None:
+            df = df.where((F.col("day") >= F.to_date(F.lit(self.day_of(oldest)))) & (F.col("time_stamp") >= oldest))
         return df
 
     def high_water(self):
@@ -110,30 +123,18 @@ class DayStore:
         """Replace every day partition that ``rows`` touch (other days stay)."""
         self._write(rows, "overwrite")
 
-    def retain(self, cutoff_ms: int, scratch: str) -> list[str]:
-        """Keep rows with ``time_stamp >= cutoff_ms``: drop expired days, rewrite the boundary day.
+    def retain(self, cutoff_ms: int) -> list[str]:
+        """Keep rows with ``time_stamp >= cutoff_ms`` only, and return the paths of the expired days.
 
-        ``scratch`` is a folder this run may create for the boundary day's
-        rewrite. Returns the expired partition paths.
+        The stamp is noted in the store, which hides older rows from every reader at once and
+        rewrites nothing; the boundary day's few expired rows go with their day later.
         """
-        spark = self.spark
-        cutoff_day = spark.sql(f"SELECT CAST(to_date(timestamp_millis({int(cutoff_ms)})) AS STRING)").first()[0]
-        expired = [d for d in self.days() if d < cutoff_day]
-        paths = [f"{self.path}/{DAY_PREFIX}{d}" for d in expired]
-        if cutoff_day in self.days():
-            boundary = (spark.read.schema(ddl(self.columns)).parquet(f"{self.path}/{DAY_PREFIX}{cutoff_day}")
-                        .where(F.col("time_stamp") >= F.lit(int(cutoff_ms))))
-            boundary.write.mode("errorifexists").parquet(scratch)
-            kept = spark.read.schema(ddl(self.columns)).parquet(scratch)
-            if kept.limit(1).count():
-                self.replace_days(kept)
-            else:
-                paths.append(f"{self.path}/{DAY_PREFIX}{cutoff_day}")
+        fs, p = _fs(self.spark, self.path)
+        before = self.days()
+        fs.mkdirs(_fs(self.spark, f"{self.path}/{RETAINED}/{int(cutoff_ms)}")[1])
+        paths = [f"{self.path}/{DAY_PREFIX}{d}" for d in before if d < self.day_of(cutoff_ms)]
         if self.owned:
-            for p in paths:
-                fs, hp = _fs(spark, p)
-                fs.delete(hp, True)
-        else:
-            self.min_day = cutoff_day
+            for path in paths:
+                fs.delete(_fs(self.spark, path)[1], True)
         self.dropped = paths
         return paths

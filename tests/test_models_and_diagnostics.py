@@ -37,8 +37,9 @@ def test_acf_matches_brute_force(spark):
 
 
 def test_constant_series_has_null_acf(spark):
-    got = acf(frame(spark, [3.0] * 20), ["k"]).toPandas()
-    assert got.acf.isna().all() and len(got) == 20
+    for value, n in ((3.0, 20), (0.1, 30)):
+        got = acf(frame(spark, [value] * n), ["k"]).toPandas()
+        assert got.acf.isna().all() and len(got) == n
 
 
 def test_pacf_recovers_ar1(spark):

@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from flowcast.plans import report_jobs
+from flowcast.plans.publish import export_csv
 from flowcast.session import run_folder
 from flowcast.sources import ingest_jobs
 from flowcast.sources.tables import read_table
@@ -22,6 +23,22 @@ def test_on_demand_forecasts_only_long_series(spark, sf01):
     assert all(r["count"] == 24 for r in fc)
 
 
+def test_on_demand_keys_fit_each_report(spark, sf01):
+    whole = report_jobs.forecast_on_demand_run(spark, sf01, report=["p2", "p6", "p9"], model="mean").history.cache()
+    place = whole.where("report = 'p6' and location is not null").agg(F.min("location")).first()[0]
+    source = whole.where("report = 'p9'").agg(F.min("source")).first()[0]
+    keys = [{"location": place}, {"source": source}, {"source": source, "application": "DNS"}]
+    some = report_jobs.forecast_on_demand_run(spark, sf01, report=["p2", "p6", "p9"], keys=keys, model="mean").history
+    expected = whole.where((F.col("location") == place) | (F.col("source") == source))
+    assert some.count() == expected.count() > 0 and some.exceptAll(expected).isEmpty()
+
+
+def test_csv_round_trip_keeps_outer_spaces(spark):
+    rows = [(" a ", 1), ("", 2), (None, 3), ('x,"y"\n z ', 4)]
+    out = export_csv(spark, spark.createDataFrame(rows, "t string, n int"), f"{run_folder(spark, 't-csv')}/out")
+    assert sorted(map(tuple, out.collect()), key=lambda r: r[1]) == rows
+
+
 def test_json_bundle_per_series(spark, sf01):
     bundles = report_jobs.export_json_bundle(spark, sf01, report="p8")
     rows = bundles.collect()

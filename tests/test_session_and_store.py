@@ -31,8 +31,19 @@ def test_store_high_water_and_retention(spark):
     store.append(_facts(spark, [T0, T0 + DAY, T0 + 5 * DAY + 3_600_000]))
     store.append(_facts(spark, [T0 + 2 * DAY]))
     assert store.high_water() == T0 + 5 * DAY + 3_600_000
-    dropped = store.retain(T0 + DAY + 1, f"{run_folder(spark, 't-store')}/boundary")
+    dropped = store.retain(T0 + DAY + 1)
     assert any(p.endswith("day=2026-06-01") for p in dropped)
     kept = sorted(r["time_stamp"] for r in store.read().collect())
     assert kept == [T0 + 2 * DAY, T0 + 5 * DAY + 3_600_000]
-    assert store.days() == ["2026-06-03", "2026-06-06"]
+    assert store.days() == ["2026-06-02", "2026-06-03", "2026-06-06"]
+
+
+def test_retention_holds_for_a_reopened_store(spark):
+    path = f"{run_folder(spark, 't-reopened')}/facts"
+    DayStore.create(spark, path, FACT_COLUMNS).append(_facts(spark, [T0, T0 + DAY, T0 + 3 * DAY]))
+    expired = DayStore(spark, path, FACT_COLUMNS).retain(T0 + DAY + 1)  # all rows of the boundary day have expired too
+    assert [p[-10:] for p in expired] == ["2026-06-01"]
+    reader = DayStore(spark, path, FACT_COLUMNS)
+    assert [r["time_stamp"] for r in reader.read().collect()] == [T0 + 3 * DAY]
+    reader.retain(T0)  # an older stamp brings nothing back
+    assert reader.read().count() == 1
