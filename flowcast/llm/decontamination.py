@@ -8,6 +8,7 @@ within the radius; the exact weighted similarity of the shingle sets decides.
 from __future__ import annotations
 
 from collections import Counter
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]]):
         hashes = WordHashes()
         self.items = [(i, w, shingles(hashes.of(w), SHINGLE)) for i, w in ((i, plain_words(t)) for i, t in items) if len(w) >= SHINGLE]
+        self.words = {w: hashes[w] for _, words, _ in self.items for w in words}
         uses = Counter(s for _, _, sh in self.items for s in set(sh.tolist()))
         self.known = np.array(sorted(uses), np.uint64)
         self.weights = 1 / np.array([uses[s] for s in self.known.tolist()], np.float32)
@@ -65,6 +67,11 @@ class ItemIndex:
         a, b = np.unique(window), np.unique(item)
         return float(self.weigh(np.intersect1d(a, b)).sum() / self.weigh(np.union1d(a, b)).sum())
 
+    def touches(self, words: list[bytes]) -> bool:
+        """Whether a text has any shingle of an item; words of no item need no hash for that."""
+        sh = shingles(np.fromiter(map(self.words.get, words, repeat(0)), np.uint64, len(words)), SHINGLE)
+        return bool(len(self.known)) and bool((self.known[np.minimum(np.searchsorted(self.known, sh), len(self.known) - 1)] == sh).any())
+
     def find(self, sh: np.ndarray, least: float) -> dict[int, tuple[float, int]]:
         """For each item in a text, its best similarity and the first word of that window.
 
@@ -124,7 +131,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
                 at, out = [], []
                 for k, t in enumerate(batch.column(1).to_pylist()):
                     words = plain_words(t)
-                    if len(words) >= SHINGLE:
+                    if len(words) >= SHINGLE and index.touches(words):
                         for name, (score, first) in sorted(index.find(shingles(hashes.of(words), SHINGLE), least).items()):
                             at.append(k)
                             out.append((name, score, first))
