@@ -33,7 +33,8 @@ def backfill_window(source: DataFrame, run_date: str, days: int = 90) -> DataFra
 def backfill(store: DayStore, source: DataFrame, run_date: str, days: int = 90) -> DataFrame:
     """First load: store the window's rows; a rerun replaces the same days."""
     rows = backfill_window(source, run_date, days)
-    store.replace_days(rows)
+    end = dt.date.fromisoformat(run_date)
+    store.append(rows, replaced=(str(end - dt.timedelta(days=days)), str(end - dt.timedelta(days=1))))
     return rows
 
 

@@ -53,35 +53,42 @@ def ingest_backfill(spark, data_dir, run_date: str = "2026-08-29", store_dir: st
     return facts.read()
 
 
-def seed_store(store: DayStore, rows) -> None:
-    """Load the current stored table into an empty store (the starting point of an ingest)."""
-    if store.is_empty():
-        store.append(rows)
+def start_store(store: DayStore, stored, copy: bool) -> None:
+    """Let an empty store go on from the stored table: with a copy of its rows, or only from its newest stamp."""
+    if not store.is_empty():
+        return
+    if copy:
+        store.append(stored)
+        return
+    newest = stored.agg(F.max("time_stamp")).first()[0]
+    if newest is not None:
+        store.start_from(newest)
 
 
 def ingest_incremental(spark, data_dir, store_dir: str | None = None, run_date: str = "2026-08-29"):
     """Append backlog rows above the store's high-water mark to the fact and host stores.
 
-    Returns the store's rows above the stored table's high-water mark: the
-    rows this ingest brought in. Running it again with the same
-    ``store_dir`` appends nothing and returns the same rows.
+    Returns the rows above the stored table's high-water mark: those that this ingest brought
+    in. With ``store_dir``, a standing store is kept there, which starts as a copy of the stored
+    tables; running again appends nothing and returns the same rows. Without it, only the new
+    days are written, beside the stored tables.
     """
     _, facts, hosts = _stores(spark, store_dir)
     stored = read_table(spark, data_dir, "appid_datapoint")
-    seed_store(facts, stored)
-    seed_store(hosts, read_table(spark, data_dir, "appid_attribute"))
-    base_hw = stored.agg(F.max("time_stamp")).first()[0]
+    start_store(facts, stored, copy=store_dir is not None)
+    start_store(hosts, read_table(spark, data_dir, "appid_attribute"), copy=store_dir is not None)
     I.ingest_incremental(hosts, read_table(spark, data_dir, "attribute_backlog"), run_date)
     added = I.ingest_incremental(facts, read_table(spark, data_dir, "datapoint_backlog"), run_date)
-    if base_hw is None:
+    if store_dir is None:
         return added
-    return facts.read().where(F.col("time_stamp") > F.lit(int(base_hw)))
+    base_hw = stored.agg(F.max("time_stamp")).first()[0]
+    return added if base_hw is None else facts.read().where(F.col("time_stamp") > F.lit(int(base_hw)))
 
 
 def retain_recent(spark, data_dir, store_dir: str | None = None):
     """Incremental ingest, then trim the fact store to 90 days before its newest stamp."""
     _, facts, _ = _stores(spark, store_dir)
-    seed_store(facts, read_table(spark, data_dir, "appid_datapoint"))
+    start_store(facts, read_table(spark, data_dir, "appid_datapoint"), copy=True)
     I.ingest_incremental(facts, read_table(spark, data_dir, "datapoint_backlog"))
     return I.retain(facts)
 
@@ -104,12 +111,14 @@ def dump_to_parquet(spark, data_dir, out_dir: str | None = None):
 def ingest_stream(spark, data_dir, store_dir: str | None = None):
     """Backlog rows above the stored high-water mark, appended by a Structured Streaming job.
 
-    A second run with the same ``store_dir`` reuses the checkpoint and
-    writes nothing new.
+    The store is the same as that of the batch ingest, so both can take turns on one
+    ``store_dir``; a second run writes nothing new.
     """
     from flowcast.streaming.ingest_stream import run_ingest
 
-    folder = store_dir or run_folder(spark, "stream-store")
-    hw = read_table(spark, data_dir, "appid_datapoint").agg(F.max("time_stamp")).first()[0]
-    glob = f"{data_dir.rstrip('/')}/datapoint_backlog*.parquet"
-    return run_ingest(spark, glob, f"{folder}/appid_datapoint", f"{folder}/_checkpoint", hw)
+    folder, facts, _ = _stores(spark, store_dir)
+    stored = read_table(spark, data_dir, "appid_datapoint")
+    start_store(facts, stored, copy=False)
+    run_ingest(facts, f"{data_dir.rstrip('/')}/datapoint_backlog*.parquet", f"{folder}/_checkpoint")
+    newest = stored.agg(F.max("time_stamp")).first()[0]
+    return facts.read() if newest is None else facts.read().where(F.col("time_stamp") > F.lit(int(newest)))

@@ -1,18 +1,20 @@
 """Day-partitioned Parquet stores for the traffic fact and the host dimension.
 
-A store is a folder partitioned by ``day`` (the UTC date of ``time_stamp``).
-Appends go through Spark's commit protocol, so a failed append leaves no
-visible rows and a rerun, which starts from the store's high-water mark,
-adds no row twice. Retention notes the oldest stamp to keep in the store itself,
-so every later reader leaves expired rows out.
+A store is a folder partitioned by ``day`` (the UTC date of ``time_stamp``) and ``load``.
+Each append is a load of its own, which is entered in the store once all its files are in
+place. Readers and the high-water mark see entered loads only, so an append that stopped
+half-way counts for nothing, and the next run brings its rows in again. Retention notes the
+oldest stamp to keep in the store itself, so every later reader leaves expired rows out.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.functions.columns import epoch_to_ts
@@ -21,6 +23,24 @@ from flowcast.schema import ddl
 DAY_PREFIX = "day="
 # Folder whose entries are named after the stamps that retention kept rows from.
 RETAINED = "_retained_from"
+# Folder whose entries are named after the finished loads.
+LOADS = "_loads"
+
+
+class Load(NamedTuple):
+    """A finished load: its place in the order, its name, its newest stamp and the days it replaced."""
+    order: int
+    name: str
+    newest: int | None
+    replaced: tuple[str, str] | None
+
+    @classmethod
+    def parse(cls, entry: str) -> "Load":
+        order, name, newest, first, last = entry.split("_")
+        return cls(int(order), name, int(newest) if newest else None, (first, last) if first else None)
+
+    def entry(self) -> str:
+        return "_".join([f"{self.order:08d}", self.name, "" if self.newest is None else str(self.newest), *(self.replaced or ("", ""))])
 
 
 def with_day(df: DataFrame) -> DataFrame:
@@ -79,49 +99,51 @@ class DayStore:
         fs, p = _fs(self.spark, f"{self.path}/{RETAINED}")
         return max((int(s.getPath().getName()) for s in fs.listStatus(p)), default=None) if fs.exists(p) else None
 
+    def loads(self) -> list[Load]:
+        """The finished loads, oldest first."""
+        fs, p = _fs(self.spark, f"{self.path}/{LOADS}")
+        return sorted(Load.parse(s.getPath().getName()) for s in fs.listStatus(p)) if fs.exists(p) else []
+
     def is_empty(self) -> bool:
-        return not self.days()
+        return not self.loads()
 
     def read(self) -> DataFrame:
-        schema = ddl(self.columns) + ", day date"
-        if self.is_empty():
-            return self.spark.createDataFrame([], schema)
-        df = self.spark.read.schema(schema).parquet(self.path)
-        oldest = self.oldest_kept()
+        """The rows of all finished loads that are neither replaced nor expired."""
+        columns = [c for c, _ in self.columns] + ["day"]
+        loads, oldest = self.loads(), self.oldest_kept()
+        if not self.days():
+            return self.spark.createDataFrame([], ddl(self.columns) + ", day date")
+        df = self.spark.read.schema(ddl(self.columns) + ", day date, load string").parquet(self.path)
+        df = df.where(F.col("load").isin([x.name for x in loads if x.newest is not None and x.newest >= (oldest or x.newest)]))
+        for later in loads:
+            earlier = [x.name for x in loads if x.order < later.order]
+            if later.replaced and earlier:
+                first, last = (F.to_date(F.lit(d)) for d in later.replaced)
+                df = df.where(~(F.col("day").between(first, last) & F.col("load").isin(earlier)))
         if oldest is not None:
             df = df.where((F.col("day") >= F.to_date(F.lit(self.day_of(oldest)))) & (F.col("time_stamp") >= oldest))
-        return df
+        return df.select(*columns)
 
-    def high_water(self):
-        """The newest stored stamp, read from the newest day partition only.
+    def high_water(self) -> int | None:
+        """The newest stamp of all finished loads, as noted with them."""
+        return max((x.newest for x in self.loads() if x.newest is not None), default=None)
 
-        ``day`` is the date of ``time_stamp``, so the greatest stamp always
-        sits in the greatest day; partition pruning keeps this a one-day read
-        however long the store's history is.
-        """
-        days = self.days()
-        if not days:
-            return None
-        newest = self.read().where(F.col("day") == F.to_date(F.lit(days[-1])))
-        return newest.agg(F.max("time_stamp")).first()[0]
+    def _enter(self, name: str, newest: int | None, replaced: tuple[str, str] | None = None) -> None:
+        order = max((x.order for x in self.loads()), default=0) + 1
+        fs, p = _fs(self.spark, f"{self.path}/{LOADS}/{Load(order, name, newest, replaced).entry()}")
+        fs.mkdirs(p)
+
+    def start_from(self, stamp_ms: int) -> None:
+        """Let an empty store go on from ``stamp_ms``; the rows up to it are kept elsewhere."""
+        self._enter("start", int(stamp_ms))
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def append(self, rows: DataFrame, replaced: tuple[str, str] | None = None) -> None:
+        """Add rows as one load; with ``replaced`` (first and last day), earlier rows of those days go."""
+        name, seen = f"n{uuid.uuid4().hex}", Observation()
         out = with_day(conform(rows, self.columns)).where(F.col("time_stamp").isNotNull())
-        spark = self.spark
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            out.write.partitionBy("day").mode(mode).parquet(self.path)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-    def append(self, rows: DataFrame) -> None:
-        """Append rows to their day partitions."""
-        self._write(rows, "append")
-
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace every day partition that ``rows`` touch (other days stay)."""
-        self._write(rows, "overwrite")
+        (out.observe(seen, F.max("time_stamp").alias("newest")).withColumn("load", F.lit(name))
+         .write.partitionBy("day", "load").mode("append").parquet(self.path))
+        self._enter(name, seen.get["newest"], replaced)
 
     def retain(self, cutoff_ms: int) -> list[str]:
         """Keep rows with ``time_stamp >= cutoff_ms`` only, and return the paths of the expired days.

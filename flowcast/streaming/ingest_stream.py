@@ -1,44 +1,38 @@
 """Incremental ingest as a Structured Streaming job.
 
-New source files (Parquet exports of the source database) are read as a
-stream, rows at or below the store's high-water mark are dropped, and the
-rest are appended to a day-partitioned store through the file sink. The
-sink's commit log and the checkpoint make the append exactly-once: a
-restarted or repeated run never writes a file twice, and executors lost
-mid-batch are retried by Spark. ``availableNow`` processes what is there
-and stops, so the job runs on the same schedule as the batch ingest.
+New source files (Parquet exports of the source database) are read as a stream, and each batch
+is appended to a day store as one load, as the batch ingest does: only rows above the store's
+high-water mark are taken. A batch that is repeated after a stop therefore adds no row twice.
+``availableNow`` takes all waiting files as one batch and stops, so the job can run on the same
+schedule as the batch ingest.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flowcast.schema import FACT_COLUMNS, ddl
-from flowcast.sources.store import conform, with_day
+from flowcast.schema import ddl
+from flowcast.sources.ingest import increment
+from flowcast.sources.store import DayStore
 
 
-def stream_source(spark: SparkSession, source_glob: str, columns=FACT_COLUMNS) -> DataFrame:
+def stream_source(spark: SparkSession, source_glob: str, columns) -> DataFrame:
     return spark.readStream.schema(ddl(columns)).parquet(source_glob)
 
 
-def start_ingest(spark: SparkSession, source_glob: str, store_path: str, checkpoint: str,
-                 high_water: int | None = None, columns=FACT_COLUMNS):
-    """Start the stream (``availableNow``) and return its query handle."""
-    rows = stream_source(spark, source_glob, columns)
-    if high_water is not None:
-        rows = rows.where(F.col("time_stamp") > F.lit(int(high_water)))
-    out = with_day(conform(rows, columns)).where(F.col("time_stamp").isNotNull())
-    return (out.writeStream.format("parquet").partitionBy("day")
-            .option("checkpointLocation", checkpoint).outputMode("append")
-            .trigger(availableNow=True).start(store_path))
+def start_ingest(store: DayStore, source_glob: str, checkpoint: str):
+    """Start the stream and return its query handle."""
+    def append(rows: DataFrame, batch_id: int) -> None:
+        store.append(increment(store.high_water(), rows))
 
+    return (stream_source(store.spark, source_glob, store.columns).writeStream.foreachBatch(append)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-def run_ingest(spark: SparkSession, source_glob: str, store_path: str, checkpoint: str,
-               high_water: int | None = None, columns=FACT_COLUMNS) -> DataFrame:
+
+def run_ingest(store: DayStore, source_glob: str, checkpoint: str) -> DataFrame:
     """Run the stream to completion and return the store's rows."""
-    query = start_ingest(spark, source_glob, store_path, checkpoint, high_water, columns)
+    query = start_ingest(store, source_glob, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.schema(ddl(columns) + ", day date").parquet(store_path)
+    return store.read()

@@ -54,3 +54,11 @@ def test_stream_ingest_is_exactly_once(spark, sf01):
     hw = read_table(spark, sf01, "appid_datapoint").agg(F.max("time_stamp")).first()[0]
     expected = read_table(spark, sf01, "datapoint_backlog").where(F.col("time_stamp") > hw).count()
     assert first == again == expected
+
+
+def test_batch_and_stream_ingest_share_a_store(spark, sf01):
+    folder = run_folder(spark, "t-shared")
+    batch = ingest_jobs.ingest_incremental(spark, sf01, store_dir=folder)
+    stream = ingest_jobs.ingest_stream(spark, sf01, store_dir=folder)
+    assert stream.count() == batch.count() > 0 and stream.exceptAll(batch).isEmpty()
+    assert ingest_jobs.ingest_incremental(spark, sf01).exceptAll(batch).isEmpty()

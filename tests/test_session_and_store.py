@@ -47,3 +47,27 @@ def test_retention_holds_for_a_reopened_store(spark):
     assert [r["time_stamp"] for r in reader.read().collect()] == [T0 + 3 * DAY]
     reader.retain(T0)  # an older stamp brings nothing back
     assert reader.read().count() == 1
+
+
+def test_append_that_stopped_half_way_counts_for_nothing(spark, monkeypatch):
+    path = f"{run_folder(spark, 't-stopped')}/facts"
+    store = DayStore.create(spark, path, FACT_COLUMNS)
+    store.append(_facts(spark, [T0]))
+    with monkeypatch.context() as stop:
+        stop.setattr(DayStore, "_enter", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
+        try:
+            store.append(_facts(spark, [T0 + 1, T0 + DAY]))
+        except KeyboardInterrupt:
+            pass
+    again = DayStore(spark, path, FACT_COLUMNS)
+    assert again.high_water() == T0 and again.read().count() == 1
+    again.append(_facts(spark, [T0 + 1, T0 + DAY]))
+    assert sorted(r["time_stamp"] for r in again.read().collect()) == [T0, T0 + 1, T0 + DAY]
+
+
+def test_replaced_days_hide_earlier_rows_only(spark):
+    store = DayStore.create(spark, f"{run_folder(spark, 't-replaced')}/facts", FACT_COLUMNS)
+    store.append(_facts(spark, [T0, T0 + DAY, T0 + 2 * DAY]))
+    store.append(_facts(spark, [T0 + 5]), replaced=("2026-06-01", "2026-06-02"))
+    store.append(_facts(spark, [T0 + 6]))
+    assert sorted(r["time_stamp"] for r in store.read().collect()) == [T0 + 5, T0 + 6, T0 + 2 * DAY]
