@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from flowcast.schema import ACCURACY_COLUMNS, ddl
 
 ACCURACY_PARTITIONS = ["run_date", "report", "profile"]
+# Length in the row that stands for a run in the accuracy history, so that a run without series has a partition too.
+NO_SERIES = -1
+RESULTS = ["evaluation", "forecast", "history"]
 
 
 def _dynamic(spark: SparkSession):
@@ -24,17 +27,23 @@ def _static(spark: SparkSession):
 
 
 def read_accuracy_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ddl(ACCURACY_COLUMNS)).parquet(path).select(*[c for c, _ in ACCURACY_COLUMNS])
+    kept = spark.read.schema(ddl(ACCURACY_COLUMNS)).parquet(path).select(*[c for c, _ in ACCURACY_COLUMNS])
+    return kept.where(~F.col("length").eqNullSafe(NO_SERIES))
 
 
-def publish_metrics(spark: SparkSession, path: str, rows: DataFrame, reset: bool = False) -> DataFrame:
+def publish_metrics(spark: SparkSession, path: str, rows: DataFrame, reset: bool = False,
+                    runs: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """Add a run's metric rows to the accuracy history at ``path``.
 
     Earlier runs stay as they are; rows of the same report, profile and run
     date are replaced, so a same-day rerun overwrites instead of adding.
-    ``reset`` empties the history first.
+    ``runs`` names the published runs (report, profile, run date), whose old rows go even
+    if there are no new ones. ``reset`` empties the history first.
     """
     out = rows.select(*[F.col(c).cast(t).alias(c) for c, t in ACCURACY_COLUMNS])
+    if runs:
+        marks = spark.createDataFrame(runs, "report string, profile string, run_date string").withColumn("length", F.lit(NO_SERIES))
+        out = out.unionByName(marks.select(*[(F.col(c) if c in marks.columns else F.lit(None)).cast(t).alias(c) for c, t in ACCURACY_COLUMNS]))
     writer = out.write.partitionBy(*ACCURACY_PARTITIONS).mode("overwrite")
     if reset:
         _static(spark)
@@ -60,6 +69,23 @@ def publish_latest(spark: SparkSession, path: str, rows: DataFrame, run_date: st
     return spark.read.schema(stamped.schema).parquet(path).select(*stamped.columns)
 
 
+def publish_results(spark: SparkSession, home: str, report: str, profile: str, **tables: DataFrame) -> None:
+    """Put a run's ``evaluation``, ``forecast`` and ``history`` into the standing tables under ``home``.
+
+    They replace all rows of that report and profile, also if there are no new ones; other
+    reports stay as they are.
+    """
+    run = spark.createDataFrame([(report, profile)], "report string, profile string")
+    for name in RESULTS:
+        (tables[name].unionByName(run, allowMissingColumns=True).write.partitionBy("report", "profile")
+         .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(f"{home}/{name}"))
+
+
+def read_results(spark: SparkSession, home: str, name: str) -> DataFrame:
+    """A standing result table; the rows that only stand for a run are left out."""
+    return spark.read.parquet(f"{home}/{name}").where(F.col("ds").isNotNull())
+
+
 # Marks a quoted empty field while reading CSV, so it is not mistaken for NULL.
 _EMPTY_MARK = "\u0000empty\u0000"
 

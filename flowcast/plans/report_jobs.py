@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import time
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.functions.columns import epoch_to_ts
@@ -23,7 +24,7 @@ from flowcast.plans.prepare import expand, prepare
 from flowcast.plans.reports import REPORT_COLUMNS, append_ledger, run_reports
 from flowcast.plans.series_sets import GROUP, series_for, with_spec_columns
 from flowcast.schema import ACCURACY_COLUMNS, SERIES_KEYS
-from flowcast.session import run_folder, shared_dir
+from flowcast.session import path_exists, run_folder, shared_dir
 from flowcast.sources.tables import read_accuracy, read_deny_list, read_facts, read_hosts
 
 DEFAULT_RUN_DATE = "2026-08-30"
@@ -164,7 +165,7 @@ def publish_metrics_history(spark, data_dir, run_date: str = DEFAULT_RUN_DATE, r
             .withColumn("run_date", F.to_date(F.lit(run_date)))
             .withColumn("total_run_time", F.lit(minutes)))
     rows = rows.select(*[c for c, _ in ACCURACY_COLUMNS])
-    return pub.publish_metrics(spark, path, rows, reset=reset)
+    return pub.publish_metrics(spark, path, rows, reset=reset, runs=[("p10", P.HOURLY48, run_date)])
 
 
 def export_csv(spark, data_dir, path: str | None = None):
@@ -218,37 +219,74 @@ def export_json_bundle(spark, data_dir, report=None, keys=None):
     return spark.read.parquet(f"{run.folder}/bundles")
 
 
-def evaluation_view(spark, data_dir, n: int = 7, report: str = "p10", profile: str = P.DAILY):
+def publish_run(spark, data_dir, home: str, report: str, profile: str, run_date: str = DEFAULT_RUN_DATE,
+                model: str = "trend") -> None:
+    """Run one report and publish it to the standing tables under ``home``.
+
+    ``metrics`` starts with the accuracy history of ``data_dir`` and keeps every run date; the
+    other tables hold the newest run of each report and profile.
+    """
+    specs = P.presets(profile, [report])
+    run = run_reports(spark, specs, *_inputs(spark, data_dir), run_folder(spark, "report"), run_date, model=model)
+    stamp = F.to_date(F.lit(run_date))
+    inputs = expand(prepare(spark.read.parquet(f"{run.folder}/series"))).select(*GROUP, "ds", "y")
+    pub.publish_results(spark, home, report, profile, evaluation=run.evaluation.withColumn("run_date", stamp),
+                        forecast=run.forecast, history=inputs.withColumn("run_date", stamp))
+    if not path_exists(spark, f"{home}/metrics"):
+        pub.seed_accuracy_store(spark, f"{home}/metrics", read_accuracy(spark, data_dir))
+    pub.publish_metrics(spark, f"{home}/metrics", run.metrics, runs=[(report, profile, run_date)])
+
+
+def publish_report(spark, data_dir, report: str = "p7", profile: str = P.SHORT48, run_date: str = DEFAULT_RUN_DATE,
+                   home: str | None = None, model: str = "trend"):
+    """Run and publish one report; returns how many rows each standing table holds per run."""
+    home = home or run_folder(spark, "published")
+    publish_run(spark, data_dir, home, report, profile, run_date, model)
+    tables = {name: pub.read_results(spark, home, name) for name in pub.RESULTS}
+    tables["metrics"] = pub.read_accuracy_store(spark, f"{home}/metrics")
+    counts = [t.groupBy("report", "profile", "run_date").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("result_table"), "report", "profile", "run_date", "row_count") for name, t in tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _published(spark, data_dir, home, report, profile, *names):
+    """The standing tables of one report; without ``home``, the report is published to a new place first."""
+    if home is None:
+        home = run_folder(spark, "published")
+        publish_run(spark, data_dir, home, report, profile)
+    chosen = (F.col("report") == report) & (F.col("profile") == profile)
+    return home, [pub.read_results(spark, home, name).where(chosen) for name in names]
+
+
+def evaluation_view(spark, data_dir, n: int = 7, report: str = "p10", profile: str = P.DAILY, home: str | None = None):
     """Per series: the last ``n`` history dates before the holdout, the holdout's actual and
-    predicted values, and the newest published RMSE and MAPE."""
-    run = run_profile(spark, data_dir, profile, [report])
-    key = ["report", "profile", *SERIES_KEYS]
-    start = run.evaluation.groupBy(*key).agg(F.min("ds").alias("_start"))
-    cond = [run.history[k].eqNullSafe(start[k]) for k in key]
-    before = run.history.join(start, cond).where(run.history["ds"] < start["_start"]).select(
-        *[run.history[k] for k in key], run.history["ds"], run.history["y"])
-    recent = last_n_dates(before, key, n).select(*key, F.lit("history").alias("part"), "ds", "y",
-                                                 F.lit(None).cast("double").alias("yhat"))
-    hold = run.evaluation.select(*key, F.lit("holdout").alias("part"), "ds", "y", "yhat")
-    rows = recent.unionByName(hold)
-    hist = read_accuracy(spark, data_dir)
-    latest = (hist.groupBy(*key).agg(F.max_by(F.struct("test_rmse", "test_mape"), "run_date").alias("_m"))
-              .select(*key, F.bround("_m.test_rmse", 2).alias("test_rmse"), F.bround("_m.test_mape", 2).alias("test_mape")))
-    cond = [rows[k].eqNullSafe(latest[k]) for k in key]
-    return rows.join(latest, cond, "left").select(*[rows[k] for k in key], "part", "ds", "y", "yhat",
-                                                  "test_rmse", "test_mape")
+    predicted values, and the newest published RMSE and MAPE.
 
+    ``home`` is the place that ``publish_report`` published to; nothing is fitted or written then.
+    """
+    home, (evaluation, history) = _published(spark, data_dir, home, report, profile, "evaluation", "history")
+    start = evaluation.groupBy(*GROUP).agg(F.min("ds").alias("_start"))
+    cond = [history[k].eqNullSafe(start[k]) for k in GROUP]
+    before = history.join(start, cond).where(history["ds"] < start["_start"]).select(
+        *[history[k] for k in GROUP], history["ds"], history["y"])
+    recent = last_n_dates(before, GROUP, n).select(*GROUP, F.lit("history").alias("part"), "ds", "y",
+                                                   F.lit(None).cast("double").alias("yhat"))
+    rows = recent.unionByName(evaluation.select(*GROUP, F.lit("holdout").alias("part"), "ds", "y", "yhat"))
+    latest = (pub.read_accuracy_store(spark, f"{home}/metrics").groupBy(*GROUP)
+              .agg(F.max(F.struct("run_date", "test_rmse", "test_mape")).alias("_m"))
+              .select(*GROUP, F.bround("_m.test_rmse", 2).alias("test_rmse"), F.bround("_m.test_mape", 2).alias("test_mape")))
+    cond = [rows[k].eqNullSafe(latest[k]) for k in GROUP]
+    return rows.join(latest, cond, "left").select(*[rows[k] for k in GROUP], "part", "ds", "y", "yhat",
+                                                  "test_rmse", "test_mape")
 
-def forecast_view(spark, data_dir, n: int = 7, report: str = "p10", profile: str = P.DAILY):
-    """Per series: the last ``n`` dates of history followed by the published forecast."""
-    run = run_profile(spark, data_dir, profile, [report])
-    key = ["report", "profile", *SERIES_KEYS]
-    recent = last_n_dates(run.history, key, n).select(*key, F.lit("history").alias("part"), "ds", "y",
-                                                      F.lit(None).cast("double").alias("yhat"))
-    ahead = run.forecast.select(*key, F.lit("forecast").alias("part"), "ds",
-                                F.lit(None).cast("double").alias("y"), "yhat")
-    return recent.unionByName(ahead)
 
+def forecast_view(spark, data_dir, n: int = 7, report: str = "p10", profile: str = P.DAILY, home: str | None = None):
+    """Per series: the last ``n`` dates of history followed by the published forecast (``home`` as in ``evaluation_view``)."""
+    _, (ahead, history) = _published(spark, data_dir, home, report, profile, "forecast", "history")
+    recent = last_n_dates(history, GROUP, n).select(*GROUP, F.lit("history").alias("part"), "ds", "y",
+                                                    F.lit(None).cast("double").alias("yhat"))
+    return recent.unionByName(ahead.select(*GROUP, F.lit("forecast").alias("part"), "ds",
+                                           F.lit(None).cast("double").alias("y"), "yhat"))
 
 
 def run_suite(spark, data_dir, run_date: str = "2026-08-30", home: str | None = None, model: str = "trend"):

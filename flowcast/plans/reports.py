@@ -36,6 +36,7 @@ class ReportRun:
     forecast: DataFrame
     history: DataFrame
     fitted: DataFrame
+    failed: DataFrame
     folder: str
     minutes: float
 
@@ -66,7 +67,8 @@ def run_reports(spark: SparkSession, specs: list[ReportSpec], facts: DataFrame,
 
     The series table is built once and written; the published history, the
     gates and masks and the fits all read that copy. ``chosen`` lists the series
-    to keep, see ``choose_series``.
+    to keep, see ``choose_series``. Series that no model could be fitted to are listed
+    in the run's ``failed`` table.
     """
     started = time.time()
     priors = {(s.report, s.profile): (s.changepoint_prior, s.seasonality_prior) for s in specs}
@@ -93,9 +95,10 @@ def run_reports(spark: SparkSession, specs: list[ReportSpec], facts: DataFrame,
     evaluation.write.mode("overwrite").parquet(f"{folder}/evaluation")
     metrics.write.mode("overwrite").parquet(f"{folder}/metrics")
     forecast.write.mode("overwrite").parquet(f"{folder}/forecast")
+    fit.where(F.col("kind") == "failed").select(*GROUP, "length").write.mode("overwrite").parquet(f"{folder}/failed")
     read = spark.read.parquet
     return ReportRun(read(f"{folder}/evaluation"), read(f"{folder}/metrics"), read(f"{folder}/forecast"),
-                     read(f"{folder}/history"), fit, folder, minutes)
+                     read(f"{folder}/history"), fit, read(f"{folder}/failed"), folder, minutes)
 
 
 def append_ledger(spark: SparkSession, ledger_path: str, specs: list[ReportSpec], run_date: str,

@@ -58,7 +58,10 @@ def nightly(spark: SparkSession, home: str, options: DataFrame, fact_source: Dat
     metrics = run.metrics.select(
         *[F.col(c).cast(t).alias(c) if c in run.metrics.columns else F.lit(None).cast(t).alias(c)
           for c, t in ACCURACY_COLUMNS])
-    pub.publish_metrics(spark, f"{home}/published/accuracy_history", metrics)
+    runs = [(s.report, s.profile, run_date) for s in specs]
+    pub.publish_metrics(spark, f"{home}/published/accuracy_history", metrics, runs=runs)
+    (run.failed.withColumn("run_date", F.to_date(F.lit(run_date)))
+     .write.mode("append").parquet(f"{home}/published/failed_fits"))
     forecast = run.forecast.drop("run_date")
     pub._dynamic(spark)
     try:

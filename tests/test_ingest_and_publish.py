@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from flowcast.plans import publish as pub
 from flowcast.plans import report_jobs
+from flowcast.schema import ACCURACY_COLUMNS
 from flowcast.session import run_folder
 from flowcast.sources import exports, ingest_jobs
 from flowcast.sources.tables import read_table
@@ -90,3 +91,42 @@ def test_publish_latest_keeps_only_newest(spark):
     pub.publish_latest(spark, path, old, "2026-08-29")
     out = pub.publish_latest(spark, path, new, "2026-08-30")
     assert out.count() == 2 and out.select("run_date").distinct().count() == 1
+
+
+def test_rerun_without_rows_clears_the_run(spark):
+    path = f"{run_folder(spark, 't-rerun')}/history"
+    columns = [c for c, _ in ACCURACY_COLUMNS]
+    rows = spark.createDataFrame([("p1", "daily", 5), ("p2", "daily", 6)], "report string, profile string, length bigint")
+    rows = rows.select(*[F.lit("2026-08-30") if c == "run_date" else F.col(c) if c in rows.columns else F.lit(None) for c in columns]).toDF(*columns)
+    assert pub.publish_metrics(spark, path, rows).count() == 2
+    left = pub.publish_metrics(spark, path, rows.limit(0), runs=[("p1", "daily", "2026-08-30")])
+    assert [r["report"] for r in left.collect()] == ["p2"]
+
+
+def test_published_report_feeds_the_views(spark, sf01):
+    home = run_folder(spark, "t-home")
+    once = report_jobs.publish_report(spark, sf01, home=home, model="mean")
+    first = {tuple(r) for r in once.collect()}
+    again = report_jobs.publish_report(spark, sf01, home=home, model="mean")
+    assert first == {tuple(r) for r in again.collect()}
+    assert {r[0] for r in first} == {"evaluation", "forecast", "history", "metrics"}
+    history = pub.read_results(spark, home, "history").groupBy("location").count().collect()
+    assert history and {r["count"] for r in history} == {90}
+    view = report_jobs.forecast_view(spark, sf01, report="p7", profile="short48", home=home)
+    assert view.where("part = 'forecast'").count() == 48 * len(history)
+    scored = report_jobs.evaluation_view(spark, sf01, report="p7", profile="short48", home=home)
+    assert scored.where("part = 'holdout' and test_rmse is null").isEmpty() and not scored.isEmpty()
+
+
+def test_second_nightly_run_of_a_date_changes_nothing(spark, sf01):
+    home = run_folder(spark, "t-nights")
+    tables = []
+    for _ in range(2):
+        ledger = report_jobs.run_suite(spark, sf01, home=home, model="mean")
+        assert ledger.count() == 16
+        metrics = pub.read_accuracy_store(spark, f"{home}/published/accuracy_history").drop("total_run_time")
+        tables.append(sorted(map(tuple, metrics.collect()), key=repr))
+    assert tables[0] == tables[1] != []
+    assert spark.read.parquet(f"{home}/published/failed_fits").isEmpty()
+    stamps = spark.read.parquet(f"{home}/store/appid_datapoint").agg(F.count("*"), F.count_distinct("load")).first()
+    assert stamps[1] <= 2 < stamps[0]
