@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions.columns import epoch_to_ts, threshold_flag
-from flowcast.operators.joins import exclude_denied, sized_broadcast
-from flowcast.operators.series import measured_rsp, tracked
+from flowcast.operators.joins import exclude_denied
+from flowcast.operators.series import is_measured, measured_rsp, tracked
 
 SERIES_KEY = ["source", "application", "target_address"]
 
@@ -66,16 +66,18 @@ def key_strings(facts: DataFrame) -> DataFrame:
         F.concat(F.col("source"), F.lit("_"), plain).alias("file_key"))
 
 
+def most_points(points: DataFrame, n: int = 100) -> DataFrame:
+    """Per source, the ``n`` targets with the most rows in ``points``."""
+    counts = points.groupBy("source", "target_address").agg(F.count(F.lit(1)).alias("points"))
+    w = Window.partitionBy("source").orderBy(F.col("points").desc(), F.col("target_address").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    return ranked.where(F.col("rank") <= n).select("source", "target_address", "points", "rank")
+
+
 def top_targets(facts: DataFrame, n: int = 100) -> DataFrame:
     """Per source, the ``n`` targets with the most nonzero bandwidth points."""
-    points = (measured_rsp(facts).groupBy("source", "target_address", "time_stamp")
-              .agg(F.sum("byte_count").alias("b"))
-              .where(F.col("b").isNotNull() & (F.col("b") != 0))
-              .groupBy("source", "target_address").agg(F.count(F.lit(1)).alias("points")))
-    w = Window.partitionBy("source").orderBy(F.col("points").desc(), F.col("target_address").asc())
-    ranked = points.withColumn("rank", F.row_number().over(w))
-    return ranked.where(F.col("rank") <= n).select("source", "target_address", "points",
-                                                   F.col("rank").cast("int").alias("rank"))
+    sums = measured_rsp(facts).groupBy("source", "target_address", "time_stamp").agg(F.sum("byte_count").alias("b"))
+    return most_points(sums.where(is_measured("b")), n)
 
 
 def sample_keys_per_app(facts: DataFrame, n: int = 12) -> DataFrame:
@@ -92,8 +94,7 @@ def series_role_counts(facts: DataFrame, hosts: DataFrame) -> DataFrame:
     series = facts.select(*SERIES_KEY).distinct()
     ids = (facts.select(*SERIES_KEY, "target_attribute_id")
            .where(F.col("target_attribute_id").isNotNull()).distinct())
-    h = sized_broadcast(hosts.select(F.col("attribute_id"), F.col("source").alias("h_source"),
-                                     F.col("target_address").alias("h_target"), "target_type"))
+    h = hosts.select("attribute_id", F.col("source").alias("h_source"), F.col("target_address").alias("h_target"), "target_type")
     matched = ids.join(h, (ids["target_attribute_id"] == h["attribute_id"])
                        & (ids["source"] == h["h_source"]) & (ids["target_address"] == h["h_target"]))
     counts = matched.groupBy(*SERIES_KEY).agg(

@@ -1,8 +1,7 @@
 """Joins against the host dimension, the deny list and series catalogs.
 
-Small sides are broadcast only after their row count has been checked
-against a bound; beyond it the join stays a shuffle join, which AQE may
-still turn into a broadcast or split for skew at run time.
+Spark picks each join by the measured size of its sides: small ones are broadcast, others are
+shuffled and split where a key is skewed. Only catalogs that a limit bounds are always broadcast.
 """
 
 from __future__ import annotations
@@ -10,16 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest side, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def host_lookup(hosts: DataFrame, newest: bool = False) -> DataFrame:
     """(attribute_id, location, target_type) rows of the host dimension.
@@ -36,20 +25,12 @@ def host_lookup(hosts: DataFrame, newest: bool = False) -> DataFrame:
     return h.select("attribute_id", "location", "target_type")
 
 
-def sized_lookup(hosts: DataFrame, newest: bool = False) -> DataFrame:
-    """The host lookup, marked for broadcast when its row count is within the bound."""
-    return sized_broadcast(host_lookup(hosts, newest))
-
-
-def join_location(facts: DataFrame, hosts: DataFrame, newest: bool = False,
-                  lookup: DataFrame | None = None) -> DataFrame:
+def join_location(facts: DataFrame, hosts: DataFrame, newest: bool = False) -> DataFrame:
     """Every fact with its host rows' location and target_type (left join on the id).
 
     Facts without a match, or with a NULL id, keep NULL location and type.
-    ``lookup`` is a prepared ``sized_lookup`` to share between several joins.
     """
-    if lookup is None:
-        lookup = sized_lookup(hosts, newest)
+    lookup = host_lookup(hosts, newest)
     joined = facts.join(lookup, facts["target_attribute_id"] == lookup["attribute_id"], "left")
     return joined.select(*[facts[c] for c in facts.columns], lookup["location"], lookup["target_type"])
 
@@ -61,7 +42,7 @@ def deny_values(deny: DataFrame, column: str = "source") -> DataFrame:
 
 def exclude_denied(df: DataFrame, deny: DataFrame, column: str = "source") -> DataFrame:
     """Rows whose ``column`` is non-null and differs exactly from every deny entry."""
-    denied = sized_broadcast(deny_values(deny, column))
+    denied = deny_values(deny, column)
     kept = df.where(F.col(column).isNotNull())
     return kept.join(denied, kept[column] == denied["_deny"], "left_anti")
 
@@ -70,9 +51,10 @@ def restrict_to_catalog(df: DataFrame, catalog: DataFrame, keys: list[str], boun
     """Rows whose key appears in the catalog (a semi join).
 
     ``bound`` is a row bound the catalog has by construction (an ordered
-    limit); such a catalog is broadcast without counting it first.
+    limit); such a catalog is always broadcast.
     """
     cat = catalog.select(*keys).distinct()
-    cat = F.broadcast(cat) if bound is not None and bound <= BROADCAST_ROW_LIMIT else sized_broadcast(cat)
+    if bound is not None:
+        cat = F.broadcast(cat)
     cond = [df[k] == cat[k] for k in keys]
     return df.join(cat, cond, "left_semi")

@@ -1,19 +1,8 @@
 """Exact quantiles of very large groups without sending a group to one task.
 
-Spark's exact ``percentile`` merges every distinct value of a group in one
-task. Here the work takes two passes over the values:
-
-1. one aggregate per group: its size, minimum, maximum and approximate
-   quantiles (``percentile_approx``, whose rank error is at most
-   n / accuracy), which bracket every wanted order statistic;
-2. one grouped count of (group, quantile, value) over the values inside
-   each bracket, where every value below the bracket collapses into a
-   single count.
-
-Only the bracket contents (a few times n / accuracy values, or the whole
-group when it has at most ``2 * accuracy`` values) are then ranked. The
-result equals linear interpolation between the order statistics at
-``floor(q * (n - 1))`` and the next one, as ``percentile`` computes it.
+Spark's exact ``percentile`` merges every distinct value of a group in one task. Here the values
+are counted, ordered by range partitions and numbered with the rows of earlier partitions as an
+offset. Only the partitions that hold a wanted position are looked at again.
 """
 
 from __future__ import annotations
@@ -21,56 +10,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowcast.session import shared_dir
-
+from flowcast.session import run_folder
 
-def bracket_stats(vals: DataFrame, qs: list[float], accuracy: int, extra: list | None = None) -> DataFrame:
-    """Per group ``g``: n, min, max and the approximate values around each wanted quantile."""
-    delta = 3.0 / accuracy
-    probs = []
-    for q in qs:
-        probs += [max(0.0, q - delta), min(1.0, q + delta)]
-    return vals.groupBy("g").agg(F.count("v").alias("n"), F.min("v").alias("_min"), F.max("v").alias("_max"),
-                                 F.percentile_approx("v", probs, accuracy).alias("_p"), *(extra or []))
 
-
-def exact_quantiles(long: DataFrame, group: str, value: str, qs: list[float], accuracy: int = 100_000,
-                    stats: DataFrame | None = None) -> DataFrame:
+def exact_quantiles(long: DataFrame, group: str, value: str, qs: list[float], partitions: int | None = None) -> DataFrame:
     """(group, q, value) for every group and wanted quantile; NULL values are ignored.
 
-    ``stats`` may pass a precomputed ``bracket_stats`` (keyed by ``g``) so
-    callers can fold their own aggregates into the same first pass.
+    Positions between two values are interpolated linearly, as ``percentile`` does.
     """
-    vals = long.where(F.col(value).isNotNull()).select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
-    delta = 3.0 / accuracy
-    stats = stats if stats is not None else bracket_stats(vals, qs, accuracy)
-    small = F.col("n") <= 2 * accuracy
-    bands = stats.where(F.col("n") > 0).select("g", "n", F.explode(F.array(*[
-        F.struct(F.lit(float(q)).alias("q"),
-                 F.when(small | F.lit(q - delta <= 0), F.col("_min")).otherwise(F.col("_p")[2 * i]).alias("lo"),
-                 F.when(small | F.lit(q + delta >= 1), F.col("_max")).otherwise(F.col("_p")[2 * i + 1]).alias("hi"))
-        for i, q in enumerate(qs)])).alias("_b")).select("g", "n", "_b.*")
-    pos = F.col("q") * (F.col("n") - 1)
-    bands = (bands.withColumn("r0", F.floor(pos).cast("bigint"))
-             .withColumn("r1", F.least(F.col("r0") + 1, F.col("n") - 1))
-             .withColumn("frac", pos - F.floor(pos)))
-    keyed = (vals.join(F.broadcast(bands.select("g", "q", "lo", "hi")), "g")
-             .where(F.col("v") <= F.col("hi"))
-             .select("g", "q", F.when(F.col("v") >= F.col("lo"), F.col("v")).alias("k")))
-    # The bracket counts are small and read several times below: write them once.
-    shared_dir(long.sparkSession)
-    counted = keyed.groupBy("g", "q", "k").agg(F.count(F.lit(1)).alias("c")).checkpoint(eager=True)
-    below = counted.where(F.col("k").isNull()).select("g", "q", F.col("c").alias("below"))
-    inside = counted.where(F.col("k").isNotNull())
-    w = Window.partitionBy("g", "q").orderBy("k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("upto", F.sum("c").over(w)).withColumn("from", F.col("upto") - F.col("c"))
-    rows = (bands.join(below, ["g", "q"], "left").withColumn("below", F.coalesce("below", F.lit(0)))
-            .withColumn("k0", F.col("r0") - F.col("below")).withColumn("k1", F.col("r1") - F.col("below")))
-
-    def at(rank: str, name: str) -> DataFrame:
-        hit = rows.join(ranked, ["g", "q"]).where((F.col(rank) >= F.col("from")) & (F.col(rank) < F.col("upto")))
-        return hit.select("g", "q", F.col("k").alias(name))
-
-    out = rows.join(at("k0", "v0"), ["g", "q"], "left").join(at("k1", "v1"), ["g", "q"], "left")
-    return out.select(F.col("g").alias(group), "q",
-                      (F.col("v0") + F.col("frac") * (F.col("v1") - F.col("v0"))).alias(value))
+    spark = long.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = run_folder(spark, "quantiles")
+    values = long.where(F.col(value).isNotNull()).select(F.col(group).alias("g"), F.col(value).cast("double").alias("v"))
+    (values.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
+     .repartitionByRange(parts, "g", "v").withColumn("part", F.spark_partition_id()).write.parquet(folder))
+    counts = spark.read.parquet(folder)
+
+    in_order = Window.partitionBy("g").orderBy("part")
+    offsets = (counts.groupBy("g", "part").agg(F.sum("c").alias("size"))  # one row for each group and partition
+               .withColumn("before", F.sum("size").over(in_order) - F.col("size"))
+               .withColumn("n", F.sum("size").over(Window.partitionBy("g"))))
+    wanted = F.explode(F.array(*[F.lit(float(q)) for q in qs]))
+    position = F.col("q") * (F.col("n") - 1)
+    low = F.floor(position)
+    ends = F.array(F.struct(low.alias("rank"), (1 - (position - low)).alias("share")),
+                   F.struct((low + 1).alias("rank"), (position - low).alias("share")))
+    places = (offsets.withColumn("q", wanted).withColumn("end", F.explode(ends)).select("g", "part", "q", "end.*", "before", "size")
+              .where("share > 0 and rank >= before and rank < before + size"))
+
+    upto = F.sum("c").over(Window.partitionBy("g", "part").orderBy("v"))
+    ranked = (counts.join(places.select("g", "part", "before").distinct(), ["g", "part"])
+              .select("g", "part", "v", (F.col("before") + upto).alias("upto"), "c"))
+    hits = places.select("g", "part", "q", "rank", "share").join(ranked, ["g", "part"]).where("rank < upto and rank >= upto - c")
+    return hits.groupBy(F.col("g").alias(group), "q").agg(F.sum(F.col("share") * F.col("v")).alias(value))

@@ -8,7 +8,7 @@ key costs one partial row per task and hour, never one task for all its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.functions.columns import bandwidth, epoch_to_ts
@@ -18,22 +18,26 @@ from flowcast.operators.joins import join_location
 TRACKED_APPLICATIONS = ["DNS", "DHCP", "Radius", "LDAP", "Kerberos"]
 
 
-def measured(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose measure is neither NULL nor 0 (0 means not measured)."""
-    return df.where(F.col(column).isNotNull() & (F.col(column) != 0))
+def is_measured(column: str) -> Column:
+    """Whether a measure is neither NULL nor 0 (0 means not measured)."""
+    return F.col(column).isNotNull() & (F.col(column) != 0)
+
+
+def is_tracked(applications: list[str] | None = None) -> Column:
+    """Whether the application is a tracked one (exact, case-sensitive match)."""
+    return F.col("application").isin(list(applications or TRACKED_APPLICATIONS))
 
 
 def measured_rsp(df: DataFrame) -> DataFrame:
-    return measured(df, "app_rsp_time")
+    return df.where(is_measured("app_rsp_time"))
 
 
 def measured_bytes(df: DataFrame) -> DataFrame:
-    return measured(df, "byte_count")
+    return df.where(is_measured("byte_count"))
 
 
 def tracked(df: DataFrame, applications: list[str] | None = None) -> DataFrame:
-    """Rows of the tracked applications (exact, case-sensitive match)."""
-    return df.where(F.col("application").isin(list(applications or TRACKED_APPLICATIONS)))
+    return df.where(is_tracked(applications))
 
 
 def _by_stamp(df: DataFrame, keys: list[str], measure) -> DataFrame:
@@ -78,17 +82,17 @@ def bw_by_target_app(facts: DataFrame) -> DataFrame:
         bandwidth("byte_count").alias("bw"))
 
 
-def users_by_location(facts: DataFrame, hosts: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+def users_by_location(facts: DataFrame, hosts: DataFrame) -> DataFrame:
     """Distinct hosts per host location and stamp (p6); unmatched facts form the NULL location."""
     once = facts.select("time_stamp", "target_address", "target_attribute_id").distinct()
-    joined = join_location(once, hosts, lookup=lookup)
+    joined = join_location(once, hosts)
     return _by_stamp(joined, ["location"], F.count_distinct("target_address").alias("user_count"))
 
 
-def bw_by_location(facts: DataFrame, hosts: DataFrame, lookup: DataFrame | None = None) -> DataFrame:
+def bw_by_location(facts: DataFrame, hosts: DataFrame) -> DataFrame:
     """Bandwidth per host location and stamp (p7); repeated host ids multiply bytes."""
     summed = facts.groupBy("time_stamp", "target_attribute_id").agg(F.sum("byte_count").alias("byte_count"))
-    joined = join_location(summed, hosts, lookup=lookup)
+    joined = join_location(summed, hosts)
     return _by_stamp(joined, ["location"], bandwidth(F.sum("byte_count")).alias("bw"))
 
 

@@ -19,11 +19,13 @@ from flowcast.operators.joins import deny_values
 from flowcast.operators.joins import exclude_denied as _exclude_denied
 from flowcast.operators.joins import join_location as _join_location
 from flowcast.session import path_exists, shared_dir
-from flowcast.sources.tables import read_deny_list, read_facts, read_hosts
+from flowcast.sources.tables import check_types, read_deny_list, read_facts, read_hosts
 
 
 def scan_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored traffic fact with its declared schema (host dimension: ``read_hosts``)."""
+    """The stored traffic fact as declared; fails at once if it or the host dimension is stored with other types."""
+    for name in ("appid_datapoint", "appid_attribute"):
+        check_types(spark, data_dir, name)
     return read_facts(spark, data_dir)
 
 
@@ -77,7 +79,7 @@ def resample_peak(spark, data_dir):
 
 
 def join_location(spark, data_dir, newest: bool = False):
-    return _join_location(read_facts(spark, data_dir), read_hosts(spark, data_dir), newest=newest)
+    return _join_location(read_facts(spark, data_dir), read_hosts(spark, data_dir), newest)
 
 
 def exclude_denied(spark, data_dir):

@@ -6,7 +6,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowcast.functions.columns import HOUR_MS
-from flowcast.operators.joins import sized_broadcast
 from flowcast.schema import FACT_COLUMNS
 from flowcast.session import run_folder
 from flowcast.sources.store import with_day
@@ -70,7 +69,7 @@ def usage_rollup(spark, data_dir):
     base = facts.groupBy(*FACT_KEY, "target_attribute_id").agg(*sums)
     roles = read_hosts(spark, data_dir).groupBy(F.col("attribute_id").alias("target_attribute_id")).agg(
         F.max(F.struct("time_stamp", "target_type"))["target_type"].alias("role"))
-    known = base.join(sized_broadcast(roles), "target_attribute_id", "left")
+    known = base.join(roles, "target_attribute_id", "left")
 
     def level(name, target, subtarget, role):
         return F.struct(F.lit(name).alias("level"), target.alias("target"), subtarget.alias("subtarget"), role.alias("target_type"))

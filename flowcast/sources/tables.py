@@ -25,6 +25,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def check_types(spark: SparkSession, data_dir: str, name: str) -> None:
+    """Raise if the table lacks a declared column or stores it with another type."""
+    stored = {f.name: f.dataType for f in spark.read.parquet(table_path(data_dir, name)).schema}
+    declared = read_table(spark, data_dir, name).schema
+    wrong = [f"{f.name} {f.dataType.simpleString()}" for f in declared if stored.get(f.name) != f.dataType]
+    if wrong:
+        raise TypeError(f"{name} is not stored as declared: {', '.join(wrong)}")
+
+
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "appid_datapoint")
 
@@ -43,8 +52,3 @@ def read_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_deny_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "filter_db")
-
-
-def scan_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored traffic fact, every row and column as stored, declared types."""
-    return read_facts(spark, data_dir)

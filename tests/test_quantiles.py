@@ -1,4 +1,4 @@
-"""Exact quantiles equal numpy's linear interpolation on both the small-group and the banded path."""
+"""Exact quantiles equal numpy's linear interpolation however many partitions the values take."""
 
 import numpy as np
 import pandas as pd
@@ -9,12 +9,12 @@ from flowcast.operators.quantiles import exact_quantiles
 QS = [0.0, 0.25, 0.5, 0.75, 0.98, 1.0]
 
 
-@pytest.mark.parametrize("n, accuracy", [(1, 100), (2, 100), (9, 100), (5000, 100), (20000, 1000)])
-def test_matches_numpy(spark, n, accuracy):
+@pytest.mark.parametrize("n, partitions", [(1, 8), (2, 8), (9, 3), (5000, 1), (5000, 16), (20000, 7)])
+def test_matches_numpy(spark, n, partitions):
     rng = np.random.default_rng(n)
     values = np.round(rng.exponential(50, n)) if n > 9 else rng.normal(size=n)
     pdf = pd.DataFrame({"g": ["a"] * n + ["b"] * 3, "v": np.concatenate([values, [1.0, 2.0, 2.0]])})
-    got = exact_quantiles(spark.createDataFrame(pdf), "g", "v", QS, accuracy=accuracy).toPandas()
+    got = exact_quantiles(spark.createDataFrame(pdf), "g", "v", QS, partitions=partitions).toPandas()
     for g, vals in (("a", values), ("b", np.array([1.0, 2.0, 2.0]))):
         part = got[got.g == g].sort_values("q")
         assert np.allclose(part.v.to_numpy(), [np.quantile(vals, q) for q in QS])
