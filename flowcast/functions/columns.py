@@ -35,11 +35,6 @@ def utc_day(ts) -> Column:
     return F.to_date(_col(ts))
 
 
-def day_start(ts) -> Column:
-    """Midnight of a timestamp's date, as a timestamp."""
-    return F.date_trunc("day", _col(ts))
-
-
 def weekday_monday0(ts) -> Column:
     """Weekday with Monday as 0 and Sunday as 6."""
     return F.weekday(_col(ts))

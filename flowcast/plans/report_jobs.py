@@ -77,7 +77,7 @@ def report_short48(spark, data_dir, report=None, run_date: str = DEFAULT_RUN_DAT
 
 
 def all_report_series(spark, data_dir):
-    """Input history of all 27 presets from one scan, tagged by report and profile."""
+    """Input history of all 27 presets, tagged by report and profile."""
     facts, hosts, deny = _inputs(spark, data_dir)
     series = series_for(P.presets(), facts, hosts, deny, weighted=False)
     return series.select("report", *SERIES_KEYS, "profile", "ds", "y")
@@ -120,23 +120,24 @@ def mean_baseline(spark, data_dir, limit: int = 1400, delay: int = 48, mask: str
                     "min_error_rate", "median_error_rate", "max_error_rate", "test_mape_98")
 
 
-def _fit_one(spark, data_dir, with_history: bool, backtest: bool = False):
-    points, spec = prepared_points(spark, data_dir, "p10", P.HOURLY48)
+def fit_preset(spark, data_dir, report: str = "p10", profile: str = P.HOURLY48, with_history: bool = False):
+    """The written fits of one preset's series on their whole history, and the preset."""
+    points, spec = prepared_points(spark, data_dir, report, profile)
     priors = {(spec.report, spec.profile): (spec.changepoint_prior, spec.seasonality_prior)}
     folder = run_folder(spark, "forecast")
-    fit_series(points, GROUP, priors, with_history=with_history, backtest=backtest).write.parquet(folder)
+    fit_series(points, GROUP, priors, with_history=with_history, backtest=False).write.parquet(folder)
     return spark.read.parquet(folder), spec
 
 
 def forecast(spark, data_dir):
     """48 hours of forecast after each eligible p10 tracked bandwidth series' last point."""
-    fit, spec = _fit_one(spark, data_dir, with_history=False)
+    fit, spec = fit_preset(spark, data_dir)
     return forecast_rows(fit, GROUP).select(*spec.keys, "ds", "yhat")
 
 
 def forecast_fitted(spark, data_dir):
     """Fitted history and 48-hour forecast with an 80% band for every eligible series."""
-    fit, spec = _fit_one(spark, data_dir, with_history=True)
+    fit, spec = fit_preset(spark, data_dir, with_history=True)
     rows = fit.where(F.col("kind").isin("fitted", "forecast"))
     return rows.select(*spec.keys, epoch_to_ts("ds_ms").alias("ds"), "y", "yhat", "yhat_lower", "yhat_upper")
 
