@@ -18,10 +18,20 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 WINDOW = 20
-#: Character classes with the least entropy in bits of a random-looking window.
-CLASSES = ((re.compile(r"[0-9a-fA-F]{20,}"), 3.0), (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.85))
-#: Forms that look random but are no secrets: UUIDs, paths and addresses, padding, placeholders.
-ALLOWED = re.compile(r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^/|/.*/.*/|example|xxxx|0123456789|abcdefgh", re.I)
+#: Character classes with the least entropy in bits of a random-looking window. One in 200 windows of random
+#: characters has less: over 32 letters and digits of one case, over 62 of both cases, and over the 64 of base64.
+CLASSES = ((re.compile(r"[0-9a-fA-F]{20,}"), 3.0), (re.compile(r"[0-9a-z]{20,}"), 3.28), (re.compile(r"[0-9A-Z]{20,}"), 3.28),
+           (re.compile(r"[A-Za-z0-9]{20,}"), 3.58), (re.compile(r"[A-Za-z0-9+/_=-]{20,}"), 3.62))
+HEX_CLASS = CLASSES[0][0]
+UUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+#: A word or words in camel case, digits after them, or a number.
+WORD = r"(?:(?:[A-Z]?[a-z]+|[A-Z]+|[A-Z]?[a-z]{2,}(?:[0-9]{0,2}[A-Z][a-z]{2,})+)[0-9]{0,15}|[0-9]{1,15})"
+NAME = rf"(?>[+_=-]*{WORD}(?:[+_=-]+{WORD})*(?![A-Za-z0-9])|[A-Za-z0-9]{{1,7}})"
+#: Whole forms that look random but are no secrets: UUIDs, and names or paths of words, numbers and short codes.
+ALLOWED = re.compile(rf"[+/_=-]*(?:{UUID}|{NAME}(?:/+{NAME})*)[+/_=-]*")
+PLACEHOLDER = re.compile(r"example|xxxx|0123456789|abcdefgh", re.I)
+#: The first label of a host after "://", unless a user name or token stands there.
+HOST = re.compile(r"(?![^\s/?#@]*@)[A-Za-z0-9_-]*")
 #: c * log2(c) for the counts in a window.
 TERMS = [0.0] + [c * math.log2(c) for c in range(1, WINDOW + 1)]
 
@@ -52,6 +62,24 @@ def random_runs(text: str, least_bits: float) -> list[tuple[int, int]]:
     return runs
 
 
+def is_mixed(text: str) -> bool:
+    """Whether a text has digits and letters."""
+    return bool(re.search(r"[0-9]", text) and re.search(r"[A-Za-z]", text))
+
+
+def random_spans(text: str, first: int, last: int) -> list[tuple[int, int]]:
+    """Random-looking stretches of a candidate by any character class, joined where they overlap."""
+    joined: list[tuple[int, int]] = []
+    spans = [(r.start() + a, r.start() + b) for form, bits in CLASSES for r in form.finditer(text, first, last)
+             if form is HEX_CLASS or is_mixed(r[0]) for a, b in random_runs(r[0], bits)]
+    for start, end in sorted(s for s in spans if not PLACEHOLDER.search(text, *s)):
+        if joined and start < joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of every secret, by start and then kind; positions count code points."""
     found = []
@@ -62,13 +90,13 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
         found += [(*m.span(), "access") for m in ACCESS.finditer(text)] + [(*m.span(), "hex") for m in HEX.finditer(text)]
         known = list(found)
         for m in CANDIDATE.finditer(text):
-            if not (re.search(r"\d", m[0]) and re.search(r"[A-Za-z]", m[0])) or ALLOWED.search(m[0]) or text[max(0, m.start() - 3):m.start()] == "://":
+            first = m.start()
+            if text[max(0, first - 1):first + 2] == "://" and (host := HOST.match(text, first + 2)):
+                first = host.end()
+            if m.end() - first < WINDOW or not is_mixed(text[first:m.end()]) or ALLOWED.fullmatch(text, first, m.end()):
                 continue
-            spans = {(m.start() + r.start() + a, m.start() + r.start() + b)
-                     for form, bits in CLASSES for r in form.finditer(m[0]) for a, b in random_runs(r[0], bits)}
-            for start, end in spans:
-                inside = any(s <= start and end <= e for s, e, _ in known) or any((s, e) != (start, end) and s <= start and end <= e for s, e in spans)
-                if not inside:
+            for start, end in random_spans(text, first, m.end()):
+                if not any(s <= start and end <= e for s, e, _ in known):
                     found.append((start, end, "entropy"))
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2]), x[1]))
 
@@ -78,8 +106,9 @@ def scan_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Kinds ``assign`` (a value given to a password, token or key), ``access`` (cloud access keys)
     and ``hex`` (long hexadecimal strings) follow fixed forms; ``entropy`` marks other strings of
-    letters and digits whose sliding windows have high entropy, unless an allowed form explains
-    them or another span holds them. Null and empty texts have none; repeated rows are alike.
+    letters and digits whose sliding windows have high entropy for their alphabet, unless an allowed
+    form explains them as a whole or another span holds them. Null and empty texts have none;
+    repeated rows are alike.
     """
     def make():
         return lambda texts: [{"secrets": [{"start": s, "end": e, "kind": k} for s, e, k in find_secrets(t or "")]} for t in texts]
