@@ -7,7 +7,6 @@ within the radius; the exact weighted similarity of the shingle sets decides.
 
 from __future__ import annotations
 
-from collections import Counter
 from itertools import repeat
 
 import numpy as np
@@ -34,38 +33,52 @@ def bits(values: np.ndarray) -> np.ndarray:
 class ItemIndex:
     """Benchmark items by length, each length with a block index over its fingerprints."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], shared: dict[int, int]):
+        """``shared`` has the number of uses of each shingle that several items have."""
         hashes = WordHashes()
         self.items = [(i, w, shingles(hashes.of(w), SHINGLE)) for i, w in ((i, plain_words(t)) for i, t in items) if len(w) >= SHINGLE]
         self.words = {w: hashes[w] for _, words, _ in self.items for w in words}
-        uses = Counter(s for _, _, sh in self.items for s in set(sh.tolist()))
-        self.known = np.array(sorted(uses), np.uint64)
-        self.weights = 1 / np.array([uses[s] for s in self.known.tolist()], np.float32)
+        self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(sh for _, _, sh in self.items)]))
+        self.weights = 1 / np.array([shared.get(s, 1) for s in self.known.tolist()], np.float64)
         self.by_length: dict[int, list[int]] = {}
         for k, (_, words, _) in enumerate(self.items):
             self.by_length.setdefault(len(words), []).append(k)
         self.tables = {}
         close = np.array([[bin(a ^ b).count("1") <= RADIUS // BLOCKS for b in range(256)] for a in range(256)])
         for length, own in self.by_length.items():
-            prints = np.array([self.fingerprints(self.items[k][2], length)[0] for k in own])
+            prints = np.array([self.fingerprints(self.sums(self.items[k][2]), length - SHINGLE + 1)[0] for k in own])
             # for each block and value, the items whose block differs in few enough bits
             self.tables[length] = prints, [close[:, prints[:, b]] for b in range(BLOCKS)]
 
     def weigh(self, sh: np.ndarray) -> np.ndarray:
-        """Shingles that several items share weigh less; those of no item weigh 1."""
+        """Shingles that several items share weigh less; those of no item have no weight of their own."""
         at = np.minimum(np.searchsorted(self.known, sh), len(self.known) - 1)
-        return np.where(self.known[at] == sh, self.weights[at], np.float32(1))
+        return np.where(self.known[at] == sh, self.weights[at], 0.0)
 
-    def fingerprints(self, sh: np.ndarray, length: int) -> np.ndarray:
-        """SimHash of every window of ``length`` words, as 8 bytes each."""
-        sums = np.concatenate([np.zeros((1, 64), np.float32), np.cumsum(bits(mix(sh)) * self.weigh(sh)[:, None], axis=0)])
-        size = length - SHINGLE + 1
-        return np.packbits(sums[size:] - sums[:-size] > 1e-4, axis=1)
+    def sums(self, sh: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Running sums over shingles: bits of known ones by weight, bits of others, weights, and known ones.
+
+        If all known ones weigh the same, so do the others, and the sum of all bits is enough.
+        """
+        weights, values = self.weigh(sh), bits(mix(sh))
+        if len(np.unique(weights[weights > 0])) < 2:
+            return (np.concatenate([np.zeros((1, 64), np.float32), np.cumsum(values, axis=0)]),)
+        parts = values * weights[:, None], values * (weights == 0)[:, None], weights, weights > 0
+        return tuple(np.concatenate([np.zeros((1, *x.shape[1:])), np.cumsum(x, axis=0, dtype=np.float64)]) for x in parts)
+
+    def fingerprints(self, sums: tuple[np.ndarray, ...], size: int) -> np.ndarray:
+        """SimHash of every window of ``size`` shingles, as 8 bytes each; unknown shingles weigh as much as the known ones on average."""
+        known, *rest = (x[size:] - x[:-size] for x in sums)
+        if rest:
+            others, weight, count = rest
+            known += others * (weight / np.maximum(count, 1))[:, None]
+        return np.packbits(known > 1e-4, axis=1)
 
     def similarity(self, window: np.ndarray, item: np.ndarray) -> float:
-        """Weight of the common shingles over the weight of all."""
-        a, b = np.unique(window), np.unique(item)
-        return float(self.weigh(np.intersect1d(a, b)).sum() / self.weigh(np.union1d(a, b)).sum())
+        """Weight of the common shingles over the weight of all; those not in the item weigh as much as its own on average."""
+        own, window = np.unique(item), np.unique(window)
+        weights, common = self.weigh(own), np.isin(own, window, assume_unique=True)
+        return float(weights[common].sum() / (weights.sum() + (len(window) - common.sum()) * weights.mean()))
 
     def touches(self, words: list[bytes]) -> bool:
         """Whether a text has any shingle of an item; words of no item need no hash for that."""
@@ -89,30 +102,45 @@ class ItemIndex:
         for part in np.split(hits, breaks):
             low = max(0, int(part[0]) - longest)
             near = sh[low:int(part[-1]) + longest]
+            sums = self.sums(near)
             for length, own in self.by_length.items():
-                if len(near) < length - SHINGLE + 1:
+                size = length - SHINGLE + 1
+                if len(near) < size:
                     continue
                 prints, table = self.tables[length]
-                windows = self.fingerprints(near, length)
+                windows = self.fingerprints(sums, size)
                 maybe = np.zeros((len(windows), len(own)), bool)
                 for b in range(BLOCKS):
                     maybe |= table[b][windows[:, b]]
                 at, item = np.nonzero(maybe)
                 distance = np.bitwise_count(windows[at] ^ prints[item]).sum(1)
                 for w, i in zip(at[distance <= RADIUS].tolist(), item[distance <= RADIUS].tolist()):
-                    score = self.similarity(near[w:w + length - SHINGLE + 1], self.items[own[i]][2])
+                    score = self.similarity(near[w:w + size], self.items[own[i]][2])
                     name = self.items[own[i]][0]
                     if score >= least and score > found.get(name, (0.0, 0))[0]:
                         found[name] = score, low + w
         return found
 
 
+def item_shingles(batches):
+    """``i, text, s``: the shingles of every item, with a hash of its words in order."""
+    hashes = WordHashes()
+    for batch in batches:
+        for i, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            words = plain_words(t)
+            if len(words) >= SHINGLE:
+                values = hashes.of(words)
+                own, whole = np.unique(shingles(values, SHINGLE)), shingles(values, len(words)).view(np.int64)[0]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), x, np.int64)) for x in (i, whole)] + [pa.array(own.view(np.int64))], names=["i", "text", "s"])
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, key: str = "doc_id", text: str = "text",
                          item: str = "item_id", item_text: str = "text") -> DataFrame:
     """``key, item_id, similarity, first_word``: one row for each document and benchmark item in it.
 
     Shingles have five words, items of fewer words say too little and are left out, as are null
-    texts. Items go to the tasks in blocks of bounded size, one scan of the documents for each
+    texts. Shingles that stand in several different items weigh less, counted over the whole
+    benchmark; an item listed twice counts once. Items go to the tasks in blocks of bounded size, one scan of the documents for each
     block. Repeated documents give repeated rows; documents without an item give none.
     """
     spark = docs.sparkSession
@@ -120,13 +148,17 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
     items = benchmark.select(F.col(item).cast("long").alias("i"), F.col(item_text).alias("t")).where("i is not null and t is not null").distinct()
     blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
     schema = f"`{key}` {docs.schema[key].dataType.simpleString()}, item_id long, similarity double, first_word long"
+    of_items = items.mapInArrow(item_shingles, "i long, text long, s long")
+    uses = of_items.select("text", "s").distinct().groupBy("s").count().where("count > 1")
     result = None
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("i"), F.lit(blocks)) == block).collect()
-        sent = spark.sparkContext.broadcast(sorted((r[0], r[1]) for r in rows))
+        in_block = F.pmod(F.xxhash64("i"), F.lit(blocks)) == block
+        rows = items.where(in_block).collect()
+        shared = uses.join(of_items.where(in_block).select("s"), "s", "left_semi").collect()
+        sent = spark.sparkContext.broadcast((sorted((r[0], r[1]) for r in rows), {r[0] % 2**64: r[1] for r in shared}))
 
         def search(batches, sent=sent):
-            index, hashes = ItemIndex(sent.value), WordHashes()
+            index, hashes = ItemIndex(*sent.value), WordHashes()
             for batch in batches:
                 at, out = [], []
                 for k, t in enumerate(batch.column(1).to_pylist()):

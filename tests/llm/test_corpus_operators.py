@@ -103,3 +103,20 @@ def test_benchmark_items_exact_and_changed(spark):
     found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string, item_id string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(10 + k, k) for k in range(30)}
     assert find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string, item_id string").limit(0), spark.createDataFrame(items, "item_id long, text string")).count() == 0
+
+
+def test_items_listed_twice_or_in_blocks_are_found_alike(spark, monkeypatch):
+    rng = random.Random(9)
+    words = [f"w{k}" for k in range(3000)]
+    item = rng.sample(words, 59)
+    near = [[*item[:5 + k], f"own{k}", *item[6 + k:]] for k in range(4)]  # items that differ in one word
+    items = [(k, " ".join(item)) for k in range(5)] + [(10 + k, " ".join(n)) for k, n in enumerate(near)]
+    copy = [*item[:40], "changed", *item[41:]]
+    docs = spark.createDataFrame([(1, " ".join(rng.sample(words, 80) + copy + rng.sample(words, 80)))], "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    twice = {r.item_id: r.similarity for r in find_benchmark_items(docs, benchmark.where("item_id < 5")).collect()}
+    assert twice.keys() == set(range(5)) and all(abs(s - 50 / 60) < 1e-6 for s in twice.values())
+    whole = sorted(find_benchmark_items(docs, benchmark).collect())
+    assert {r.item_id for r in whole} >= set(range(5))
+    monkeypatch.setattr("flowcast.llm.decontamination.ITEMS_AT_ONCE", 3)
+    assert sorted(find_benchmark_items(docs, benchmark).collect()) == whole
