@@ -104,9 +104,7 @@ class ItemIndex:
             near = sh[low:int(part[-1]) + longest]
             sums = self.sums(near)
             for length, own in self.by_length.items():
-                size = length - SHINGLE + 1
-                if len(near) < size:
-                    continue
+                size = min(length - SHINGLE + 1, len(near))  # a text shorter than the item is one window
                 prints, table = self.tables[length]
                 windows = self.fingerprints(sums, size)
                 maybe = np.zeros((len(windows), len(own)), bool)

@@ -120,3 +120,10 @@ def test_items_listed_twice_or_in_blocks_are_found_alike(spark, monkeypatch):
     assert {r.item_id for r in whole} >= set(range(5))
     monkeypatch.setattr("flowcast.llm.decontamination.ITEMS_AT_ONCE", 3)
     assert sorted(find_benchmark_items(docs, benchmark).collect()) == whole
+
+
+def test_texts_shorter_than_the_item_are_found(spark):
+    words = [f"w{k}" for k in range(59)]
+    docs = spark.createDataFrame([(1, " ".join(words[:-1])), (2, " ".join(words[3:])), (3, " ".join(words[:30]))], "doc_id long, text string")
+    found = find_benchmark_items(docs, spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")).collect()
+    assert {r.doc_id: round(r.similarity, 4) for r in found} == {1: round(54 / 55, 4), 2: round(52 / 55, 4)}
