@@ -14,9 +14,12 @@ RAW = "script|style|noscript|template|textarea|iframe|svg|select|title|object|ca
 #: Comments, elements whose content is no text, declarations, and tags with their attributes.
 MARKUP = re.compile(rf"""<!--.*?(?:-->|\Z)|<(?P<raw>{RAW})\b(?:"[^"]*"|'[^']*'|[^>"'])*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^>"'])*)(?:>|\Z)""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+#: The same without ids, which sections and headings often take from their own words.
+CLASSES = re.compile(NAMES.pattern.replace("|id|", "|"), re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label link mark meta nobr q rp rt ruby s samp small source span strike strong sub sup time track tt u var wbr".split())
 CLUTTER_TAGS = frozenset("nav footer aside form button menu dialog head".split())
 CLUTTER = re.compile(r"(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|footer|sidebar|side|aside|cookies?|consent|notice|gdpr|popup|modal|comments?|disqus|replies|respond|related|recommend\w*|share|sharing|social|subscribe|newsletter|signup|login|search|pagination|pager|widget|toolbar|complementary|contentinfo|navigation|skip)([\s_-]|$)", re.I)
+READERS = re.compile(r"(^|[\s_-])(comments?|disqus|replies|respond)([\s_-]|$)", re.I)
 HEADER = re.compile(r"(^|[\s_-])(header|masthead|topbar)([\s_-]|$)", re.I)
 ARTICLE = re.compile(r"(^|[\s_-])(article|post|entry|story|content|main|body|text)([\s_-]|$)", re.I)
 HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
@@ -25,14 +28,22 @@ CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr"
 SPACES = re.compile(r"\s+")
 
 
+def points_of(text: str, linked: float) -> float:
+    """Points of a block for length and commas, less for links."""
+    return (1 + text.count(",") + text.count("、") + text.count("，") + min(len(text) / 100, 3)) * (1 - linked)
+
+
 class Page:
     """The containers of a page, its text blocks in order, and the points of each container."""
 
     def __init__(self, html: str):
         self.parents, self.tags, self.points, self.skipped = [-1], [""], [0.0], [False]
-        self.named = [False]
+        self.named, self.inside = [False], [False]
+        #: Containers inside an article with a name of clutter, and the points that they need to stay.
+        self.doubtful: dict[int, float] = {}
         self.blocks: list[tuple[int, str, float]] = []
         self.read(html)
+        self.drop_doubtful()
         for node, text, linked in self.blocks:
             self.pass_points(node, text, linked)
 
@@ -73,20 +84,45 @@ class Page:
         flush()
 
     def open(self, parent: int, tag: str, attributes: str) -> int:
-        names = " ".join("".join(x) for x in NAMES.findall(attributes)) if "=" in attributes else ""
-        heading = tag in HEADINGS
+        heading, inside = tag in HEADINGS, self.inside[parent]
+        pattern = CLASSES if heading or inside and tag == "section" else NAMES
+        names = " ".join("".join(x) for x in pattern.findall(attributes)) if "=" in attributes else ""
         in_header = self.tags[parent] == "header" or tag == "header" or bool(HEADER.search(names))
-        clutter = tag in CLUTTER_TAGS or tag not in ("body", "html", "article", "main") and bool(CLUTTER.search(names)) or tag == "article" and bool(re.search(r"comment|teaser|related", names, re.I))
+        clutter = tag in CLUTTER_TAGS or tag == "article" and bool(re.search(r"comment|teaser|related", names, re.I))
+        if not clutter and tag not in ("body", "html", "article", "main") and CLUTTER.search(names):
+            clutter = not inside or not heading and bool(READERS.search(names))
+            if not clutter and not heading:
+                self.doubtful[len(self.tags)] = 5.0
+        elif inside and tag == "section" and "=" in attributes and CLUTTER.search(" ".join("".join(x) for x in NAMES.findall(attributes))):
+            self.doubtful[len(self.tags)] = 0.0
         article = tag in ("article", "main") or bool(ARTICLE.search(names)) and tag in ("div", "section")
         self.parents.append(parent)
         self.tags.append("header" if in_header and not heading else tag)
         self.points.append(0.0)
         self.named.append(article)
+        self.inside.append(inside or article)
         above = self.skipped[parent]
         title = heading and above and self.tags[parent] == "header" and self.within_article(parent)
         self.skipped.append(clutter or in_header and not heading or above and not title)
         return len(self.tags) - 1
 
+    def drop_doubtful(self) -> None:
+        """Drop containers named like clutter whose text is mostly links or has few points."""
+        if not self.doubtful:
+            return
+        sums = [[0.0, 0.0, 0.0] for _ in self.tags]
+        for node, text, linked in self.blocks:
+            for k, x in enumerate((len(text), len(text) * linked, points_of(text, linked))):
+                sums[node][k] += x
+        for node in range(len(sums) - 1, 0, -1):
+            for k, x in enumerate(sums[node]):
+                sums[self.parents[node]][k] += x
+        gone = [False] * len(sums)
+        for node in range(1, len(sums)):
+            length, linked, points = sums[node]
+            gone[node] = gone[self.parents[node]] or node in self.doubtful and (linked > length / 2 or points < self.doubtful[node])
+        self.blocks = [b for b in self.blocks if not gone[b[0]]]
+
     def within_article(self, node: int) -> bool:
         while node > 0:
             if self.tags[node] in ("article", "main"):
@@ -95,8 +131,8 @@ class Page:
         return False
 
     def pass_points(self, node: int, text: str, linked: float) -> None:
-        """Points for length and commas, less for links, to each container above: all, half, a third and so on."""
-        points = (1 + text.count(",") + text.count("、") + text.count("，") + min(len(text) / 100, 3)) * (1 - linked)
+        """The points of a block to each container above: all, half, a third and so on."""
+        points = points_of(text, linked)
         up = self.parents[node] if self.tags[node] not in ("article", "main", "body", "") else node
         share = 1
         while up >= 0:
