@@ -43,7 +43,7 @@ def products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[tuple[int, int, int]]:
-    """The ``k`` best ``(query row, vector id, score)`` of one block for each query, ties to the smaller id."""
+    """The ``k`` best ``(query row, vector id, score)`` of one block for each query, repeats once, ties to the smaller id."""
     pivots = vectors[np.random.default_rng(0).permutation(len(vectors))[:PIVOTS]]
     norms, query_norms = (vectors**2).sum(1), (queries**2).sum(1)
 
@@ -65,8 +65,11 @@ def best_of_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarra
             part = part[ids[part] != query_ids[q]]
             all_ids = np.concatenate([top_ids, ids[part]])
             all_scores = np.concatenate([top_scores, products(queries[q:q + 1], vectors[part])[0]])
-            best = np.lexsort((all_ids, -all_scores))[:k]
-            top_ids, top_scores = all_ids[best], all_scores[best]
+            best = np.lexsort((all_ids, -all_scores))
+            all_ids, all_scores = all_ids[best], all_scores[best]
+            first = np.ones(len(best), bool)  # repeats of a row must not take the places of others
+            first[1:] = (all_ids[1:] != all_ids[:-1]) | (all_scores[1:] != all_scores[:-1])
+            top_ids, top_scores = all_ids[first][:k], all_scores[first][:k]
         found += zip([q] * len(top_ids), top_ids.tolist(), top_scores.tolist())
     return found
 

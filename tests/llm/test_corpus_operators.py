@@ -90,6 +90,13 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert nearest_vectors(vectors.limit(0), lambda key: key % 50 == 0).count() == 0
 
 
+def test_repeated_vectors_leave_room_for_other_neighbours(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [50.0, 0.0])] * 12 + [(k, [float(50 - k), 1.0]) for k in range(2, 20)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    found = nearest_vectors(vectors, lambda key: key == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 11))
+
+
 def test_benchmark_items_exact_and_changed(spark):
     rng = random.Random(8)
     words = [f"w{k}" for k in range(3000)]
