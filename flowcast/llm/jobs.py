@@ -17,6 +17,8 @@ from flowcast.llm.repeated_passages import remove_repeats
 from flowcast.llm.secret_scan import KINDS, scan_secrets
 from flowcast.llm.toxicity import score_toxicity
 from flowcast.llm.vector_search import nearest_vectors
+from flowcast.llm.warc import read_archives, write_archives
+from flowcast.session import run_folder
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -104,3 +106,14 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages of 400 bytes that stand elsewhere too are taken out."""
     cleaned = remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page after a round trip through archives: its payload's size and digest, and the page that holds the payload."""
+    pages = read(spark, data_dir, "pages").select(F.col("page_id").alias("record_id"), "url", "html")
+    found = read_archives(write_archives(pages, run_folder(spark, "archives"))).where("problem is null")
+
+    def page_id(name: str) -> Column:
+        return F.regexp_extract(name, "^urn:page:(-?[0-9]+)$", 1).try_cast("long").alias(name)
+
+    return found.select(page_id("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page_id("refers_to"))
