@@ -30,9 +30,9 @@ def join_location(facts: DataFrame, hosts: DataFrame, newest: bool = False) -> D
 
     Facts without a match, or with a NULL id, keep NULL location and type.
     """
-    lookup = host_lookup(hosts, newest)
-    joined = facts.join(lookup, facts["target_attribute_id"] == lookup["attribute_id"], "left")
-    return joined.select(*[facts[c] for c in facts.columns], lookup["location"], lookup["target_type"])
+    lookup = host_lookup(hosts, newest).toDF("_host", "_location", "_target_type")
+    joined = facts.join(lookup, F.col("target_attribute_id") == F.col("_host"), "left")
+    return joined.select(*facts.columns, F.col("_location").alias("location"), F.col("_target_type").alias("target_type"))
 
 
 def deny_values(deny: DataFrame, column: str = "source") -> DataFrame:

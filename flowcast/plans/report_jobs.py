@@ -185,8 +185,8 @@ def _on_demand_spec(spec):
 def forecast_on_demand_run(spark, data_dir, report=None, keys=None, model: str = "trend"):
     """Forecast, evaluation, metrics and history for caller-chosen series of p1-p9.
 
-    ``keys`` is a list of dicts mapping key column to value (None: every
-    series). No catalog, top-k or source limit applies.
+    ``keys`` is a list of dicts mapping key column to value (None: every series); only traffic
+    of these keys is read. No catalog, top-k or source limit applies.
     """
     reports = [report] if isinstance(report, str) else report
     specs = [_on_demand_spec(s) for s in P.presets(P.HOURLY, reports)]

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from flowcast.operators.accuracy import series_metrics
 from flowcast.operators.forecast import evaluation_rows, fit_series, forecast_rows, mean_model
 from flowcast.plans.prepare import expand, prepare
 from flowcast.plans.presets import ReportSpec
+from flowcast.plans.series_keys import Key
 from flowcast.plans.series_sets import GROUP, series_for
 from flowcast.schema import SERIES_KEYS
 
@@ -41,39 +41,20 @@ class ReportRun:
     minutes: float
 
 
-def choose_series(series: DataFrame, keys: list[dict[str, str]]) -> DataFrame:
-    """Series that have all values of at least one of ``keys``.
-
-    A key names one or more of the series columns. It fits no series of a report that does not
-    use one of these columns, and every value of the columns it leaves out. Whole series are
-    kept, so they equal those built without keys.
-    """
-    by_columns: dict[tuple, list[tuple]] = {}
-    for key in keys:
-        columns = tuple(sorted(key))
-        by_columns.setdefault(columns, []).append(tuple(key[c] for c in columns))
-    names, found = series.select(*SERIES_KEYS).distinct(), []
-    for columns, values in by_columns.items():
-        wanted = series.sparkSession.createDataFrame(values, ", ".join(f"{c} string" for c in columns))
-        found.append(names.join(wanted, list(columns), "left_semi").select(*SERIES_KEYS))
-    kept = reduce(DataFrame.unionByName, found).distinct().toDF(*[f"_{c}" for c in SERIES_KEYS])
-    return series.join(kept, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in SERIES_KEYS], "left_semi")
-
-
 def run_reports(spark: SparkSession, specs: list[ReportSpec], facts: DataFrame, hosts: DataFrame,
                 deny: DataFrame, folder: str, run_date: str, model: str = "trend",
-                with_history: bool = False, chosen: list[dict[str, str]] | None = None) -> ReportRun:
+                with_history: bool = False, chosen: list[Key] | None = None) -> ReportRun:
     """Fit and score every series of ``specs``; write the run's tables under ``folder``.
 
     The series table is built once and written; the published history, the
-    gates and masks and the fits all read that copy. ``chosen`` lists the series
-    to keep, see ``choose_series``. Series that no model could be fitted to are listed
+    gates and masks and the fits all read that copy. ``chosen`` lists keys of the
+    series to build (see ``series_keys``). Series that no model could be fitted to are listed
     in the run's ``failed`` table.
     """
     started = time.time()
     priors = {(s.report, s.profile): (s.changepoint_prior, s.seasonality_prior) for s in specs}
-    built = series_for(specs, facts, hosts, deny, weighted=True, spec_columns=True)
-    (choose_series(built, chosen) if chosen else built).write.mode("overwrite").parquet(f"{folder}/series")
+    built = series_for(specs, facts, hosts, deny, weighted=True, spec_columns=True, chosen=chosen)
+    built.write.mode("overwrite").parquet(f"{folder}/series")
     series = spark.read.parquet(f"{folder}/series")
     expand(series).select("report", "profile", *SERIES_KEYS, "ds", "y").write.mode("overwrite").parquet(
         f"{folder}/history")

@@ -19,6 +19,7 @@ from flowcast.operators import catalog as cat
 from flowcast.operators import series as S
 from flowcast.operators.joins import restrict_to_catalog
 from flowcast.plans.presets import ReportSpec
+from flowcast.plans.series_keys import Key, keys_of, matches, rows_for
 from flowcast.schema import SERIES_KEYS
 from flowcast.session import run_folder, shared_dir
 
@@ -157,8 +158,8 @@ def with_spec_columns(df: DataFrame, spec: ReportSpec) -> DataFrame:
 
 def series_for(specs: list[ReportSpec], facts: DataFrame, hosts: DataFrame, deny: DataFrame,
                weighted: bool = True, spec_columns: bool = False, catalog_limit: int = 1400,
-               catalog: DataFrame | None = None) -> DataFrame:
-    """Union of several presets' series.
+               catalog: DataFrame | None = None, chosen: list[Key] | None = None) -> DataFrame:
+    """Union of several presets' series, or of those among them that the keys ``chosen`` pick.
 
     The catalog (at most 100 rows) is checkpointed and hourly sums that several presets use are
     written to the run's folder, so the presets share them instead of scanning the facts again.
@@ -171,13 +172,16 @@ def series_for(specs: list[ReportSpec], facts: DataFrame, hosts: DataFrame, deny
     for by in SUM_KEYS:
         users = [s for s in specs if SUMS.get(s.builder) == by]
         if users:
-            sums[by] = hourly_sums(facts, users, by)
+            sums[by] = hourly_sums(facts if chosen is None else rows_for(facts, hosts, users, chosen), users, by)
         if len(users) > 1:
             folder = run_folder(spark, f"sums-by-{by}")
             sums[by].write.parquet(folder)
             sums[by] = spark.read.parquet(folder)
     parts = []
     for spec in specs:
-        part = preset_series(spec, facts, sums, hosts, catalog, weighted=weighted)
+        rows = facts if chosen is None or spec.builder in SUMS else rows_for(facts, hosts, [spec], chosen)
+        part = preset_series(spec, rows, sums, hosts, catalog, weighted=weighted)
+        if chosen is not None:
+            part = part.where(matches(keys_of(spec, chosen)))
         parts.append(with_spec_columns(part, spec) if spec_columns else part)
     return reduce(DataFrame.unionByName, parts)
