@@ -69,6 +69,15 @@ def publish_latest(spark: SparkSession, path: str, rows: DataFrame, run_date: st
     return spark.read.schema(stamped.schema).parquet(path).select(*stamped.columns)
 
 
+def replace_run(rows: DataFrame, path: str, run_date: str) -> None:
+    """Put a run's rows in place of all that the table at ``path`` holds of that run date."""
+    if rows.isEmpty():
+        rows.write.mode("overwrite").parquet(f"{path}/run_date={run_date}")
+        return
+    (rows.withColumn("run_date", F.to_date(F.lit(run_date))).write.partitionBy("run_date")
+     .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path))
+
+
 def publish_results(spark: SparkSession, home: str, report: str, profile: str, **tables: DataFrame) -> None:
     """Put a run's ``evaluation``, ``forecast`` and ``history`` into the standing tables under ``home``.
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from flowcast.plans import presets as P
 from flowcast.plans import publish as pub
 from flowcast.plans.reports import run_reports
-from flowcast.schema import ACCURACY_COLUMNS, FACT_COLUMNS, HOST_COLUMNS
-from flowcast.session import path_exists, run_folder
+from flowcast.schema import ACCURACY_COLUMNS
+from flowcast.session import run_folder
 from flowcast.sources import ingest as I
-from flowcast.sources.store import DayStore
+from flowcast.sources.ingest_jobs import stores
 
 # Option values that switch the nightly run on.
 BETA_KEY = "BetaOptions.betaFeatures"
@@ -29,12 +29,6 @@ def beta_enabled(options: DataFrame) -> bool:
     return hit.count() > 0
 
 
-def _store(spark, path, columns):
-    if path_exists(spark, path):
-        return DayStore(spark, path, columns)
-    return DayStore.create(spark, path, columns)
-
-
 def nightly(spark: SparkSession, home: str, options: DataFrame, fact_source: DataFrame,
             host_source: DataFrame, deny: DataFrame, run_date: str, seed_facts: DataFrame | None = None,
             seed_hosts: DataFrame | None = None, model: str = "trend") -> DataFrame:
@@ -42,14 +36,11 @@ def nightly(spark: SparkSession, home: str, options: DataFrame, fact_source: Dat
     ledger_schema = "report string, run_date date, run_time double"
     if not beta_enabled(options):
         return spark.createDataFrame([], ledger_schema)
-    facts = _store(spark, f"{home}/store/appid_datapoint", FACT_COLUMNS)
-    hosts = _store(spark, f"{home}/store/appid_attribute", HOST_COLUMNS)
-    if seed_facts is not None and facts.is_empty():
-        facts.append(seed_facts)
-    if seed_hosts is not None and hosts.is_empty():
-        hosts.append(seed_hosts)
-    I.ingest_incremental(hosts, host_source, run_date)
-    I.ingest_incremental(facts, fact_source, run_date)
+    _, facts, hosts = stores(spark, f"{home}/store")
+    for table, seed, source in ((hosts, seed_hosts, host_source), (facts, seed_facts, fact_source)):
+        if seed is not None and table.high_water() is None:
+            table.load(seed)
+        I.ingest_incremental(table, source, run_date)
     I.retain(facts)
     specs = P.presets(P.DAILY) + P.presets(P.SHORT48)
     fact_rows = facts.read().drop("day")
@@ -60,23 +51,12 @@ def nightly(spark: SparkSession, home: str, options: DataFrame, fact_source: Dat
           for c, t in ACCURACY_COLUMNS])
     runs = [(s.report, s.profile, run_date) for s in specs]
     pub.publish_metrics(spark, f"{home}/published/accuracy_history", metrics, runs=runs)
-    (run.failed.withColumn("run_date", F.to_date(F.lit(run_date)))
-     .write.mode("append").parquet(f"{home}/published/failed_fits"))
+    pub.replace_run(run.failed, f"{home}/published/failed_fits", run_date)
     forecast = run.forecast.drop("run_date")
-    pub._dynamic(spark)
-    try:
-        (forecast.withColumn("run_date", F.to_date(F.lit(run_date)))
-         .write.partitionBy("run_date").mode("overwrite").parquet(f"{home}/published/forecast_history"))
-    finally:
-        pub._static(spark)
+    pub.replace_run(forecast, f"{home}/published/forecast_history", run_date)
     pub.publish_latest(spark, f"{home}/published/forecast", forecast, run_date)
     minutes = max(run.minutes, 1e-6)
     ledger = spark.createDataFrame([(s.ledger_name, minutes) for s in specs], "report string, run_time double")
-    ledger = ledger.select("report", F.to_date(F.lit(run_date)).alias("run_date"), "run_time")
-    pub._dynamic(spark)
-    try:
-        ledger.write.partitionBy("run_date").mode("overwrite").parquet(f"{home}/ledger")
-    finally:
-        pub._static(spark)
+    pub.replace_run(ledger, f"{home}/ledger", run_date)
     return (spark.read.parquet(f"{home}/ledger").where(F.col("run_date") == F.to_date(F.lit(run_date)))
             .select("report", "run_date", "run_time"))

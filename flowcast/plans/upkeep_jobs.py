@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flowcast.functions.columns import HOUR_MS
 from flowcast.schema import FACT_COLUMNS
 from flowcast.session import run_folder
-from flowcast.sources.store import with_day
+from flowcast.sources.day_table import with_day
 from flowcast.sources.tables import read_facts, read_hosts, read_table
 
 FACT_KEY = ["time_stamp", "source", "target_address", "application"]

@@ -1,8 +1,8 @@
-"""Ingest from the source database into the day-partitioned stores, and retention.
+"""Ingest from the source database into the tables partitioned by day, and retention.
 
 The source is any DataFrame over the source tables (a JDBC read with a
 partition column, or Parquet exports). Filters on ``time_stamp`` are
-literals computed from the store's high-water mark, so they reach the
+literals computed from the table's high-water mark, so they reach the
 source scan as pushed predicates.
 """
 
@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcast.sources.store import DayStore
+from flowcast.sources.day_table import DayTable
 
 RETENTION_MS = 90 * 86_400_000
 
@@ -30,45 +30,24 @@ def backfill_window(source: DataFrame, run_date: str, days: int = 90) -> DataFra
     return source.where((F.col("time_stamp") >= F.lit(start)) & (F.col("time_stamp") < F.lit(end)))
 
 
-def backfill(store: DayStore, source: DataFrame, run_date: str, days: int = 90) -> DataFrame:
+def backfill(table: DayTable, source: DataFrame, run_date: str, days: int = 90) -> None:
     """First load: store the window's rows; a rerun replaces the same days."""
-    rows = backfill_window(source, run_date, days)
-    end = dt.date.fromisoformat(run_date)
-    store.append(rows, replaced=(str(end - dt.timedelta(days=days)), str(end - dt.timedelta(days=1))))
-    return rows
-
-
-def increment(store_rows_hw, source: DataFrame) -> DataFrame:
-    """Source rows strictly newer than the high-water mark (all of them when there is none)."""
-    if store_rows_hw is None:
-        return source.where(F.col("time_stamp").isNotNull())
-    return source.where(F.col("time_stamp") > F.lit(int(store_rows_hw)))
-
-
-def ingest_incremental(store: DayStore, source: DataFrame, run_date: str | None = None,
-                       days: int = 90) -> DataFrame:
-    """Append source rows above the store's high-water mark; backfill an empty store.
-
-    Returns the rows appended by this call (read back from the store).
-    """
-    hw = store.high_water()
-    if hw is None:
-        if run_date is None:
-            raise ValueError("an empty store needs run_date for its backfill")
-        backfill(store, source, run_date, days)
-        return store.read()
-    store.append(increment(hw, source))
-    return store.read().where(F.col("time_stamp") > F.lit(int(hw)))
-
-
-def retention_cutoff(store: DayStore, retention_ms: int = RETENTION_MS):
-    mx = store.high_water()
-    return None if mx is None else int(mx) - retention_ms
-
-
-def retain(store: DayStore, retention_ms: int = RETENTION_MS) -> DataFrame:
-    """Trim the store to ``retention_ms`` before its newest stamp; returns what remains."""
-    cutoff = retention_cutoff(store, retention_ms)
-    if cutoff is not None:
-        store.retain(cutoff)
-    return store.read()
+    table.load(backfill_window(source, run_date, days))
+
+
+def ingest_incremental(table: DayTable, source: DataFrame, run_date: str | None = None, days: int = 90) -> None:
+    """Add source rows above the table's high-water mark; backfill an empty table."""
+    if table.high_water() is not None:
+        table.append(source)
+    elif run_date is None:
+        raise ValueError("an empty table needs run_date for its backfill")
+    else:
+        backfill(table, source, run_date, days)
+
+
+def retain(table: DayTable, retention_ms: int = RETENTION_MS) -> DataFrame:
+    """Trim the table to ``retention_ms`` before its newest stamp; returns what remains."""
+    newest = table.high_water()
+    if newest is not None:
+        table.retain(newest - retention_ms)
+    return table.read()

@@ -11,24 +11,16 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from flowcast.schema import FACT_COLUMNS, HOST_COLUMNS
-from flowcast.session import path_exists, run_folder
+from flowcast.session import run_folder
 from flowcast.sources import ingest as I
-from flowcast.sources.store import DayStore
+from flowcast.sources.day_table import DayTable
 from flowcast.sources.tables import read_table
 
 
-def _stores(spark, store_dir: str | None):
-    folder = store_dir or run_folder(spark, "store")
-    fact_path, host_path = f"{folder}/appid_datapoint", f"{folder}/appid_attribute"
-    if path_exists(spark, fact_path):
-        facts = DayStore(spark, fact_path, FACT_COLUMNS)
-    else:
-        facts = DayStore.create(spark, fact_path, FACT_COLUMNS)
-    if path_exists(spark, host_path):
-        hosts = DayStore(spark, host_path, HOST_COLUMNS)
-    else:
-        hosts = DayStore.create(spark, host_path, HOST_COLUMNS)
-    return folder, facts, hosts
+def stores(spark, folder: str | None) -> tuple[str, DayTable, DayTable]:
+    """The traffic and the host table of a store, and the folder they lie in (a new one by default)."""
+    folder = folder or run_folder(spark, "store")
+    return folder, DayTable(spark, f"{folder}/appid_datapoint", FACT_COLUMNS), DayTable(spark, f"{folder}/appid_attribute", HOST_COLUMNS)
 
 
 def ingest_backlog(spark, data_dir):
@@ -47,22 +39,14 @@ def ingest_backlog(spark, data_dir):
 
 def ingest_backfill(spark, data_dir, run_date: str = "2026-08-29", store_dir: str | None = None):
     """First load of the 90 days before ``run_date``'s midnight into day-partitioned stores."""
-    _, facts, hosts = _stores(spark, store_dir)
+    _, facts, hosts = stores(spark, store_dir)
     I.backfill(facts, read_table(spark, data_dir, "appid_datapoint"), run_date)
     I.backfill(hosts, read_table(spark, data_dir, "appid_attribute"), run_date)
     return facts.read()
 
 
-def start_store(store: DayStore, stored, copy: bool) -> None:
-    """Let an empty store go on from the stored table: with a copy of its rows, or only from its newest stamp."""
-    if not store.is_empty():
-        return
-    if copy:
-        store.append(stored)
-        return
-    newest = stored.agg(F.max("time_stamp")).first()[0]
-    if newest is not None:
-        store.start_from(newest)
+def newest_stamp(table) -> int | None:
+    return table.agg(F.max("time_stamp")).first()[0]
 
 
 def ingest_incremental(spark, data_dir, store_dir: str | None = None, run_date: str = "2026-08-29"):
@@ -73,23 +57,28 @@ def ingest_incremental(spark, data_dir, store_dir: str | None = None, run_date:
     tables; running again appends nothing and returns the same rows. Without it, only the new
     days are written, beside the stored tables.
     """
-    _, facts, hosts = _stores(spark, store_dir)
-    stored = read_table(spark, data_dir, "appid_datapoint")
-    start_store(facts, stored, copy=store_dir is not None)
-    start_store(hosts, read_table(spark, data_dir, "appid_attribute"), copy=store_dir is not None)
-    I.ingest_incremental(hosts, read_table(spark, data_dir, "attribute_backlog"), run_date)
-    added = I.ingest_incremental(facts, read_table(spark, data_dir, "datapoint_backlog"), run_date)
-    if store_dir is None:
-        return added
-    base_hw = stored.agg(F.max("time_stamp")).first()[0]
-    return added if base_hw is None else facts.read().where(F.col("time_stamp") > F.lit(int(base_hw)))
+    _, facts, hosts = stores(spark, store_dir)
+    for table, name, source in ((hosts, "appid_attribute", "attribute_backlog"), (facts, "appid_datapoint", "datapoint_backlog")):
+        stored = read_table(spark, data_dir, name)
+        if table.high_water() is None:
+            if store_dir is not None:
+                table.load(stored)
+            else:
+                table.note(newest_stamp(stored))
+        I.ingest_incremental(table, read_table(spark, data_dir, source), run_date)
+    before = newest_stamp(read_table(spark, data_dir, "appid_datapoint"))
+    return facts.read() if before is None else facts.read().where(F.col("time_stamp") > F.lit(before))
 
 
 def retain_recent(spark, data_dir, store_dir: str | None = None):
     """Incremental ingest, then trim the fact store to 90 days before its newest stamp."""
-    _, facts, _ = _stores(spark, store_dir)
-    start_store(facts, read_table(spark, data_dir, "appid_datapoint"), copy=True)
-    I.ingest_incremental(facts, read_table(spark, data_dir, "datapoint_backlog"))
+    _, facts, _ = stores(spark, store_dir)
+    for name in ("appid_datapoint", "datapoint_backlog"):
+        rows = read_table(spark, data_dir, name)
+        if facts.high_water() is None:
+            facts.load(rows)
+        elif name == "datapoint_backlog":
+            facts.append(rows)
     return I.retain(facts)
 
 
@@ -116,9 +105,9 @@ def ingest_stream(spark, data_dir, store_dir: str | None = None):
     """
     from flowcast.streaming.ingest_stream import run_ingest
 
-    folder, facts, _ = _stores(spark, store_dir)
-    stored = read_table(spark, data_dir, "appid_datapoint")
-    start_store(facts, stored, copy=False)
+    folder, facts, _ = stores(spark, store_dir)
+    before = newest_stamp(read_table(spark, data_dir, "appid_datapoint"))
+    if facts.high_water() is None:
+        facts.note(before)
     run_ingest(facts, f"{data_dir.rstrip('/')}/datapoint_backlog*.parquet", f"{folder}/_checkpoint")
-    newest = stored.agg(F.max("time_stamp")).first()[0]
-    return facts.read() if newest is None else facts.read().where(F.col("time_stamp") > F.lit(int(newest)))
+    return facts.read() if before is None else facts.read().where(F.col("time_stamp") > F.lit(before))

@@ -1,7 +1,7 @@
 """Incremental ingest as a Structured Streaming job.
 
 New source files (Parquet exports of the source database) are read as a stream, and each batch
-is appended to a day store as one load, as the batch ingest does: only rows above the store's
+is appended to a table partitioned by day, as the batch ingest does: only rows above the table's
 high-water mark are taken. A batch that is repeated after a stop therefore adds no row twice.
 ``availableNow`` takes all waiting files as one batch and stops, so the job can run on the same
 schedule as the batch ingest.
@@ -12,27 +12,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowcast.schema import ddl
-from flowcast.sources.ingest import increment
-from flowcast.sources.store import DayStore
+from flowcast.sources.day_table import DayTable
 
 
 def stream_source(spark: SparkSession, source_glob: str, columns) -> DataFrame:
     return spark.readStream.schema(ddl(columns)).parquet(source_glob)
 
 
-def start_ingest(store: DayStore, source_glob: str, checkpoint: str):
+def start_ingest(table: DayTable, source_glob: str, checkpoint: str):
     """Start the stream and return its query handle."""
     def append(rows: DataFrame, batch_id: int) -> None:
-        store.append(increment(store.high_water(), rows))
+        table.append(rows)
 
-    return (stream_source(store.spark, source_glob, store.columns).writeStream.foreachBatch(append)
+    return (stream_source(table.spark, source_glob, table.columns).writeStream.foreachBatch(append)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def run_ingest(store: DayStore, source_glob: str, checkpoint: str) -> DataFrame:
-    """Run the stream to completion and return the store's rows."""
-    query = start_ingest(store, source_glob, checkpoint)
+def run_ingest(table: DayTable, source_glob: str, checkpoint: str) -> DataFrame:
+    """Run the stream to completion and return the table's rows."""
+    query = start_ingest(table, source_glob, checkpoint)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return store.read()
+    return table.read()

@@ -128,5 +128,6 @@ def test_second_nightly_run_of_a_date_changes_nothing(spark, sf01):
         tables.append(sorted(map(tuple, metrics.collect()), key=repr))
     assert tables[0] == tables[1] != []
     assert spark.read.parquet(f"{home}/published/failed_fits").isEmpty()
-    stamps = spark.read.parquet(f"{home}/store/appid_datapoint").agg(F.count("*"), F.count_distinct("load")).first()
-    assert stamps[1] <= 2 < stamps[0]
+    assert spark.read.parquet(f"{home}/ledger").count() == 16
+    stored = spark.read.parquet(f"{home}/store/appid_datapoint").agg(F.min("time_stamp"), F.max("time_stamp")).first()
+    assert 89 * 86_400_000 < stored[1] - stored[0] <= 90 * 86_400_000

@@ -1,12 +1,13 @@
-"""The shared folder comes from the session; stores read only what they need."""
+"""The shared folder comes from the session; tables by day survive reruns and stopped runs."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from flowcast.schema import FACT_COLUMNS
 from flowcast.session import run_folder, shared_dir
-from flowcast.sources.store import DayStore
+from flowcast.sources.day_table import DayTable
 
 DAY = 86_400_000
 T0 = int(dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc).timestamp() * 1000)
@@ -24,50 +25,60 @@ def _facts(spark, stamps):
     return spark.createDataFrame(rows, cols).withColumn("source", F.lit("s"))
 
 
-def test_store_high_water_and_retention(spark):
-    path = f"{run_folder(spark, 't-store')}/facts"
-    store = DayStore.create(spark, path, FACT_COLUMNS)
-    # a late row for an old day arrives after newer ones
-    store.append(_facts(spark, [T0, T0 + DAY, T0 + 5 * DAY + 3_600_000]))
-    store.append(_facts(spark, [T0 + 2 * DAY]))
-    assert store.high_water() == T0 + 5 * DAY + 3_600_000
-    dropped = store.retain(T0 + DAY + 1)
-    assert any(p.endswith("day=2026-06-01") for p in dropped)
-    kept = sorted(r["time_stamp"] for r in store.read().collect())
-    assert kept == [T0 + 2 * DAY, T0 + 5 * DAY + 3_600_000]
-    assert store.days() == ["2026-06-02", "2026-06-03", "2026-06-06"]
-
-
-def test_retention_holds_for_a_reopened_store(spark):
-    path = f"{run_folder(spark, 't-reopened')}/facts"
-    DayStore.create(spark, path, FACT_COLUMNS).append(_facts(spark, [T0, T0 + DAY, T0 + 3 * DAY]))
-    expired = DayStore(spark, path, FACT_COLUMNS).retain(T0 + DAY + 1)  # all rows of the boundary day have expired too
-    assert [p[-10:] for p in expired] == ["2026-06-01"]
-    reader = DayStore(spark, path, FACT_COLUMNS)
-    assert [r["time_stamp"] for r in reader.read().collect()] == [T0 + 3 * DAY]
-    reader.retain(T0)  # an older stamp brings nothing back
-    assert reader.read().count() == 1
-
-
-def test_append_that_stopped_half_way_counts_for_nothing(spark, monkeypatch):
-    path = f"{run_folder(spark, 't-stopped')}/facts"
-    store = DayStore.create(spark, path, FACT_COLUMNS)
-    store.append(_facts(spark, [T0]))
-    with monkeypatch.context() as stop:
-        stop.setattr(DayStore, "_enter", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
-        try:
-            store.append(_facts(spark, [T0 + 1, T0 + DAY]))
-        except KeyboardInterrupt:
-            pass
-    again = DayStore(spark, path, FACT_COLUMNS)
-    assert again.high_water() == T0 and again.read().count() == 1
-    again.append(_facts(spark, [T0 + 1, T0 + DAY]))
-    assert sorted(r["time_stamp"] for r in again.read().collect()) == [T0, T0 + 1, T0 + DAY]
-
-
-def test_replaced_days_hide_earlier_rows_only(spark):
-    store = DayStore.create(spark, f"{run_folder(spark, 't-replaced')}/facts", FACT_COLUMNS)
-    store.append(_facts(spark, [T0, T0 + DAY, T0 + 2 * DAY]))
-    store.append(_facts(spark, [T0 + 5]), replaced=("2026-06-01", "2026-06-02"))
-    store.append(_facts(spark, [T0 + 6]))
-    assert sorted(r["time_stamp"] for r in store.read().collect()) == [T0 + 5, T0 + 6, T0 + 2 * DAY]
+def table(spark, name):
+    return DayTable(spark, f"{run_folder(spark, name)}/facts", FACT_COLUMNS)
+
+
+def stamps(spark, days):
+    """What any Parquet reader finds in the table's folder."""
+    return sorted(r["time_stamp"] for r in spark.read.parquet(days.path).collect())
+
+
+def test_append_takes_rows_above_the_mark_only(spark):
+    days = table(spark, "t-append")
+    assert days.high_water() is None and days.read().isEmpty()
+    days.load(_facts(spark, [T0, T0 + DAY, T0 + DAY, None]))
+    days.append(_facts(spark, [T0 + 5, T0 + DAY, T0 + DAY + 7, T0 + DAY + 7, T0 + 2 * DAY]))
+    want = [T0, T0 + DAY, T0 + DAY, T0 + DAY + 7, T0 + DAY + 7, T0 + 2 * DAY]
+    assert stamps(spark, days) == want and days.high_water() == T0 + 2 * DAY
+    again = DayTable(spark, days.path, FACT_COLUMNS)
+    again.append(_facts(spark, [T0 + 2 * DAY]))
+    assert stamps(spark, again) == want
+
+
+def test_retention_drops_old_days_and_trims_the_first_kept_one(spark):
+    days = table(spark, "t-retained")
+    days.load(_facts(spark, [T0, T0 + DAY, T0 + DAY + 9, T0 + 2 * DAY, T0 + 4 * DAY]))
+    for oldest, want in ((T0 + DAY + 1, [T0 + DAY + 9, T0 + 2 * DAY, T0 + 4 * DAY]), (T0, [T0 + DAY + 9, T0 + 2 * DAY, T0 + 4 * DAY]), (T0 + 3 * DAY - 1, [T0 + 4 * DAY])):
+        DayTable(spark, days.path, FACT_COLUMNS).retain(oldest)
+        assert stamps(spark, days) == want
+    assert days.high_water() == T0 + 4 * DAY
+
+
+@pytest.mark.parametrize("stop", ["before the days", "between the days", "before the mark"])
+def test_stopped_append_is_repaired_by_the_next(spark, monkeypatch, stop):
+    days, new = table(spark, "t-stopped"), [T0 + 1, T0 + DAY, T0 + 2 * DAY]
+    days.load(_facts(spark, [T0]))
+    whole = DayTable.write_days
+
+    def part(self, rows):
+        if stop == "between the days":
+            whole(self, rows.where(F.col("time_stamp") >= T0 + 2 * DAY))
+        elif stop == "before the mark":
+            whole(self, rows)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as changed:
+        changed.setattr(DayTable, "write_days", part)
+        with pytest.raises(KeyboardInterrupt):
+            days.append(_facts(spark, new))
+    assert days.high_water() == T0
+    days.append(_facts(spark, new))
+    assert stamps(spark, days) == [T0, *new]
+
+
+def test_load_replaces_its_days_only(spark):
+    days = table(spark, "t-replaced")
+    days.load(_facts(spark, [T0, T0 + DAY, T0 + 2 * DAY]))
+    days.load(_facts(spark, [T0 + 5, T0 + DAY + 5]))
+    assert stamps(spark, days) == [T0 + 5, T0 + DAY + 5, T0 + 2 * DAY] and days.high_water() == T0 + 2 * DAY
