@@ -98,8 +98,8 @@ def report_mean_accuracy(history: DataFrame) -> DataFrame:
 
 
 def rank_by_accuracy(history: DataFrame) -> DataFrame:
-    """Rank of every series within its run by MAPE, best first; ties share a rank."""
-    w = Window.partitionBy(*RUN_KEYS).orderBy(F.col("test_mape").asc())
+    """Rank of every series within its run by MAPE, best first; ties share a rank, series without one come last."""
+    w = Window.partitionBy(*RUN_KEYS).orderBy(F.col("test_mape").asc_nulls_last())
     return history.select("report", "profile", *SERIES_KEYS, "run_date", "test_mape", "test_mape_98",
                           F.rank().over(w).cast("int").alias("rank"))
 

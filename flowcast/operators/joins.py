@@ -35,6 +35,13 @@ def join_location(facts: DataFrame, hosts: DataFrame, newest: bool = False) -> D
     return joined.select(*facts.columns, F.col("_location").alias("location"), F.col("_target_type").alias("target_type"))
 
 
+def join_on(df: DataFrame, other: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal ``keys``, where NULL equals NULL, and keep one copy of them."""
+    named = other.withColumnsRenamed({k: f"_same_{k}" for k in keys})
+    joined = df.join(named, [F.col(k).eqNullSafe(F.col(f"_same_{k}")) for k in keys], how)
+    return joined.drop(*[f"_same_{k}" for k in keys])
+
+
 def deny_values(deny: DataFrame, column: str = "source") -> DataFrame:
     """Distinct non-null deny entries; a NULL entry denies nothing."""
     return deny.select(F.col(column).alias("_deny")).where(F.col("_deny").isNotNull()).distinct()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from flowcast.functions.columns import DAY_MS, epoch_to_ts, ts_to_epoch, utc_day
 from flowcast.operators import series as S
 from flowcast.operators.forecast import forecast_rows
+from flowcast.operators.joins import join_on
 from flowcast.plans import presets as P
 from flowcast.plans.report_jobs import fit_preset
 from flowcast.plans.series_sets import GROUP, series_for
@@ -21,12 +22,12 @@ PAIR = ["source", "application"]
 
 def peak_contributors(spark, data_dir, k: int = 10):
     """The ``k`` hosts and applications with most bytes in the busiest hour of each collector and day."""
-    facts = read_facts(spark, data_dir).where(F.col("byte_count").isNotNull())
+    facts = read_facts(spark, data_dir).where(F.col("byte_count").isNotNull() & F.col("time_stamp").isNotNull())
     hours = facts.groupBy("source", "time_stamp").agg(F.sum("byte_count").alias("total"))
     busiest = F.max(F.struct("total", (-F.col("time_stamp")).alias("earliest"))).alias("peak")
     peaks = hours.groupBy("source", utc_day(epoch_to_ts("time_stamp")).alias("day")).agg(busiest).select(
         "source", "day", (-F.col("peak.earliest")).alias("time_stamp"), "peak.total")
-    shares = facts.join(peaks, ["source", "time_stamp"]).groupBy("source", "day", "time_stamp", "total", "target_address", "application").agg(
+    shares = join_on(facts, peaks, ["source", "time_stamp"]).groupBy("source", "day", "time_stamp", "total", "target_address", "application").agg(
         F.sum("byte_count").alias("bytes"))
     order = Window.partitionBy("source", "day").orderBy(F.desc("bytes"), "target_address", "application")
     return shares.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
@@ -82,5 +83,5 @@ def forecast_monitor(spark, data_dir):
     expected = forecast_rows(fit, GROUP, band=True).select(*PAIR, "ds", "yhat", "yhat_lower", "yhat_upper")
     later = read_table(spark, data_dir, "datapoint_backlog")
     actual = series_for([spec], later, read_hosts(spark, data_dir), read_deny_list(spark, data_dir), weighted=False)
-    return expected.join(actual.select(*PAIR, "ds", "y"), [*PAIR, "ds"], "left").select(
+    return join_on(expected, actual.select(*PAIR, "ds", "y"), [*PAIR, "ds"], "left").select(
         *PAIR, "ds", "y", "yhat", "yhat_lower", "yhat_upper", (~F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))).alias("alert"))

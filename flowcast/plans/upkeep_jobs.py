@@ -6,6 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from flowcast.functions.columns import HOUR_MS
+from flowcast.operators.joins import join_on
 from flowcast.schema import FACT_COLUMNS
 from flowcast.session import run_folder
 from flowcast.sources.day_table import with_day
@@ -33,12 +34,12 @@ def repair_store(spark, data_dir):
     days = F.broadcast(spark.read.parquet(f"{folder}/days"))  # one row a day at most
 
     values = [c for c, _ in FACT_COLUMNS if c not in FACT_KEY]
-    repaired = rows.join(days, "day", "left_semi").groupBy("day", *FACT_KEY).agg(F.min(F.struct("added", *values)).alias("row"))
+    repaired = join_on(rows, days, ["day"], "left_semi").groupBy("day", *FACT_KEY).agg(F.min(F.struct("added", *values)).alias("row"))
     repaired.select("day", *FACT_KEY, "row.*").write.partitionBy("day").parquet(f"{folder}/appid_datapoint")
     columns = [c for c, _ in FACT_COLUMNS] + ["added"]
     schema = repaired.select(*FACT_KEY, "row.*", "day").schema
     written = spark.read.schema(schema).parquet(f"{folder}/appid_datapoint")
-    return stored.join(days, "day", "left_anti").select(*columns).unionByName(written.select(*columns))
+    return join_on(stored, days, ["day"], "left_anti").select(*columns).unionByName(written.select(*columns))
 
 
 def collector_outages(spark, data_dir):
