@@ -1,10 +1,7 @@
 """ARIMA fits, walk-forward checks and order search over every series in parallel.
 
-Each series is one group of ``applyInPandas`` (bounded by its time steps).
-The order search spreads the work as one group per series and order: the
-orders are attached to every point with ``explode``, so the 32 candidate
-fits of a series run in parallel, and the best order is picked with one
-grouped ``min`` over (error, position in the search order).
+Each series is one group of ``applyInPandas``, bounded by its time steps. All orders of a search
+work on the same group, since they share the sums of the series.
 """
 
 from __future__ import annotations
@@ -22,86 +19,62 @@ from flowcast.operators import arima_model
 from flowcast.session import ship_modules
 
 # The search space: p 1-4, d 0-1, q 1-4, tried in this nested order.
-GRID_P = [1, 2, 3, 4]
-GRID_D = [0, 1]
-GRID_Q = [1, 2, 3, 4]
+GRID = list(itertools.product([1, 2, 3, 4], [0, 1], [1, 2, 3, 4]))
 
 
 def _points(series: DataFrame, keys: list[str], value: str) -> DataFrame:
+    ship_modules(arima_model, sys.modules[__name__])
     return series.where(F.col(value).isNotNull()).select(
         *keys, ts_to_epoch("ds").alias("ds_ms"), F.col(value).cast("double").alias("y"))
 
 
+def _typed(keys: list[str], columns: str) -> str:
+    return ", ".join([*(f"{k} string" for k in keys), columns])
+
+
 def arima_fit(series: DataFrame, keys: list[str], value: str = "y", order=(1, 1, 1),
               step_ms: int = HOUR_MS) -> DataFrame:
-    """Fitted values for every point plus a one-step forecast row (``y`` NULL) per series."""
-    ship_modules(arima_model, sys.modules[__name__])
-    p, d, q = order
+    """One-step predictions for every point plus a forecast row (``y`` NULL) per series.
 
+    ``model`` is "arima", or "mean" for series that are too short for the order: these are
+    predicted by the mean of their values.
+    """
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ds_ms")
-        y = pdf["y"].to_numpy(dtype=float)
-        res = arima_model.arima(y, p, d, q)
-        cols = keys + ["ds_ms", "y", "fitted", "is_forecast"]
-        if res is None:
-            return pd.DataFrame({c: pd.Series(dtype=object) for c in cols})
-        fitted, nxt = res
-        ds = pdf["ds_ms"].to_numpy(dtype=np.int64)
-        out = pd.DataFrame({"ds_ms": np.append(ds, ds[-1] + step_ms), "y": np.append(y, np.nan),
-                            "fitted": np.append(fitted, nxt), "is_forecast": [False] * len(y) + [True]})
-        for k in keys:
-            out[k] = pdf[k].iloc[0]
-        return out[cols]
-
-    schema = ", ".join([f"{k} string" for k in keys] + ["ds_ms bigint", "y double", "fitted double",
-                                                        "is_forecast boolean"])
+        y, ds = pdf["y"].to_numpy(dtype=float), pdf["ds_ms"].to_numpy(dtype=np.int64)
+        found = arima_model.fit(y, *order)
+        fitted = np.full(len(y) + 1, y.mean()) if found is None else np.append(found[1], found[2])
+        out = pd.DataFrame({"ds_ms": np.append(ds, ds[-1] + step_ms), "y": np.append(y, np.nan), "fitted": fitted,
+                            "is_forecast": [False] * len(y) + [True], "model": "mean" if found is None else "arima"})
+        return out.assign(**{k: pdf[k].iloc[0] for k in keys})[[*keys, *out.columns]]
+
+    schema = _typed(keys, "ds_ms bigint, y double, fitted double, is_forecast boolean, model string")
     out = _points(series, keys, value).groupBy(*keys).applyInPandas(run, schema=schema)
-    return out.select(*keys, epoch_to_ts("ds_ms").alias("ds"), "y", "fitted", "is_forecast")
+    return out.select(*keys, epoch_to_ts("ds_ms").alias("ds"), "y", "fitted", "is_forecast", "model")
 
 
-def _evaluate(points: DataFrame, keys: list[str], train_share: float) -> DataFrame:
-    ship_modules(arima_model, sys.modules[__name__])
-    group = keys + ["p", "d", "q"]
+def walk_forward(series: DataFrame, keys: list[str], value: str = "y", orders=((1, 1, 1),),
+                 train_share: float = 0.77) -> DataFrame:
+    """Walk-forward error of each order per series, in the given order; NULL where a series is too short for it."""
+    orders = [tuple(o) for o in orders]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ds_ms")
-        p, d, q = (int(pdf[c].iloc[0]) for c in ("p", "d", "q"))
-        try:
-            res = arima_model.walk_forward(pdf["y"].to_numpy(dtype=float), p, d, q, train_share)
-        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-            res = None
-        out = pd.DataFrame({g: [pdf[g].iloc[0]] for g in group})
-        out["order_index"] = [int(pdf["order_index"].iloc[0])]
-        out["mse"] = [None if res is None else res[0]]
-        out["train_size"] = [None if res is None else res[1]]
-        out["test_size"] = [None if res is None else res[2]]
-        return out
-
-    schema = ", ".join([f"{k} string" for k in keys] + [
-        "p int", "d int", "q int", "order_index int", "mse double", "train_size int", "test_size int"])
-    return points.groupBy(*group).applyInPandas(run, schema=schema)
-
-
-def _with_orders(points: DataFrame, orders) -> DataFrame:
-    grid = F.array(*[F.struct(F.lit(i).alias("order_index"), F.lit(p).alias("p"), F.lit(d).alias("d"),
-                              F.lit(q).alias("q")) for i, (p, d, q) in enumerate(orders)])
-    return points.withColumn("_o", F.explode(grid)).select("*", "_o.*").drop("_o")
-
-
-def walk_forward(series: DataFrame, keys: list[str], value: str = "y", order=(1, 1, 1),
-                 train_share: float = 0.77) -> DataFrame:
-    """Walk-forward MSE of one ARIMA order per series (NULL when a refit fails)."""
-    pts = _with_orders(_points(series, keys, value), [tuple(order)])
-    return _evaluate(pts, keys, train_share).drop("order_index")
+        y = pdf.sort_values("ds_ms")["y"].to_numpy(dtype=float)
+        errors, size = arima_model.walk_forward(y, orders, train_share), int(len(y) * train_share)
+        rows = [(*pdf[keys].iloc[0], *o, k, errors.get(o), size, len(y) - size) for k, o in enumerate(orders)]
+        return pd.DataFrame(rows, columns=[*keys, "p", "d", "q", "order_index", "mse", "train_size", "test_size"])
+
+    schema = _typed(keys, "p int, d int, q int, order_index int, mse double, train_size int, test_size int")
+    return _points(series, keys, value).groupBy(*keys).applyInPandas(run, schema=schema)
 
 
 def grid_search(series: DataFrame, keys: list[str], value: str = "y", train_share: float = 0.77) -> DataFrame:
-    """Per series, the order with the lowest walk-forward MSE; failed orders are skipped, ties go first."""
-    orders = list(itertools.product(GRID_P, GRID_D, GRID_Q))
-    scored = _evaluate(_with_orders(_points(series, keys, value), orders), keys, train_share)
-    ok = scored.where(F.col("mse").isNotNull())
-    best = ok.groupBy(*keys).agg(
-        F.min(F.struct("mse", "order_index", "p", "d", "q")).alias("_b"),
-        F.count(F.lit(1)).alias("orders_fitted"))
-    return best.select(*keys, F.col("_b.p").alias("p"), F.col("_b.d").alias("d"), F.col("_b.q").alias("q"),
-                       F.col("_b.mse").alias("mse"), "orders_fitted")
+    """Per series, the order with the lowest walk-forward error; the first of equal ones.
+
+    ``orders_fitted`` counts the orders that the series is long enough for. If there are none, the
+    order and its error are NULL.
+    """
+    scored = walk_forward(series, keys, value, GRID, train_share)
+    known = F.col("mse").isNotNull()
+    best = scored.groupBy(*keys).agg(F.min(F.when(known, F.struct("mse", "order_index", "p", "d", "q"))).alias("b"), F.count_if(known).alias("orders_fitted"))
+    return best.select(*keys, "b.p", "b.d", "b.q", "b.mse", "orders_fitted")

@@ -218,7 +218,7 @@ def adf_test(spark, data_dir):
 
 
 def arima_fit(spark, data_dir, p: int = 1, d: int = 1, q: int = 1):
-    """ARIMA(p, d, q) fitted values and one-step forecast of every p10 bandwidth series."""
+    """ARIMA(p, d, q) one-step predictions and the next value of every p10 bandwidth series."""
     from flowcast.operators.arima import arima_fit as run
 
     return run(_bw_series(spark, data_dir), ["source", "application"], "y", (p, d, q))
@@ -228,7 +228,7 @@ def arima_walk_forward(spark, data_dir, p: int = 1, d: int = 1, q: int = 1, trai
     """Walk-forward MSE of ARIMA(p, d, q) per p10 bandwidth series."""
     from flowcast.operators.arima import walk_forward
 
-    return walk_forward(_bw_series(spark, data_dir), ["source", "application"], "y", (p, d, q), train_share)
+    return walk_forward(_bw_series(spark, data_dir), ["source", "application"], "y", [(p, d, q)], train_share).drop("order_index")
 
 
 def arima_grid_search(spark, data_dir, train_share: float = 0.77):

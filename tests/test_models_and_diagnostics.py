@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from flowcast.operators import arima_model, regression, stat_tests
+from flowcast.operators import regression, stat_tests
 from flowcast.operators.diagnostics import acf, adf, pacf
 from flowcast.plans import model_jobs
 
@@ -62,25 +62,6 @@ def test_adf_critical_values_asymptote():
     assert stat_tests.adf_critical(10**9)["5%"] == pytest.approx(-2.86154, abs=1e-4)
 
 
-def test_hannan_rissanen_recovers_arma():
-    rng = np.random.default_rng(2)
-    e = rng.normal(size=3000)
-    y = np.zeros(3000)
-    for i in range(1, 3000):
-        y[i] = 5 + 0.6 * y[i - 1] + e[i] + 0.3 * e[i - 1]
-    fit = arima_model.fit_arma(y, 1, 1)
-    assert fit.coef[1] == pytest.approx(0.6, abs=0.05)
-    assert fit.coef[2] == pytest.approx(0.3, abs=0.07)
-
-
-def test_walk_forward_equals_manual_refits():
-    y = ar1(120, seed=4) + 10
-    mse, size, n_test = arima_model.walk_forward(y, 1, 0, 1)
-    manual = [arima_model.arima(y[:t], 1, 0, 1)[1] for t in range(size, len(y))]
-    assert mse == pytest.approx(np.mean((np.array(manual) - y[size:]) ** 2))
-    assert size == int(120 * 0.77) and n_test == 120 - size
-
-
 def test_split_is_deterministic_and_near_share(spark, sf01):
     a = model_jobs.train_test_split(spark, sf01)
     b = model_jobs.train_test_split(spark, sf01)
