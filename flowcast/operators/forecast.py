@@ -1,4 +1,4 @@
-"""Grouped model fits: one trend-plus-seasonality fit pair per series, in parallel.
+"""Grouped model fits: one pair of fits per series, in parallel.
 
 ``fit_series`` runs ``groupBy(series).applyInPandas``: each task receives
 one series' prepared points (bounded by the number of time steps, since
@@ -9,13 +9,15 @@ on request, its fitted history with an uncertainty band.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions.columns import epoch_to_ts, point_errors
-from flowcast.operators import trend_model
+from flowcast.operators import arima_model, candidates, trend_model
 from flowcast.session import ship_modules
 
 FIT_COLUMNS = [
@@ -23,87 +25,100 @@ FIT_COLUMNS = [
     ("yhat_lower", "double"), ("yhat_upper", "double"), ("length", "bigint"),
 ]
 
+#: Model, changepoint prior and seasonality prior of series without settings of their own.
+DEFAULT_SETTINGS = ("trend", 0.2, 10.0)
+
 
 def _fit_schema(group: list[str]) -> str:
     return ", ".join([f"{g} string" for g in group] + [f"{n} {t}" for n, t in FIT_COLUMNS])
 
 
-def make_fitter(group: list[str], priors: dict, with_history: bool = False, backtest: bool = True):
+def make_fitter(group: list[str], settings: dict, with_history: bool = False, backtest: bool = True):
     """Build the per-series function for ``applyInPandas``.
 
-    ``priors`` maps (report, profile) to (changepoint prior, seasonality
-    prior); series without an entry use the defaults 0.2 and 10.
+    ``settings`` maps (report, profile) to a model of ``candidates``, its changepoint prior and its
+    seasonality prior; series without an entry use "trend", 0.2 and 10. A series that its model
+    cannot be fitted to is forecast by its mean and leaves a row of kind "failed" as well.
     """
     out_cols = group + [n for n, _ in FIT_COLUMNS]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        try:
-            return fit_one(pdf)
-        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-            # One bad series must not fail the run: it leaves a 'failed' marker row instead.
-            marker = pd.DataFrame({c: [None] for c in out_cols})
-            for g in group:
-                marker[g] = pdf[g].iloc[0]
-            marker["kind"] = "failed"
-            marker["length"] = int(pdf["length"].iloc[0])
-            return marker[out_cols]
-
-    def fit_one(pdf: pd.DataFrame) -> pd.DataFrame:
         key = {g: pdf[g].iloc[0] for g in group}
-        cp, sp = priors.get((key.get("report"), key.get("profile")), (0.2, 10.0))
-        delay = int(pdf["_delay"].iloc[0])
-        step = int(pdf["_step_ms"].iloc[0])
-        length = int(pdf["length"].iloc[0])
+        model, *priors = settings.get((key.get("report"), key.get("profile")), DEFAULT_SETTINGS)
+        delay, step, length = (int(pdf[c].iloc[0]) for c in ("_delay", "_step_ms", "length"))
         ds = pdf["ds_ms"].to_numpy(dtype=np.int64)
         w = pdf["w"].to_numpy(dtype=float)
         y = pdf["y"].to_numpy(dtype=float)
         is_test = pdf["is_test"].to_numpy(dtype=bool)
-        rows = []
+        rows, whole = [], True
 
-        def emit(kind, t, actual, yhat, half, reps=None):
-            n = len(t)
-            reps = np.ones(n, dtype=int) if reps is None else reps.astype(int)
+        def emit(kind, t, actual, fitted, reps=None):
+            yhat, half = fitted.predict(t), fitted.band(t)
+            reps = np.ones(len(t), dtype=int) if reps is None else reps.astype(int)
             rows.append(pd.DataFrame({
                 "kind": np.repeat(kind, reps.sum()),
                 "ds_ms": np.repeat(t, reps), "y": np.repeat(actual, reps),
                 "yhat": np.repeat(yhat, reps), "yhat_lower": np.repeat(yhat - half, reps),
                 "yhat_upper": np.repeat(yhat + half, reps), "length": length}))
 
-        full = trend_model.fit(ds, pdf["y_fit"].to_numpy(dtype=float), w, cp, sp)
+        full, fits = candidates.fit(model, ds, pdf["y_fit"].to_numpy(dtype=float), w, step, priors)
         if full is not None:
-            future = ds.max() + step * np.arange(1, delay + 1, dtype=np.int64)
-            emit("forecast", future, np.full(delay, np.nan), full.predict(future), full.band(future))
+            emit("forecast", ds.max() + step * np.arange(1, delay + 1, dtype=np.int64), np.full(delay, np.nan), full)
             if with_history:
-                emit("fitted", ds, y, full.predict(ds), full.band(ds), w)
-        train = ~is_test
-        if backtest and train.any() and is_test.any():
-            part = trend_model.fit(ds[train], pdf["y_train"].to_numpy(dtype=float)[train], w[train], cp, sp)
-            if part is not None:
-                last = ds[train].max()
-                grid = set((last + step * np.arange(1, delay + 1, dtype=np.int64)).tolist())
-                on_grid = is_test & np.isin(ds, list(grid))
-                t = ds[on_grid]
-                if len(t):
-                    emit("eval", t, y[on_grid], part.predict(t), part.band(t), w[on_grid])
-        if not rows:
-            return pd.DataFrame({c: pd.Series(dtype=object) for c in out_cols})
-        out = pd.concat(rows, ignore_index=True)
-        for g in group:
-            out[g] = key[g]
-        return out[out_cols]
+                emit("fitted", ds, y, full, w)
+        if backtest and is_test.any() and not is_test.all():
+            part, whole = candidates.fit(model, ds[~is_test], pdf["y_train"].to_numpy(dtype=float)[~is_test], w[~is_test], step, priors)
+            scored = is_test & on_grid(ds, ds[~is_test].max(), step, delay)
+            if part is not None and scored.any():
+                emit("eval", ds[scored], y[scored], part, w[scored])
+        if not (fits and whole):
+            rows.append(pd.DataFrame({"kind": ["failed"], "length": [length]}))
+        out = pd.concat(rows, ignore_index=True) if rows else pd.DataFrame(columns=out_cols)
+        return out.assign(**key).reindex(columns=out_cols)
 
     return run
 
 
-def fit_series(prepared: DataFrame, group: list[str], priors: dict, with_history: bool = False,
+def on_grid(ds: np.ndarray, last: int, step: int, delay: int) -> np.ndarray:
+    """Whether a stamp is one of the ``delay`` steps after ``last``."""
+    gap = ds - last
+    return (gap > 0) & (gap % step == 0) & (gap <= step * delay)
+
+
+def _fit_inputs(prepared: DataFrame, group: list[str]):
+    """The points that a fit needs, one group a series; sends the models' code along."""
+    ship_modules(trend_model, arima_model, candidates, sys.modules[__name__])
+    return prepared.select(*group, "ds_ms", "y", "w", "y_fit", "y_train", "is_test", "length", "_delay", "_step_ms").groupBy(*group)
+
+
+def fit_series(prepared: DataFrame, group: list[str], settings: dict, with_history: bool = False,
                backtest: bool = True) -> DataFrame:
     """Fit every series of ``prepared`` in parallel; one grouped pandas call per series."""
-    cols = group + ["ds_ms", "y", "w", "y_fit", "y_train", "is_test", "length", "_delay", "_step_ms"]
-    import sys
+    return _fit_inputs(prepared, group).applyInPandas(make_fitter(group, settings, with_history, backtest), schema=_fit_schema(group))
+
+
+def compare_series(prepared: DataFrame, group: list[str], models: list[str], priors: tuple[float, float]) -> DataFrame:
+    """Each model's predictions of the holdout (with the actual ``y``) and of the steps after the last point.
 
-    ship_modules(trend_model, sys.modules[__name__])
-    fn = make_fitter(group, priors, with_history, backtest)
-    return prepared.select(*cols).groupBy(*group).applyInPandas(fn, schema=_fit_schema(group))
+    ``yhat`` is NULL for series that a model cannot be fitted to. Series without a holdout point on the
+    time grid have no rows.
+    """
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        delay, step = (int(pdf[c].iloc[0]) for c in ("_delay", "_step_ms"))
+        ds, w = pdf["ds_ms"].to_numpy(dtype=np.int64), pdf["w"].to_numpy(dtype=float)
+        test = pdf["is_test"].to_numpy(dtype=bool)
+        scored = test & on_grid(ds, ds[~test].max(initial=np.iinfo(np.int64).min // 2), step, delay)
+        future, rows = ds.max() + step * np.arange(1, delay + 1, dtype=np.int64), []
+        for model in models if scored.any() else []:
+            for kind, known, values, t in (("eval", ~test, "y_train", ds[scored]), ("forecast", ds > 0, "y_fit", future)):
+                found, fits = candidates.fit(model, ds[known], pdf[values].to_numpy(dtype=float)[known], w[known], step, priors)
+                rows.append(pd.DataFrame({"model": model, "kind": kind, "ds_ms": t, "yhat": found.predict(t) if fits else np.nan,
+                                          "y": pdf["y"].to_numpy(dtype=float)[scored] if kind == "eval" else np.nan}))
+        out = pd.concat(rows, ignore_index=True) if rows else pd.DataFrame(columns=["model", "kind", "ds_ms", "yhat", "y"])
+        return out.assign(**{g: pdf[g].iloc[0] for g in group})[[*group, "model", "kind", "ds_ms", "yhat", "y"]]
+
+    schema = ", ".join([*(f"{g} string" for g in group), "model string, kind string, ds_ms bigint, yhat double, y double"])
+    return _fit_inputs(prepared, group).applyInPandas(run, schema=schema)
 
 
 def mean_model(prepared: DataFrame, group: list[str]) -> DataFrame:

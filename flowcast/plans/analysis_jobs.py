@@ -7,12 +7,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from flowcast.functions.columns import DAY_MS, epoch_to_ts, ts_to_epoch, utc_day
+from flowcast.functions.columns import DAY_MS, epoch_to_ts, point_errors, ts_to_epoch, utc_day
 from flowcast.operators import series as S
-from flowcast.operators.forecast import forecast_rows
+from flowcast.operators.forecast import compare_series, forecast_rows
 from flowcast.operators.joins import join_on
 from flowcast.plans import presets as P
-from flowcast.plans.report_jobs import fit_preset
+from flowcast.plans.report_jobs import fit_preset, prepared_points
 from flowcast.plans.series_sets import GROUP, series_for
 from flowcast.session import run_folder
 from flowcast.sources.tables import read_deny_list, read_facts, read_hosts, read_table
@@ -85,3 +85,34 @@ def forecast_monitor(spark, data_dir):
     actual = series_for([spec], later, read_hosts(spark, data_dir), read_deny_list(spark, data_dir), weighted=False)
     return join_on(expected, actual.select(*PAIR, "ds", "y"), [*PAIR, "ds"], "left").select(
         *PAIR, "ds", "y", "yhat", "yhat_lower", "yhat_upper", (~F.col("y").between(F.col("yhat_lower"), F.col("yhat_upper"))).alias("alert"))
+
+
+def compare_run(spark, data_dir, models=("mean", "arima", "trend")):
+    """Errors of every model on the holdouts of the daily bandwidth series, and forecasts by each series' best.
+
+    All models learn from the same masked training days. The best has the smallest error; of
+    equal ones, the first.
+    """
+    points, spec = prepared_points(spark, data_dir, "p10", P.DAILY)
+    folder = run_folder(spark, "compared-models")
+    compare_series(points, GROUP, list(models), (spec.changepoint_prior, spec.seasonality_prior)).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    error, share = point_errors(F.col("y"), F.col("yhat"))
+    place = F.array_position(F.array(*[F.lit(m) for m in models]), F.col("model"))
+    order = Window.partitionBy(*PAIR).orderBy(F.col("test_rmse").asc_nulls_last(), place)
+    scores = rows.where("kind = 'eval'").withColumns({"error": error, "share": share}).groupBy(*PAIR, "model").agg(
+        F.count("*").alias("scored"), F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("test_rmse"), F.avg("share").alias("test_mape"))
+    scores.withColumn("best", F.row_number().over(order) == 1).write.parquet(f"{folder}/scores")
+    scores = spark.read.parquet(f"{folder}/scores")
+    ahead = join_on(rows.where("kind = 'forecast'"), scores.where("best").select(*PAIR, "model"), [*PAIR, "model"], "left_semi")
+    return scores, ahead.select(*PAIR, epoch_to_ts("ds_ms").alias("ds"), "yhat", "model")
+
+
+def compare_models(spark, data_dir):
+    """Which of the mean, ARIMA and trend models predicts the last 30 days of each bandwidth series best."""
+    return compare_run(spark, data_dir)[0]
+
+
+def best_model_forecast(spark, data_dir):
+    """The next 30 days of each daily bandwidth series by the model that predicted its last 30 best."""
+    return compare_run(spark, data_dir)[1]

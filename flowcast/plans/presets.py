@@ -58,6 +58,7 @@ class ReportSpec:
     min_valid: int | None = None
     changepoint_prior: float = 0.2
     seasonality_prior: float = 10.0
+    model: str = "trend"        # a model of operators.candidates
 
     @property
     def keys(self) -> tuple[str, ...]:
@@ -110,7 +111,7 @@ _DAILY_BASE = [
 
 _DAILY = [replace(s, limit=60, delay=30, step="day", daily_peak=True) for s in _DAILY_BASE]
 
-_SHORT48 = [replace(s, profile=SHORT48, limit=60, delay=48, step="hour", tail=90,
+_SHORT48 = [replace(s, profile=SHORT48, limit=60, delay=48, step="hour", tail=90, model="blend",
                     changepoint_prior=(0.2 if s.report == "p2" else s.changepoint_prior))
             for s in _DAILY_BASE]
 
@@ -131,3 +132,8 @@ def preset(report: str, profile: str) -> ReportSpec:
         if s.report == report and s.profile == profile:
             return s
     raise KeyError(f"no preset {report}/{profile}")
+
+
+def fit_settings(specs: list[ReportSpec], model: str | None = None) -> dict[tuple[str, str], tuple[str, float, float]]:
+    """What each preset's fits need: its model, or ``model`` for all of them, and its priors."""
+    return {(s.report, s.profile): (model or s.model, s.changepoint_prior, s.seasonality_prior) for s in specs}

@@ -40,7 +40,7 @@ def ledger_path(spark: SparkSession) -> str:
 
 
 def run_profile(spark, data_dir, profile: str, reports: list[str] | None = None, run_date: str = DEFAULT_RUN_DATE,
-                model: str = "trend", folder: str | None = None):
+                model: str | None = None, folder: str | None = None):
     """Run and publish one profile's reports; returns the run's tables."""
     specs = P.presets(profile, reports)
     facts, hosts, deny = _inputs(spark, data_dir)
@@ -56,22 +56,22 @@ def _report(spark, data_dir, profile, report, run_date, model):
     return run.evaluation.select(*REPORT_COLUMNS)
 
 
-def report_hourly(spark, data_dir, report=None, run_date: str = DEFAULT_RUN_DATE, model: str = "trend"):
+def report_hourly(spark, data_dir, report=None, run_date: str = DEFAULT_RUN_DATE, model: str | None = None):
     """Hourly reports p1-p9 (all by default): holdout rows of every series over 1,400 points."""
     return _report(spark, data_dir, P.HOURLY, report, run_date, model)
 
 
-def report_hourly48(spark, data_dir, report=None, run_date: str = DEFAULT_RUN_DATE, model: str = "trend"):
+def report_hourly48(spark, data_dir, report=None, run_date: str = DEFAULT_RUN_DATE, model: str | None = None):
     """Reports p3 and p10 with a 48-hour horizon over the tracked applications."""
     return _report(spark, data_dir, P.HOURLY48, report, run_date, model)
 
 
-def report_daily(spark, data_dir, report=None, run_date: str = DEFAULT_RUN_DATE, model: str = "trend"):
+def report_daily(spark, data_dir, report=None, run_date: str = DEFAULT_RUN_DATE, model: str | None = None):
     """Daily-peak reports p1-p3 and p6-p10: 30 days ahead from over 60 days."""
     return _report(spark, data_dir, P.DAILY, report, run_date, model)
 
 
-def report_short48(spark, data_dir, report=None, run_date: str = DEFAULT_RUN_DATE, model: str = "trend"):
+def report_short48(spark, data_dir, report=None, run_date: str = DEFAULT_RUN_DATE, model: str | None = None):
     """Short-history reports: 48 hours ahead from the last 90 hourly points."""
     return _report(spark, data_dir, P.SHORT48, report, run_date, model)
 
@@ -123,9 +123,8 @@ def mean_baseline(spark, data_dir, limit: int = 1400, delay: int = 48, mask: str
 def fit_preset(spark, data_dir, report: str = "p10", profile: str = P.HOURLY48, with_history: bool = False):
     """The written fits of one preset's series on their whole history, and the preset."""
     points, spec = prepared_points(spark, data_dir, report, profile)
-    priors = {(spec.report, spec.profile): (spec.changepoint_prior, spec.seasonality_prior)}
     folder = run_folder(spark, "forecast")
-    fit_series(points, GROUP, priors, with_history=with_history, backtest=False).write.parquet(folder)
+    fit_series(points, GROUP, P.fit_settings([spec]), with_history=with_history, backtest=False).write.parquet(folder)
     return spark.read.parquet(folder), spec
 
 
@@ -182,7 +181,7 @@ def _on_demand_spec(spec):
     return replace(spec, **changes)
 
 
-def forecast_on_demand_run(spark, data_dir, report=None, keys=None, model: str = "trend"):
+def forecast_on_demand_run(spark, data_dir, report=None, keys=None, model: str | None = None):
     """Forecast, evaluation, metrics and history for caller-chosen series of p1-p9.
 
     ``keys`` is a list of dicts mapping key column to value (None: every series); only traffic
@@ -221,7 +220,7 @@ def export_json_bundle(spark, data_dir, report=None, keys=None):
 
 
 def publish_run(spark, data_dir, home: str, report: str, profile: str, run_date: str = DEFAULT_RUN_DATE,
-                model: str = "trend") -> None:
+                model: str | None = None) -> None:
     """Run one report and publish it to the standing tables under ``home``.
 
     ``metrics`` starts with the accuracy history of ``data_dir`` and keeps every run date; the
@@ -239,7 +238,7 @@ def publish_run(spark, data_dir, home: str, report: str, profile: str, run_date:
 
 
 def publish_report(spark, data_dir, report: str = "p7", profile: str = P.SHORT48, run_date: str = DEFAULT_RUN_DATE,
-                   home: str | None = None, model: str = "trend"):
+                   home: str | None = None, model: str | None = None):
     """Run and publish one report; returns how many rows each standing table holds per run."""
     home = home or run_folder(spark, "published")
     publish_run(spark, data_dir, home, report, profile, run_date, model)
@@ -290,7 +289,7 @@ def forecast_view(spark, data_dir, n: int = 7, report: str = "p10", profile: str
                                            F.lit(None).cast("double").alias("y"), "yhat"))
 
 
-def run_suite(spark, data_dir, run_date: str = "2026-08-30", home: str | None = None, model: str = "trend"):
+def run_suite(spark, data_dir, run_date: str = "2026-08-30", home: str | None = None, model: str | None = None):
     """Nightly entry point over the tables: ingest, trim, run and publish the 16 daily-profile reports."""
     from flowcast.plans.suite import nightly
     from flowcast.sources.tables import read_table

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.operators.accuracy import series_metrics
+from flowcast.operators.candidates import MODELS
 from flowcast.operators.forecast import evaluation_rows, fit_series, forecast_rows, mean_model
 from flowcast.plans.prepare import expand, prepare
-from flowcast.plans.presets import ReportSpec
+from flowcast.plans.presets import ReportSpec, fit_settings
 from flowcast.plans.series_keys import Key
 from flowcast.plans.series_sets import GROUP, series_for
 from flowcast.schema import SERIES_KEYS
@@ -42,17 +43,17 @@ class ReportRun:
 
 
 def run_reports(spark: SparkSession, specs: list[ReportSpec], facts: DataFrame, hosts: DataFrame,
-                deny: DataFrame, folder: str, run_date: str, model: str = "trend",
+                deny: DataFrame, folder: str, run_date: str, model: str | None = None,
                 with_history: bool = False, chosen: list[Key] | None = None) -> ReportRun:
     """Fit and score every series of ``specs``; write the run's tables under ``folder``.
 
     The series table is built once and written; the published history, the
     gates and masks and the fits all read that copy. ``chosen`` lists keys of the
-    series to build (see ``series_keys``). Series that no model could be fitted to are listed
-    in the run's ``failed`` table.
+    series to build (see ``series_keys``). Each report uses its
+    preset's model unless ``model`` names another. Series that it could not be fitted to are
+    forecast by their mean and listed in the run's ``failed`` table.
     """
     started = time.time()
-    priors = {(s.report, s.profile): (s.changepoint_prior, s.seasonality_prior) for s in specs}
     built = series_for(specs, facts, hosts, deny, weighted=True, spec_columns=True, chosen=chosen)
     built.write.mode("overwrite").parquet(f"{folder}/series")
     series = spark.read.parquet(f"{folder}/series")
@@ -61,8 +62,8 @@ def run_reports(spark: SparkSession, specs: list[ReportSpec], facts: DataFrame,
     prepared = prepare(series)
     if model == "mean":
         fitted = mean_model(prepared, GROUP)
-    elif model == "trend":
-        fitted = fit_series(prepared, GROUP, priors, with_history=with_history)
+    elif model in (None, "blend", *MODELS):
+        fitted = fit_series(prepared, GROUP, fit_settings(specs, model), with_history=with_history)
     else:
         raise ValueError(f"unknown model {model!r}")
     fitted.write.mode("overwrite").parquet(f"{folder}/fit")

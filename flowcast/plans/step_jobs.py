@@ -130,8 +130,7 @@ def eligible_series(spark, data_dir, report: str = "p10", profile: str = P.DAILY
 def _trend_p10(spark, data_dir):
     points, spec = _prepared(spark, data_dir, "p10", P.HOURLY48)
     folder = run_folder(spark, "backtest")
-    priors = {(spec.report, spec.profile): (spec.changepoint_prior, spec.seasonality_prior)}
-    fit_series(points, GROUP, priors).write.parquet(folder)
+    fit_series(points, GROUP, P.fit_settings([spec])).write.parquet(folder)
     return evaluation_rows(spark.read.parquet(folder), GROUP), spec
 
 

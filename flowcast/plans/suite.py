@@ -31,7 +31,7 @@ def beta_enabled(options: DataFrame) -> bool:
 
 def nightly(spark: SparkSession, home: str, options: DataFrame, fact_source: DataFrame,
             host_source: DataFrame, deny: DataFrame, run_date: str, seed_facts: DataFrame | None = None,
-            seed_hosts: DataFrame | None = None, model: str = "trend") -> DataFrame:
+            seed_hosts: DataFrame | None = None, model: str | None = None) -> DataFrame:
     """Run the nightly job; returns this run's ledger rows (none when the switch is off)."""
     ledger_schema = "report string, run_date date, run_time double"
     if not beta_enabled(options):
