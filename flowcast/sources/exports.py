@@ -8,60 +8,54 @@ lines always add up to the input.
 
 from __future__ import annotations
 
+import csv
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowcast.schema import FACT_COLUMNS
 
-# A comma outside double quotes: followed by an even number of quotes to the line end.
-CSV_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Holds a line that does not fit its header while it is parsed.
+CORRUPT = "_corrupt_line"
 # A base-10 integer, optionally signed.
 INTEGER = r"^[+-]?[0-9]+$"
 # The NULL marker of the TSV dumps.
 TSV_NULL = "\\N"
 
 
-def split_csv(line: F.Column) -> F.Column:
-    """Raw fields of a CSV line (commas inside double quotes do not split)."""
-    return F.split(line, CSV_SPLIT, -1)
+def parse_csv(lines: DataFrame, header: str) -> DataFrame:
+    """The well-formed ones of ``lines`` (column ``line``) as text columns named by ``header``."""
+    names = next(csv.reader([header]))
+    schema = ", ".join(f"`{n}` string" for n in [*names, CORRUPT])
+    options = {"columnNameOfCorruptRecord": CORRUPT, "escape": '"', "maxCharsPerColumn": "-1"}
+    told = lines if len(names) == 1 else lines.where("line != ''")  # an empty line has one field
+    parsed = told.select(F.from_csv("line", schema, options).alias("_p"))
+    return parsed.where(F.col("_p").isNotNull() & F.col(f"_p.{CORRUPT}").isNull()).select("_p.*").drop(CORRUPT)
 
 
 def scan_csv(lines: DataFrame, suffix: str = ".csv") -> DataFrame:
     """Parse headered CSV exports held as ``(file_name, line_no, line)`` rows.
 
-    Each file's first line names the columns. A data line whose field count
-    differs from the header's is dropped; an empty field is NULL; a column
-    whose non-null values are all base-10 integers (and has one) becomes
-    bigint, every other column stays text, verbatim.
+    Each file's first line names its columns, so files may order them differently; columns that a
+    file lacks are NULL. A data line whose field count differs from its header's is dropped; an
+    empty field is NULL; a column whose non-null values are all base-10 integers (and has one)
+    becomes bigint, every other column stays text, verbatim. There is one pass over the lines for
+    each distinct header.
     """
     files = lines.where(F.col("file_name").endswith(suffix))
-    first = files.groupBy("file_name").agg(F.min("line_no").alias("_first"))
-    header_row = (files.join(F.broadcast(first), "file_name").where(F.col("line_no") == F.col("_first"))
-                  .orderBy("file_name").select("line").first())
-    if header_row is None:
+    first = files.groupBy("file_name").agg(F.min("line_no").alias("_first"), F.min_by("line", "line_no").alias("_header"))
+    headers = [r["_header"] for r in first.groupBy("_header").agg(F.min("file_name").alias("f")).orderBy("f").collect()]
+    if not headers:
         return lines.sparkSession.createDataFrame([], "value string")
-    names = [n.strip().strip('"') for n in header_row["line"].split(",")]
-    n = len(names)
-    data = files.join(F.broadcast(first), "file_name").where(F.col("line_no") != F.col("_first"))
-    parts = data.select("file_name", "line_no", split_csv(F.col("line")).alias("_p"))
-    good = parts.where(F.size("_p") == n)
-    cells = good.select(*[
-        F.expr(f"CASE WHEN element_at(_p, {i + 1}) = '' THEN NULL "
-               f"WHEN startswith(element_at(_p, {i + 1}), '\"') AND endswith(element_at(_p, {i + 1}), '\"') "
-               f"AND length(element_at(_p, {i + 1})) >= 2 "
-               f"THEN replace(substring(element_at(_p, {i + 1}), 2, length(element_at(_p, {i + 1})) - 2), '\"\"', '\"') "
-               f"ELSE element_at(_p, {i + 1}) END").alias(name)
-        for i, name in enumerate(names)])
-    checks = cells.agg(*[
-        F.struct(F.count(name).alias("n"),
-                 F.bool_and(F.when(F.col(name).isNull(), F.lit(True)).otherwise(
-                     F.col(name).rlike(INTEGER) & F.expr(f"try_cast(`{name}` AS BIGINT)").isNotNull())).alias("ok")
-                 ).alias(name) for name in names]).first()
-    typed = [F.col(name).cast("bigint").alias(name) if checks[name]["n"] > 0 and checks[name]["ok"]
-             else F.col(name) for name in names]
-    return cells.select(*typed)
+    data = files.join(first, "file_name").where(F.col("line_no") != F.col("_first"))
+    parts = [parse_csv(data.where(F.col("_header") == h), h) for h in headers]
+    cells = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    names = [f"`{c}`" for c in cells.columns]
+    whole = [F.bool_and(F.when(F.col(n).isNotNull(), F.col(n).rlike(INTEGER) & F.col(n).try_cast("bigint").isNotNull())) for n in names]
+    numbers = cells.agg(*[w.alias(str(k)) for k, w in enumerate(whole)]).first()
+    return cells.select(*[F.col(n).cast("bigint").alias(c) if numbers[k] else F.col(n) for k, (n, c) in enumerate(zip(names, cells.columns))])
 
 
 @dataclass

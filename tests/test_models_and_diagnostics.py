@@ -3,7 +3,9 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from flowcast.operators import regression, stat_tests
@@ -78,16 +80,47 @@ def test_regression_beats_the_mean_and_reload_is_exact(spark, sf01):
     mean = train.agg(F.avg(regression.LABEL)).first()[0]
     base = test.agg(F.sqrt(F.avg((F.col(regression.LABEL) - F.lit(mean)) ** 2))).first()[0]
     assert regression.rmse(pred) < base
-    from pyspark.ml import PipelineModel
-
     again = regression.predictions(PipelineModel.load(path), test)
     assert sorted(r["yhat"] for r in pred.collect()) == sorted(r["yhat"] for r in again.collect())
-    extra = regression.continue_boosting(model, train, rounds=5, depth=4, rate=0.1)
-    cont = regression.predict_continued(model, extra, train).select(
-        F.col(regression.LABEL).cast("double").alias("y"), F.col("prediction").alias("yhat"))
-    fresh = model.transform(train).select(F.col(regression.LABEL).cast("double").alias("y"),
-                                          F.col("prediction").alias("yhat"))
-    assert regression.rmse(cont) <= regression.rmse(fresh)
+
+
+def made_up_usage(spark, n=600):
+    """Encoded usage rows whose response time depends on tcp_rsp_time, and a little on the target."""
+    rng = np.random.default_rng(6)
+    values = {c: rng.integers(0, 50, n).astype(float) for c in regression.FEATURES}
+    label = 30 * values["tcp_rsp_time"] + 3 * values["target_code"] + rng.normal(0, 5, n)
+    texts = {c: ["x"] * n for c in ("source", "target", "subtarget", "target_type")}
+    return spark.createDataFrame(pd.DataFrame({**values, **texts, regression.LABEL: label}))
+
+
+def test_added_trees_have_the_rate_and_lower_the_error(spark, tmp_path):
+    rows = made_up_usage(spark)
+    model = regression.fit_gbt(rows, rounds=3, depth=2, rate=0.3)
+    model.write().save(str(tmp_path / "model"))
+    base = PipelineModel.load(str(tmp_path / "model"))
+    more = regression.continue_boosting(base, rows, rounds=5, depth=4, rate=0.01, cut=2)
+    assert list(more.stages[-1].treeWeights) == [1.0, 0.3, 0.3] + [0.01] * 5
+    more.write().save(str(tmp_path / "more"))
+    again = PipelineModel.load(str(tmp_path / "more"))
+
+    def told(m):
+        return np.array([r["prediction"] for r in m.transform(rows).select("prediction").collect()])
+
+    y, first = np.array([r[0] for r in rows.select(regression.LABEL).collect()]), told(base)
+    left = y - first
+    for tree in more.stages[-1].trees[3:]:
+        step = np.array([tree.predict(r["features"]) for r in base.transform(rows).select("features").collect()])
+        left = left - 0.01 * step
+    assert np.allclose(y - left, told(more)) and np.allclose(told(again), told(more))
+    assert np.mean(left ** 2) < np.mean((y - first) ** 2)
+
+
+def test_the_feature_that_matters_ranks_first(spark):
+    rows = made_up_usage(spark)
+    model = regression.fit_gbt(rows, rounds=5, depth=4)
+    assert max(regression.importances(model), key=lambda p: p[1])[0] == "tcp_rsp_time"
+    shuffled = {r["feature"]: r["rmse_increase"] for r in regression.permutation_importance(model, rows).collect()}
+    assert set(shuffled) == set(regression.FEATURES) and sorted(shuffled, key=shuffled.get)[-2:] == ["target_code", "tcp_rsp_time"]
 
 
 def test_dense_codes_across_partitions(spark):
