@@ -1,6 +1,6 @@
 """Find benchmark items that stand in documents, exactly or with small changes.
 
-Windows as long as an item get a 64-bit SimHash over their weighted shingles. An index over
+Windows as long as an item get a 64-bit SimHash over their shingles. An index over
 blocks of the fingerprint, with all block values within the allowed errors, finds every item
 within the radius; the exact weighted similarity of the shingle sets decides.
 """
@@ -36,6 +36,10 @@ class ItemIndex:
     def __init__(self, items: list[tuple[int, str]], shared: dict[int, int]):
         """``shared`` has the number of uses of each shingle that several items have."""
         hashes = WordHashes()
+        self.short: dict[tuple[bytes, ...], list[int]] = {}
+        for i, t in items:
+            if 0 < len(words := plain_words(t)) < SHINGLE:
+                self.short.setdefault(tuple(words), []).append(i)
         self.items = [(i, w, shingles(hashes.of(w), SHINGLE)) for i, w in ((i, plain_words(t)) for i, t in items) if len(w) >= SHINGLE]
         self.words = {w: hashes[w] for _, words, _ in self.items for w in words}
         self.known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(sh for _, _, sh in self.items)]))
@@ -55,24 +59,14 @@ class ItemIndex:
         at = np.minimum(np.searchsorted(self.known, sh), len(self.known) - 1)
         return np.where(self.known[at] == sh, self.weights[at], 0.0)
 
-    def sums(self, sh: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Running sums over shingles: bits of known ones by weight, bits of others, weights, and known ones.
+    def sums(self, sh: np.ndarray) -> np.ndarray:
+        """Running sums of the shingles' bits."""
+        return np.concatenate([np.zeros((1, 64), np.float32), np.cumsum(bits(mix(sh)), axis=0)])
 
-        If all known ones weigh the same, so do the others, and the sum of all bits is enough.
-        """
-        weights, values = self.weigh(sh), bits(mix(sh))
-        if len(np.unique(weights[weights > 0])) < 2:
-            return (np.concatenate([np.zeros((1, 64), np.float32), np.cumsum(values, axis=0)]),)
-        parts = values * weights[:, None], values * (weights == 0)[:, None], weights, weights > 0
-        return tuple(np.concatenate([np.zeros((1, *x.shape[1:])), np.cumsum(x, axis=0, dtype=np.float64)]) for x in parts)
-
-    def fingerprints(self, sums: tuple[np.ndarray, ...], size: int) -> np.ndarray:
-        """SimHash of every window of ``size`` shingles, as 8 bytes each; unknown shingles weigh as much as the known ones on average."""
-        known, *rest = (x[size:] - x[:-size] for x in sums)
-        if rest:
-            others, weight, count = rest
-            known += others * (weight / np.maximum(count, 1))[:, None]
-        return np.packbits(known > 1e-4, axis=1)
+    def fingerprints(self, sums: np.ndarray, size: int) -> np.ndarray:
+        """SimHash of every window of ``size`` shingles, as 8 bytes each. All shingles count alike, so
+        a fingerprint does not depend on the other items."""
+        return np.packbits(sums[size:] - sums[:-size] > 0, axis=1)
 
     def similarity(self, window: np.ndarray, item: np.ndarray) -> float:
         """Weight of the common shingles over the weight of all; those not in the item weigh as much as its own on average."""
@@ -136,10 +130,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
                          item: str = "item_id", item_text: str = "text") -> DataFrame:
     """``key, item_id, similarity, first_word``: one row for each document and benchmark item in it.
 
-    Shingles have five words, items of fewer words say too little and are left out, as are null
-    texts. Shingles that stand in several different items weigh less, counted over the whole
-    benchmark; an item listed twice counts once. Items go to the tasks in blocks of bounded size, one scan of the documents for each
-    block. Repeated documents give repeated rows; documents without an item give none.
+    Shingles have five words. Fewer words are one shingle of their own, so an item of so few words is found
+    only in documents that say nothing else. Texts without words match nothing. Shingles that
+    stand in several different items weigh less, counted over the whole benchmark; an item listed
+    twice counts once. Equal similarities give the first of their places. Items go to the tasks in
+    blocks of bounded size, one scan of the documents for each block. Repeated documents give repeated rows; documents without an item give none.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -161,7 +156,11 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
                 at, out = [], []
                 for k, t in enumerate(batch.column(1).to_pylist()):
                     words = plain_words(t)
-                    if len(words) >= SHINGLE and index.touches(words):
+                    if 0 < len(words) < SHINGLE:
+                        whole = index.short.get(tuple(words), [])
+                        at += [k] * len(whole)
+                        out += [(name, 1.0, 0) for name in sorted(whole)]
+                    elif len(words) >= SHINGLE and index.touches(words):
                         for name, (score, first) in sorted(index.find(shingles(hashes.of(words), SHINGLE), least).items()):
                             at.append(k)
                             out.append((name, score, first))

@@ -103,9 +103,13 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document once passages of 400 bytes that stand elsewhere too are taken out."""
+    """What is left of every document once passages of 400 bytes that stand elsewhere too are taken out.
+
+    ``text`` is what is left to read; a character that was cut in two shows as a replacement mark.
+    """
     cleaned = remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return cleaned.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                          F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ NOTICES = (
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met", "redistribution and use in source and binary forms"),
     Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", "permission to use copy modify and or distribute this software"),
     Notice("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+    Notice("gpl-2", "under the terms of the gnu general public license as published by the free software foundation either version 2 of the license", "free software foundation either version 2"),
     Notice("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
     Notice("gpl-3", "under the terms of the gnu general public license as published by the free software foundation either version 3 of the license", "free software foundation either version 3"),
     Notice("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
@@ -42,6 +43,8 @@ NOTICES = (
     Notice("cc0", "creative commons zero public domain dedication cc0 1 0 universal", "cc0 1 0 universal"),
     Notice("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software released into the public domain"),
 )
+#: Words of a phrase that are looked up by their places.
+RARE_WORDS = 3
 #: Words that a copy of a notice may have more or fewer before a given word.
 SLACK = 3
 #: Least weight of a notice's words, by rarity, that must stand in place around its phrase.
@@ -73,29 +76,37 @@ def count_notice_words(docs: DataFrame, text: str = "text") -> tuple[int, dict[b
 
 
 class NoticeIndex:
-    """Postings of the rarest word of every mandatory phrase: notice and place in it."""
+    """For every notice, the rarest words of its mandatory phrase with their places in it, rarest first."""
 
     def __init__(self, n_texts: int, counts: dict[bytes, int]):
         words = {w for n in NOTICES for w in n.wording.encode().split()}
         self.idf = {w: math.log((1 + n_texts) / (1 + counts.get(w, 0))) + 1e-6 for w in words}
-        self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         self.notices = []
-        for k, n in enumerate(NOTICES):
+        for n in NOTICES:
             wording, phrase = n.wording.encode().split(), n.phrase.encode().split()
             at = next(i for i in range(len(wording)) if wording[i:i + len(phrase)] == phrase)
-            rare = max(range(len(phrase)), key=lambda i: (self.idf[phrase[i]], -i))
-            self.postings[phrase[rare]].append((k, rare))
-            self.notices.append((n, wording, phrase, at, sum(self.idf[w] for w in wording)))
+            rare = sorted(range(len(phrase)), key=lambda i: (-self.idf[phrase[i]], i))[:RARE_WORDS]
+            self.notices.append((n, wording, phrase, at, sum(self.idf[w] for w in wording), [(phrase[i], i) for i in rare]))
+        self.rarest = {rare[0][0] for *_, rare in self.notices}
+        self.indexed = {w for *_, rare in self.notices for w, _ in rare}
 
     def places(self, words: list[bytes]) -> list[tuple[int, Notice, float]]:
-        """``(first word, notice, share)`` wherever a notice's phrase stands and enough of its words are in place."""
-        if self.postings.keys().isdisjoint(words):
+        """``(first word, notice, share)`` wherever a notice's phrase stands and enough of its words are in place.
+
+        The places of the rare words, each moved back by its place in the phrase, meet where the
+        phrase may start; only there is it compared word for word.
+        """
+        if self.rarest.isdisjoint(words):
             return []
-        found = []
+        where, found = defaultdict(list), []
         for i, word in enumerate(words):
-            for k, offset in self.postings.get(word, ()):
-                notice, wording, phrase, at, weight = self.notices[k]
-                start = i - offset
+            if word in self.indexed:
+                where[word].append(i)
+        for notice, wording, phrase, at, weight, rare in self.notices:
+            starts = {i - rare[0][1] for i in where.get(rare[0][0], ())}
+            for word, offset in rare[1:]:
+                starts = starts and starts.intersection([i - offset for i in where.get(word, ())])
+            for start in starts:
                 if start < 0 or words[start:start + len(phrase)] != phrase:
                     continue
                 share = 1.0
@@ -104,7 +115,7 @@ class NoticeIndex:
                     share = sum(self.idf[w] for w, p in near if w in words[max(0, p - SLACK):max(0, p + SLACK + 1)]) / weight
                 if share >= LEAST_SHARE:
                     found.append((start, notice, min(share, 1.0)))
-        return found
+        return sorted(found, key=lambda f: (f[0], NOTICES.index(f[1])))
 
 
 def scan_licenses(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -129,6 +129,31 @@ def test_items_listed_twice_or_in_blocks_are_found_alike(spark, monkeypatch):
     assert sorted(find_benchmark_items(docs, benchmark).collect()) == whole
 
 
+def test_short_items_are_found_in_documents_that_say_nothing_else(spark):
+    docs = spark.createDataFrame([(1, "Who, me?"), (2, "who me too"), (3, "he asked who me and left"), (4, "?"), (5, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "who me"), (8, "WHO ME"), (9, ""), (10, "!")], "item_id long, text string")
+    assert {tuple(r) for r in find_benchmark_items(docs, items).collect()} == {(1, 7, 1.0, 0), (1, 8, 1.0, 0)}
+
+
+def test_items_near_the_limit_do_not_depend_on_their_block(spark, monkeypatch):
+    rng = random.Random(12)
+    words = [f"w{k}" for k in range(900)]
+    template = rng.sample(words, 20)  # all items begin alike, so most of them share shingles
+    texts = [template + rng.sample(words, 40) for _ in range(60)]
+    docs = []
+    for k, t in enumerate(texts):
+        changed = list(t)
+        for _ in range(1 + k % 3):
+            changed[rng.randrange(60)] = "changed"
+        docs.append((k, " ".join(rng.sample(words, 50) + changed + rng.sample(words, 50))))
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    items = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "item_id long, text string")
+    whole = sorted(find_benchmark_items(docs, items).collect())
+    assert {(k, k) for k in range(0, 60, 3)} <= {(r.doc_id, r.item_id) for r in whole}
+    monkeypatch.setattr("flowcast.llm.decontamination.ITEMS_AT_ONCE", 13)
+    assert sorted(find_benchmark_items(docs, items).collect()) == whole
+
+
 def test_texts_shorter_than_the_item_are_found(spark):
     words = [f"w{k}" for k in range(59)]
     docs = spark.createDataFrame([(1, " ".join(words[:-1])), (2, " ".join(words[3:])), (3, " ".join(words[:30]))], "doc_id long, text string")
