@@ -23,8 +23,8 @@ from flowcast.session import run_folder
 
 #: Windows in a block of a partly repeated entry.
 BLOCK = 24
-#: Tasks that the copies of one text are dealt to.
-SALTS = 16
+#: Copies of one text that a task may get.
+COPIES = 1000
 
 
 def digest(data: memoryview, salt: int = 0) -> int:
@@ -181,10 +181,14 @@ def remove_repeats(docs: DataFrame, size: int = 400, text: str = "text", batches
 
     plain = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "n_bytes"], F.xxhash64(F.col(text)).alias("__text"),
                         F.coalesce(F.octet_length(F.col(text)), F.lit(0)).cast("long").alias("n_bytes"))
-    # copies of one text may be a third of all rows, so they are dealt to several tasks by where they were read
-    salted = plain.withColumn("__salt", F.spark_partition_id() % SALTS)
-    spread = ranges.select(F.col("text_id").alias("__text"), "n_bytes", "__ranges", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("__salt"))
-    joined = salted.join(spread, ["__text", "n_bytes", "__salt"], "left").drop("__salt")
+    # copies of one text may be a third of all rows: the more there are, the more tasks share them
+    many = docs.groupBy(*text_key).agg(F.ceil(F.count("*") / COPIES).alias("__tasks")).where("__tasks > 1")
+    many = stored(many.withColumnRenamed("text_id", "__text"), "many")
+    tasks = F.coalesce("__tasks", F.lit(1))
+    dealt = plain.join(many, ["__text", "n_bytes"], "left").withColumn("__task", F.monotonically_increasing_id() % tasks).drop("__tasks")
+    spread = (ranges.withColumnRenamed("text_id", "__text").join(many, ["__text", "n_bytes"], "left")
+              .withColumn("__task", F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1))).drop("__tasks"))
+    joined = dealt.join(spread, ["__text", "n_bytes", "__task"], "left").drop("__task")
 
     def make():
         def run(texts, ranges):

@@ -53,10 +53,11 @@ def test_dropping_near_duplicates_keeps_columns_and_odd_rows(spark):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_repeated_passages_equal_brute_force(spark):
+def test_repeated_passages_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("flowcast.llm.repeated_passages.COPIES", 2)
     rng = random.Random(4)
     passages = ["".join(rng.choice("abcdefé \n") for _ in range(rng.randint(300, 900))) for _ in range(5)]
-    texts = [None, "", "short", "x" * 900, "ab" * 300, passages[0], passages[0]]
+    texts = [None, "", "short", "x" * 900, "ab" * 300, *[passages[0]] * 9]
     for _ in range(40):
         texts.append("".join(rng.choice(passages)[rng.randrange(200):] if rng.random() < 0.4 else "".join(rng.choice("ghijk") for _ in range(rng.randrange(300))) for _ in range(4)))
     raws, seen = [(t or "").encode() for t in texts], {}
