@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowcast.functions.columns import HOUR_MS, epoch_to_ts, ts_to_epoch
 from flowcast.operators import arima_model
-from flowcast.session import ship_modules
+from flowcast.session import ship_modules, spread_groups
 
 # The search space: p 1-4, d 0-1, q 1-4, tried in this nested order.
 GRID = list(itertools.product([1, 2, 3, 4], [0, 1], [1, 2, 3, 4]))
@@ -24,8 +24,9 @@ GRID = list(itertools.product([1, 2, 3, 4], [0, 1], [1, 2, 3, 4]))
 
 def _points(series: DataFrame, keys: list[str], value: str) -> DataFrame:
     ship_modules(arima_model, sys.modules[__name__])
-    return series.where(F.col(value).isNotNull()).select(
+    points = series.where(F.col(value).isNotNull()).select(
         *keys, ts_to_epoch("ds").alias("ds_ms"), F.col(value).cast("double").alias("y"))
+    return spread_groups(points, keys)
 
 
 def _typed(keys: list[str], columns: str) -> str:

@@ -157,21 +157,21 @@ def likeliest(x: np.ndarray, p: int, q: int, rounds: int = 40) -> np.ndarray:
         gain = 1 - np.sum(found[best] ** 2) / max(np.sum(now ** 2), 1e-300)
         if gain > 0:
             coef, now = tries[best], found[best]
-        if gain < 1e-9:
+        if gain < 1e-7:
             break
     return coef
 
 
-def fit(y, p: int, d: int, q: int, steps: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+def fit(y, p: int, d: int, q: int, steps: int = 1, rounds: int = 40) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """Coefficients, one-step predictions of every point and ``steps`` forecasts; None if the series is too short.
 
-    The first ``d`` points have no prediction (NaN).
+    The first ``d`` points have no prediction (NaN). ``rounds`` bounds the steps of the search.
     """
     y = np.asarray(y, dtype=float)
     if len(y) - d < 3 * (1 + p + q):
         return None
     x, mean, scale = scaled(np.diff(y, n=d), len(y) - d)
-    coef = likeliest(x, p, q)
+    coef = likeliest(x, p, q, rounds)
     errors, _, state = filtered(x, coef[None], p, q)
     move, ahead = transitions(coef[None], p, q)[0][0], []
     for _ in range(steps):

@@ -19,6 +19,8 @@ MODELS = ["mean", "arima", "trend", "daily"]
 #: than they reach back, so the tests predict at least as much as they know.
 TESTS = (1 / 3, 1 / 2)
 ORDER = (1, 0, 1)
+#: Steps of the search for its coefficients. On a near-random series more of them gain next to nothing.
+ROUNDS = 5
 #: Steps after which the forecast of an ARIMA process stays at its last value; it has reached the mean by then.
 AHEAD = 1000
 
@@ -49,13 +51,12 @@ def daily_level(ds, y, w) -> Level:
 
 
 class Arima:
-    """An ARIMA(1, 0, 1) process; gaps in the history are bridged in a straight line."""
+    """An ARIMA(1, 0, 1) process over the points in order; missing ones are passed over."""
 
     def __init__(self, ds, y, w, step):
-        stamps, place = np.unique(ds, return_inverse=True)
-        self.ds, self.step = np.arange(stamps[0], stamps[-1] + 1, step), step
-        self.y = np.interp(self.ds, stamps, np.bincount(place, w * y) / np.bincount(place, w))
-        found = arima_model.fit(self.y, *ORDER, steps=AHEAD)
+        self.ds, place = np.unique(ds, return_inverse=True)
+        self.y, self.step = np.bincount(place, w * y) / np.bincount(place, w), step
+        found = arima_model.fit(self.y, *ORDER, steps=AHEAD, rounds=ROUNDS)
         if found is None:
             raise ValueError("history too short")
         self.fitted, self.ahead = found[1:]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flowcast.functions.columns import epoch_to_ts, point_errors
 from flowcast.operators import arima_model, candidates, trend_model
-from flowcast.session import ship_modules
+from flowcast.session import ship_modules, spread_groups
 
 FIT_COLUMNS = [
     ("kind", "string"), ("ds_ms", "bigint"), ("y", "double"), ("yhat", "double"),
@@ -88,7 +88,8 @@ def on_grid(ds: np.ndarray, last: int, step: int, delay: int) -> np.ndarray:
 def _fit_inputs(prepared: DataFrame, group: list[str]):
     """The points that a fit needs, one group a series; sends the models' code along."""
     ship_modules(trend_model, arima_model, candidates, sys.modules[__name__])
-    return prepared.select(*group, "ds_ms", "y", "w", "y_fit", "y_train", "is_test", "length", "_delay", "_step_ms").groupBy(*group)
+    points = prepared.select(*group, "ds_ms", "y", "w", "y_fit", "y_train", "is_test", "length", "_delay", "_step_ms")
+    return spread_groups(points, group).groupBy(*group)
 
 
 def fit_series(prepared: DataFrame, group: list[str], settings: dict, with_history: bool = False,

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "flowcast", master: str | None = None,
@@ -94,6 +94,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
         return os.path.exists(local_path(path))
 
 
+def spread_groups(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Deal groups to as many tasks as a shuffle has partitions, for work that is heavy on few bytes.
+
+    Spark joins small partitions by their bytes, which would leave a whole table of short series
+    to one task; it leaves a repartition with a given number as it is.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def ship_modules(*modules) -> None:
     """Send these modules' code with the tasks that call into them.
 
