@@ -33,8 +33,8 @@ def _fit_schema(group: list[str]) -> str:
     return ", ".join([f"{g} string" for g in group] + [f"{n} {t}" for n, t in FIT_COLUMNS])
 
 
-def make_fitter(group: list[str], settings: dict, with_history: bool = False, backtest: bool = True):
-    """Build the per-series function for ``applyInPandas``.
+def make_fitter(group: list[str], settings: dict, with_history: bool = False, backtest: bool = True, ahead: bool = True):
+    """Build the per-series function for ``applyInPandas``; without ``ahead`` it only does the backtest.
 
     ``settings`` maps (report, profile) to a model of ``candidates``, its changepoint prior and its
     seasonality prior; series without an entry use "trend", 0.2 and 10. A series that its model
@@ -61,7 +61,7 @@ def make_fitter(group: list[str], settings: dict, with_history: bool = False, ba
                 "yhat": np.repeat(yhat, reps), "yhat_lower": np.repeat(yhat - half, reps),
                 "yhat_upper": np.repeat(yhat + half, reps), "length": length}))
 
-        full, fits = candidates.fit(model, ds, pdf["y_fit"].to_numpy(dtype=float), w, step, priors)
+        full, fits = candidates.fit(model, ds, pdf["y_fit"].to_numpy(dtype=float), w, step, priors) if ahead else (None, True)
         if full is not None:
             emit("forecast", ds.max() + step * np.arange(1, delay + 1, dtype=np.int64), np.full(delay, np.nan), full)
             if with_history:
@@ -93,9 +93,9 @@ def _fit_inputs(prepared: DataFrame, group: list[str]):
 
 
 def fit_series(prepared: DataFrame, group: list[str], settings: dict, with_history: bool = False,
-               backtest: bool = True) -> DataFrame:
+               backtest: bool = True, ahead: bool = True) -> DataFrame:
     """Fit every series of ``prepared`` in parallel; one grouped pandas call per series."""
-    return _fit_inputs(prepared, group).applyInPandas(make_fitter(group, settings, with_history, backtest), schema=_fit_schema(group))
+    return _fit_inputs(prepared, group).applyInPandas(make_fitter(group, settings, with_history, backtest, ahead), schema=_fit_schema(group))
 
 
 def compare_series(prepared: DataFrame, group: list[str], models: list[str], priors: tuple[float, float]) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from flowcast.functions.columns import DAY_MS, epoch_to_ts, point_errors, ts_to_epoch, utc_day
 from flowcast.operators import series as S
-from flowcast.operators.forecast import compare_series, forecast_rows
+from flowcast.operators.forecast import compare_series, evaluation_rows, fit_series, forecast_rows
 from flowcast.operators.joins import join_on
 from flowcast.plans import presets as P
+from flowcast.plans.prepare import prepare
 from flowcast.plans.report_jobs import fit_preset, prepared_points
 from flowcast.plans.series_sets import GROUP, series_for
 from flowcast.session import run_folder
@@ -116,3 +117,32 @@ def compare_models(spark, data_dir):
 def best_model_forecast(spark, data_dir):
     """The next 30 days of each daily bandwidth series by the model that predicted its last 30 best."""
     return compare_run(spark, data_dir)[1]
+
+
+def replay_runs(spark, data_dir, reports=None, model: str | None = None):
+    """Errors that each night's run of the short-history reports had, as if made with the data of that night.
+
+    The series are built once. A point belongs to the runs from the night after it until as many
+    newer points have come as a run looks at, so all runs are prepared and fitted side by side.
+    """
+    specs, facts = P.presets(P.SHORT48, reports), read_facts(spark, data_dir)
+    folder, group = run_folder(spark, "replayed-runs"), [*GROUP, "run_date"]
+    newest = F.timestamp_millis(F.lit(facts.agg(F.max("time_stamp")).first()[0]).cast("bigint"))
+    series = series_for(specs, facts, read_hosts(spark, data_dir), read_deny_list(spark, data_dir), spec_columns=True)
+    pushed_out = F.lead("ds", specs[0].tail).over(Window.partitionBy(*GROUP).orderBy("ds"))
+    nights = series.where("ds is not null").withColumn("first", F.date_add(utc_day("ds"), 1)).withColumn(
+        "last", F.coalesce(utc_day(pushed_out), F.date_add(utc_day(newest), 1)))
+    runs = nights.where("first <= last").withColumn("run_date", F.explode(F.sequence("first", "last").cast("array<string>"))).drop("first", "last")
+    prepare(runs, group).write.parquet(f"{folder}/points")
+    points = spark.read.parquet(f"{folder}/points")
+    fit_series(points, group, P.fit_settings(specs, model), ahead=False).write.parquet(f"{folder}/fits")
+    means = points.groupBy(*group).agg(F.avg("y_train").alias("mean"))
+    scored = join_on(evaluation_rows(spark.read.parquet(f"{folder}/fits"), group), means, group)
+
+    def rmse(error):
+        return F.sqrt(F.avg(error * error))
+
+    keys = ["source", "application", "location"]
+    return scored.groupBy("run_date", "report", *keys).agg(
+        F.count("*").alias("scored"), rmse(F.col("error_test")).alias("test_rmse"), F.avg("APE").alias("test_mape"),
+        rmse(F.col("y") - F.col("mean")).alias("mean_rmse")).withColumn("run_date", F.to_date("run_date"))
