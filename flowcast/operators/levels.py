@@ -13,7 +13,7 @@ import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from flowcast.session import ship_modules
+from flowcast.session import ship_modules, spread_groups
 
 #: |z| above which a trend is taken as real: 95 % of series without one stay below it.
 Z95 = 1.96
@@ -79,7 +79,7 @@ def _per_series(series: DataFrame, keys: list[str], more_than: int, describe, co
         return out[keys + names]
 
     schema = ", ".join([f"{k} string" for k in keys] + [columns])
-    return series.select(*keys, "ds", "y").groupBy(*keys).applyInPandas(run, schema)
+    return spread_groups(series.select(*keys, "ds", "y"), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def trends(series: DataFrame, keys: list[str], more_than: int = 60) -> DataFrame:
