@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcast.functions.columns import HOUR_MS
 from flowcast.operators.joins import join_on
 from flowcast.schema import FACT_COLUMNS
-from flowcast.session import run_folder
+from flowcast.session import run_folder, spread_groups
 from flowcast.sources.day_table import with_day
 from flowcast.sources.tables import read_facts, read_hosts, read_table
 
 FACT_KEY = ["time_stamp", "source", "target_address", "application"]
 VOLUMES = ["byte_count", "rx_byte_count", "tx_byte_count", "flow_count", "rx_flow_count", "tx_flow_count"]
 TIMES = ["tcp_rsp_time", "app_rsp_time"]
+ROLES = ["CLIENT", "SERVER"]
 
 
 def repair_store(spark, data_dir):
@@ -59,29 +62,39 @@ def collector_outages(spark, data_dir):
 def usage_rollup(spark, data_dir):
     """Usage per hour and collector: by host and application, by host, by role and in total.
 
-    Facts are summed by host and application first, so the join with the hosts' roles and the
-    four levels work on these sums, however many rows one host has.
+    The traffic is dealt out once, by hour and collector. Each level is summed from the one below
+    it where the rows already are, so no distinct values have to be counted across tasks.
     """
-    facts = read_facts(spark, data_dir)
-    sums = [F.sum(c).alias(c) for c in VOLUMES]
-    for c in TIMES:
-        measured = F.when(F.col(c) != 0, F.col(c))
-        sums += [F.sum(measured).alias(c), F.count(measured).alias(f"{c}_n")]
-    base = facts.groupBy(*FACT_KEY, "target_attribute_id").agg(*sums)
+    hour = ["time_stamp", "source"]
     roles = read_hosts(spark, data_dir).groupBy(F.col("attribute_id").alias("target_attribute_id")).agg(
         F.max(F.struct("time_stamp", "target_type"))["target_type"].alias("role"))
-    known = base.join(roles, "target_attribute_id", "left")
-
-    def level(name, target, subtarget, role):
-        return F.struct(F.lit(name).alias("level"), target.alias("target"), subtarget.alias("subtarget"), role.alias("target_type"))
-
-    host, every, role = F.col("target_address"), F.lit("ALL"), F.col("role")
-    levels = F.array(level("application", host, F.col("application"), role), level("host", host, every, role),
-                     level("role", F.lit("TOTAL"), every, role), level("source", F.lit("FULL-TOTAL"), every, every))
-    rows = known.withColumn("_l", F.explode(levels)).select("*", "_l.*")
-    means = [F.coalesce(F.sum(c) / F.nullif(F.sum(f"{c}_n"), F.lit(0)), F.lit(-1.0)).alias(c) for c in TIMES]
-    return rows.groupBy("level", "time_stamp", "source", "target", "subtarget", "target_type").agg(
-        F.count_distinct("application").alias("application_count"),
-        F.count_distinct(F.when(role == "CLIENT", host)).alias("client_count"),
-        F.count_distinct(F.when(role == "SERVER", host)).alias("server_count"),
-        *[F.sum(c).alias(c) for c in VOLUMES], *means)
+    known = read_facts(spark, data_dir).join(roles, "target_attribute_id", "left").select(
+        *hour, "target_address", "application", "role", *VOLUMES, *[F.nullif(c, F.lit(0)).alias(c) for c in TIMES])
+    sums = [F.sum(c).alias(c) for c in [*VOLUMES, *TIMES, *[f"{c}_n" for c in TIMES]]]
+    measured = [F.sum(c).alias(c) for c in [*VOLUMES, *TIMES]] + [F.count(c).alias(f"{c}_n") for c in TIMES]
+    pairs = spread_groups(known, hour).groupBy(*hour, "target_address", "application", "role").agg(*measured)
+    hosts = pairs.groupBy(*hour, "target_address", "role").agg(F.count("application").alias("applications"), *sums)
+    # Hosts bring the sums and applications only their names, so both can be counted as plain rows.
+    parts = hosts.drop("applications").unionByName(known.select(*hour, "role", "application").distinct(), allowMissingColumns=True)
+    by_role = parts.groupBy(*hour, "role").agg(F.count("application").alias("applications"), F.count("target_address").alias("hosts"), *sums)
+
+    def having(role, n):
+        return F.when(F.col("role") == role, n).otherwise(F.lit(0))
+
+    in_total = parts.groupBy(*hour).agg(
+        F.count_distinct("application").alias("applications"), *[F.count(F.when(F.col("role") == r, F.col("target_address"))).alias(r) for r in ROLES], *sums)
+
+    def level(rows, name, target, subtarget, role, applications, counts):
+        means = [F.coalesce(F.col(c) / F.nullif(f"{c}_n", F.lit(0)), F.lit(-1.0)).alias(c) for c in TIMES]
+        return rows.select(
+            F.lit(name).alias("level"), *hour, target.alias("target"), subtarget.alias("subtarget"), role.alias("target_type"),
+            applications.cast("bigint").alias("application_count"), *[n.cast("bigint").alias(f"{r.lower()}_count") for r, n in zip(ROLES, counts)],
+            *VOLUMES, *means)
+
+    host, every, role, found = F.col("target_address"), F.lit("ALL"), F.col("role"), F.col("applications")
+    one = [having(r, host.isNotNull().cast("int")) for r in ROLES]
+    levels = [level(pairs, "application", host, F.col("application"), role, F.col("application").isNotNull(), one),
+              level(hosts, "host", host, every, role, found, one),
+              level(by_role, "role", F.lit("TOTAL"), every, role, found, [having(r, F.col("hosts")) for r in ROLES]),
+              level(in_total, "source", F.lit("FULL-TOTAL"), every, every, found, [F.col(r) for r in ROLES])]
+    return reduce(DataFrame.unionByName, levels)
