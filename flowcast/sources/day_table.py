@@ -28,6 +28,11 @@ def with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", F.to_date(epoch_to_ts("time_stamp")))
 
 
+def by_day(df: DataFrame) -> DataFrame:
+    """Deal rows out by day into tasks of even size, however large the files or the days are."""
+    return df.hint("rebalance", F.col("day"))
+
+
 def day_of(stamp_ms: int) -> str:
     return str(datetime.fromtimestamp(stamp_ms / 1000, timezone.utc).date())
 
@@ -56,10 +61,13 @@ class DayTable:
             self.spark.createDataFrame([(int(stamp_ms),)], "stamp long").coalesce(1).write.mode("append").parquet(f"{self.path}/{MARK}")
 
     def write_days(self, rows: DataFrame) -> int | None:
-        """Replace the days of ``rows`` by them and return their newest stamp; rows without a stamp are left out."""
+        """Replace the days of ``rows`` by them and return their newest stamp; rows without a stamp are left out.
+
+        Days are brought together first, so a task sorts a few of them at most and none leaves a file for each day.
+        """
         seen = Observation()
         typed = with_day(rows.select(*[F.col(c).cast(t).alias(c) for c, t in self.columns])).where(F.col("time_stamp").isNotNull())
-        (typed.observe(seen, F.max("time_stamp").alias("newest")).write.partitionBy("day")
+        (by_day(typed.observe(seen, F.max("time_stamp").alias("newest"))).write.partitionBy("day")
          .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path))
         return seen.get["newest"]
 

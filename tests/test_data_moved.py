@@ -1,6 +1,13 @@
 """Jobs over the whole traffic move and write its rows no more often than they need."""
 
+from collections import Counter
+
+from pyspark.sql import functions as F
+
 from flowcast.plans import upkeep_jobs
+from flowcast.schema import HOST_COLUMNS
+from flowcast.session import run_folder
+from flowcast.sources.day_table import DayTable
 
 
 def plan(df) -> str:
@@ -10,3 +17,12 @@ def plan(df) -> str:
 def test_the_rollup_copies_no_traffic_row_for_its_levels(spark, sf01):
     steps = plan(upkeep_jobs.usage_rollup(spark, sf01))
     assert "Aggregate" in steps and "Expand" not in steps and "Generate" not in steps
+
+
+def test_a_stored_day_is_written_by_one_task(spark):
+    ids = spark.range(0, 240, numPartitions=6)
+    rows = ids.select(*[(F.col("id") % 4 * 86_400_000 if c == "time_stamp" else F.lit(None)).cast(t).alias(c) for c, t in HOST_COLUMNS])
+    table = DayTable(spark, run_folder(spark, "t-days"), HOST_COLUMNS)
+    table.load(rows)
+    files = Counter(r.day for r in table.read().select("day", F.input_file_name().alias("file")).distinct().collect())
+    assert table.read().count() == 240 and sorted(files.values()) == [1, 1, 1, 1]
