@@ -20,6 +20,15 @@ TIMES = ["tcp_rsp_time", "app_rsp_time"]
 ROLES = ["CLIENT", "SERVER"]
 
 
+def by_key(rows, *found):
+    """``found`` of the rows of each key and day.
+
+    Rows of a key meet before anything is sorted or summed, since keys hardly repeat: what a task
+    holds then depends on the number of tasks, not on how large the files are.
+    """
+    return rows.repartition(*FACT_KEY).groupBy("day", *FACT_KEY).agg(*found)
+
+
 def repair_store(spark, data_dir):
     """The traffic store with late backlog rows added and repeated rows removed.
 
@@ -31,13 +40,13 @@ def repair_store(spark, data_dir):
     backlog = read_table(spark, data_dir, "datapoint_backlog").where(F.col("time_stamp") <= F.lit(newest).cast("bigint"))
     stored = with_day(facts).withColumn("added", F.lit(False))
     rows = stored.unionByName(with_day(backlog).withColumn("added", F.lit(True)))
-    copies = rows.groupBy("day", *FACT_KEY).agg(F.count_if(~F.col("added")).alias("n"))
+    copies = by_key(rows, F.count_if(~F.col("added")).alias("n"))
     folder = run_folder(spark, "repaired")
     copies.where("n != 1").select("day").distinct().write.parquet(f"{folder}/days")
     days = F.broadcast(spark.read.parquet(f"{folder}/days"))  # one row a day at most
 
     values = [c for c, _ in FACT_COLUMNS if c not in FACT_KEY]
-    repaired = join_on(rows, days, ["day"], "left_semi").groupBy("day", *FACT_KEY).agg(F.min(F.struct("added", *values)).alias("row"))
+    repaired = by_key(join_on(rows, days, ["day"], "left_semi"), F.min(F.struct("added", *values)).alias("row"))
     repaired.select("day", *FACT_KEY, "row.*").write.partitionBy("day").parquet(f"{folder}/appid_datapoint")
     columns = [c for c, _ in FACT_COLUMNS] + ["added"]
     schema = repaired.select(*FACT_KEY, "row.*", "day").schema

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from flowcast.plans import upkeep_jobs
 from flowcast.schema import HOST_COLUMNS
 from flowcast.session import run_folder
-from flowcast.sources.day_table import DayTable
+from flowcast.sources.day_table import DayTable, with_day
+from flowcast.sources.tables import read_facts
 
 
 def plan(df) -> str:
@@ -26,3 +27,8 @@ def test_a_stored_day_is_written_by_one_task(spark):
     table.load(rows)
     files = Counter(r.day for r in table.read().select("day", F.input_file_name().alias("file")).distinct().collect())
     assert table.read().count() == 240 and sorted(files.values()) == [1, 1, 1, 1]
+
+
+def test_a_repair_sorts_no_whole_files(spark, sf01):
+    steps = plan(upkeep_jobs.by_key(with_day(read_facts(spark, sf01)), F.min(F.struct("byte_count", "zone"))))
+    assert steps.count("Exchange") == 1 and steps.rindex("Aggregate") < steps.index("Exchange")
