@@ -7,6 +7,8 @@ publishing the same run twice leaves the same table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -119,22 +121,11 @@ def export_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 def json_bundles(keys: list[str], **tables: DataFrame) -> DataFrame:
     """One JSON document per series holding each table's rows for that series.
 
-    Every table is collected per series key (a series is bounded by its
-    time steps, never by raw row volume) and the pieces are joined on the
-    key with null-safe equality, so keys that a report does not use (NULL)
-    still match.
+    The rows of all tables are gathered per series key in one go (a series is bounded by its time
+    steps, never by raw row volume). Keys that a report does not use (NULL) are equal, and a
+    table without rows for a series is left out of its document.
     """
-    parts = []
-    for name, df in tables.items():
-        value_cols = [c for c in df.columns if c not in keys]
-        parts.append(df.groupBy(*keys).agg(
-            F.sort_array(F.collect_list(F.struct(*value_cols))).alias(name)))
-    out = parts[0]
-    for p in parts[1:]:
-        cond = [out[k].eqNullSafe(p[k]) for k in keys]
-        out = out.join(p, cond, "full_outer").select(
-            *[F.coalesce(out[k], p[k]).alias(k) for k in keys],
-            *[c for c in out.columns if c not in keys], *[p[c] for c in p.columns if c not in keys])
-    names = list(tables)
-    doc = F.to_json(F.struct(*[F.col(n) for n in names]))
-    return out.select(*keys, doc.alias("bundle"))
+    rows = [df.select(*keys, F.struct(*[c for c in df.columns if c not in keys]).alias(name)) for name, df in tables.items()]
+    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
+    out = together.groupBy(*keys).agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in tables])
+    return out.select(*keys, F.to_json(F.struct(*[F.when(F.size(n) > 0, F.col(n)).alias(n) for n in tables])).alias("bundle"))

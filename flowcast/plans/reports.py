@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from flowcast.operators.accuracy import series_metrics
 from flowcast.operators.candidates import MODELS
 from flowcast.operators.forecast import evaluation_rows, fit_series, forecast_rows, mean_model
+from flowcast.operators.joins import join_on
 from flowcast.plans.prepare import expand, prepare
 from flowcast.plans.presets import ReportSpec, fit_settings
 from flowcast.plans.series_keys import Key
 from flowcast.plans.series_sets import GROUP, series_for
-from flowcast.schema import SERIES_KEYS
 
 REPORT_COLUMNS = ["report", "source", "application", "target_address", "location", "ds", "y", "yhat",
                   "error_test", "APE"]
@@ -47,8 +47,8 @@ def run_reports(spark: SparkSession, specs: list[ReportSpec], facts: DataFrame,
                 with_history: bool = False, chosen: list[Key] | None = None) -> ReportRun:
     """Fit and score every series of ``specs``; write the run's tables under ``folder``.
 
-    The series table is built once and written; the published history, the
-    gates and masks and the fits all read that copy. ``chosen`` lists keys of the
+    The series table is built once and written; the history, the gates and
+    masks and the fits all read that copy. ``chosen`` lists keys of the
     series to build (see ``series_keys``). Each report uses its
     preset's model unless ``model`` names another. Series that it could not be fitted to are
     forecast by their mean and listed in the run's ``failed`` table.
@@ -57,9 +57,8 @@ def run_reports(spark: SparkSession, specs: list[ReportSpec], facts: DataFrame,
     built = series_for(specs, facts, hosts, deny, weighted=True, spec_columns=True, chosen=chosen)
     built.write.mode("overwrite").parquet(f"{folder}/series")
     series = spark.read.parquet(f"{folder}/series")
-    expand(series).select("report", "profile", *SERIES_KEYS, "ds", "y").write.mode("overwrite").parquet(
-        f"{folder}/history")
-    prepared = prepare(series)
+    history = expand(series.select(*GROUP, "ds", "y", "w"))
+    prepared = prepare(long_enough(series, f"{folder}/long"))
     if model == "mean":
         fitted = mean_model(prepared, GROUP)
     elif model in (None, "blend", *MODELS):
@@ -80,7 +79,17 @@ def run_reports(spark: SparkSession, specs: list[ReportSpec], facts: DataFrame,
     fit.where(F.col("kind") == "failed").select(*GROUP, "length").write.mode("overwrite").parquet(f"{folder}/failed")
     read = spark.read.parquet
     return ReportRun(read(f"{folder}/evaluation"), read(f"{folder}/metrics"), read(f"{folder}/forecast"),
-                     read(f"{folder}/history"), fit, read(f"{folder}/failed"), folder, minutes)
+                     history, fit, read(f"{folder}/failed"), folder, minutes)
+
+
+def long_enough(series: DataFrame, folder: str) -> DataFrame:
+    """The points of series that pass their length gate, so that no others are moved to be fitted.
+
+    The keys of these series are written to ``folder``: Spark then knows how few they are.
+    """
+    sizes = series.groupBy(*GROUP, "_limit", "_tail").agg(F.sum("w").alias("n"))
+    sizes.where(F.coalesce(F.col("n") >= F.col("_tail"), F.col("n") > F.col("_limit"))).select(*GROUP).write.mode("overwrite").parquet(folder)
+    return join_on(series, series.sparkSession.read.parquet(folder), GROUP, "left_semi")
 
 
 def append_ledger(spark: SparkSession, ledger_path: str, specs: list[ReportSpec], run_date: str,

@@ -5,6 +5,9 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from flowcast.plans import upkeep_jobs
+from flowcast.plans.publish import json_bundles
+from flowcast.plans.reports import long_enough
+from flowcast.plans.series_sets import GROUP
 from flowcast.schema import HOST_COLUMNS
 from flowcast.session import run_folder
 from flowcast.sources.day_table import DayTable, with_day
@@ -32,3 +35,23 @@ def test_a_stored_day_is_written_by_one_task(spark):
 def test_a_repair_sorts_no_whole_files(spark, sf01):
     steps = plan(upkeep_jobs.by_key(with_day(read_facts(spark, sf01)), F.min(F.struct("byte_count", "zone"))))
     assert steps.count("Exchange") == 1 and steps.rindex("Aggregate") < steps.index("Exchange")
+
+
+def test_documents_gather_each_row_once(spark):
+    history = spark.createDataFrame([("a", 1, 2.0), ("a", 0, None), (None, 5, 1.0)], "k string, ds int, y double")
+    ahead = spark.createDataFrame([(None, 6, 3.0)], "k string, ds int, yhat double")
+    made = json_bundles(["k"], forecast=ahead, data=history)
+    steps = plan(made)
+    assert steps.count("Exchange") == 1 and "Join" not in steps
+    assert {r.k: r.bundle for r in made.collect()} == {
+        "a": '{"data":[{"ds":0},{"ds":1,"y":2.0}]}', None: '{"forecast":[{"ds":6,"yhat":3.0}],"data":[{"ds":5,"y":1.0}]}'}
+
+
+def test_only_series_that_pass_their_gate_go_on_to_the_fits(spark):
+    # made-up series: name, points, gate, tail
+    sizes = [("short", 3, 3, None), ("long", 4, 3, None), ("no tail", 4, 3, 5), ("tail", 5, 3, 5)]
+    rows = [(name, limit, tail, 1) for name, n, limit, tail in sizes for _ in range(n)]
+    series = spark.createDataFrame(rows, "report string, _limit long, _tail long, w long").select(
+        *[F.col(c) if c == "report" else F.lit(None).cast("string").alias(c) for c in GROUP], "_limit", "_tail", "w")
+    kept = long_enough(series, run_folder(spark, "t-long"))
+    assert Counter(r.report for r in kept.collect()) == {"long": 4, "tail": 5}
