@@ -13,6 +13,8 @@ import numpy as np
 
 #: Refits solved together, which bounds the memory of a long series.
 CHUNK = 512
+#: Shares of the diagonal added to a search step's system; larger ones make smaller steps.
+DAMPING = np.array([0, 0.01, 1, 100])
 
 
 def scaled(x: np.ndarray, known: int) -> tuple[np.ndarray, float, float]:
@@ -28,7 +30,10 @@ def lagged(x: np.ndarray, lags: int) -> np.ndarray:
 
 def solve(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The smallest least-squares solution of each system, so constant and periodic series have one too."""
-    return (np.linalg.pinv(a, rcond=1e-10, hermitian=True) @ b[..., None])[..., 0]
+    sizes, axes = np.linalg.eigh(a)
+    counts = np.abs(sizes) > 1e-10 * np.abs(sizes).max(axis=-1, keepdims=True)
+    along = (b[..., None, :] @ axes)[..., 0, :] * counts / np.where(counts, sizes, 1)
+    return (axes @ along[..., None])[..., 0]
 
 
 def regressors(shocks: np.ndarray, p: int, q: int, lags: int) -> np.ndarray:
@@ -101,6 +106,8 @@ def filtered(x: np.ndarray, coefs: np.ndarray, p: int, q: int) -> tuple[np.ndarr
     The filter starts from the stationary distribution. Once the variances have settled, only the
     state moves on. Processes that are not stationary get infinite errors.
     """
+    if p == q == 1:
+        return filtered_short(x, coefs)
     move, load = transitions(coefs, p, q)
     stable = np.max(np.abs(np.linalg.eigvals(move)), axis=1) < 0.9999
     move[~stable] = 0
@@ -121,6 +128,28 @@ def filtered(x: np.ndarray, coefs: np.ndarray, p: int, q: int) -> tuple[np.ndarr
     return errors.T, variances.T, state[..., 0]
 
 
+def filtered_short(x: np.ndarray, coefs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``filtered`` for one lagged value and one lagged shock, where the filter comes down to two scalars.
+
+    These are the next prediction and its variance (Brockwell and Davis, 1991, section 5.3). On
+    plain numbers a step costs far less than on small arrays.
+    """
+    values, errors, variances, state = x.tolist(), np.full((len(coefs), len(x)), np.inf), np.ones((len(coefs), len(x))), np.zeros((len(coefs), 2))
+    for k, (past, shock) in enumerate(coefs.tolist()):
+        if not abs(past) < 0.9999:
+            continue
+        square, told, missed, spreads = shock * shock, 0.0, [], []
+        spread = (1 + 2 * past * shock + square) / (1 - past * past)
+        for value in values:
+            error = value - told
+            missed.append(error)
+            spreads.append(spread)
+            told = past * value + shock * error / spread
+            spread = 1 + square - square / spread
+        errors[k], variances[k], state[k, 0] = missed, spreads, told
+    return errors, variances, state
+
+
 def deviations(x: np.ndarray, coefs: np.ndarray, p: int, q: int) -> np.ndarray:
     """Values whose sum of squares is least where the exact likelihood is greatest."""
     errors, variances, _ = filtered(x, coefs, p, q)
@@ -151,7 +180,7 @@ def likeliest(x: np.ndarray, p: int, q: int, rounds: int = 40) -> np.ndarray:
         if not np.all(np.isfinite(slopes)):
             break
         curve, pull = slopes @ slopes.T, slopes @ now
-        tries = np.array([coef - solve(curve + np.diag(np.diag(curve)) * damping, pull) for damping in (0, 0.01, 1, 100)])
+        tries = coef - solve(curve + np.diag(np.diag(curve)) * DAMPING[:, None, None], pull)
         found = deviations(x, tries, p, q)
         best = int(np.argmin(np.sum(found ** 2, axis=1)))
         gain = 1 - np.sum(found[best] ** 2) / max(np.sum(now ** 2), 1e-300)
@@ -173,11 +202,10 @@ def fit(y, p: int, d: int, q: int, steps: int = 1, rounds: int = 40) -> tuple[np
     x, mean, scale = scaled(np.diff(y, n=d), len(y) - d)
     coef = likeliest(x, p, q, rounds)
     errors, _, state = filtered(x, coef[None], p, q)
-    move, ahead = transitions(coef[None], p, q)[0][0], []
-    for _ in range(steps):
-        ahead.append(state[0, 0])
-        state = state @ move.T
-    ahead = np.array(ahead) * scale + mean
+    move = transitions(coef[None], p, q)[0][0].T
+    while len(state) < steps:  # twice as many steps each time
+        state, move = np.concatenate([state, state @ move]), move @ move
+    ahead = state[:steps, 0] * scale + mean
     for k in range(d - 1, -1, -1):
         ahead = np.diff(y, n=k)[-1] + np.cumsum(ahead)
     return coef, np.concatenate([np.full(d, np.nan), y[d:] - scale * errors[0]]), ahead

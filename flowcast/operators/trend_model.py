@@ -116,19 +116,19 @@ def fit(ds_ms, y, weight=None, changepoint_prior: float = 0.2, seasonality_prior
     XtWX = XtW @ X
     XtWy = XtW @ ys
     coef = np.linalg.lstsq(XtWX + np.eye(X.shape[1]) * 1e-6, XtWy, rcond=None)[0]
-    resid = ys - X @ coef
-    s2 = max(float(np.average(resid ** 2, weights=w)), 1e-10)
+    resid, share, prec = ys - X @ coef, w / w.sum(), base_prec
+    s2 = max(float(share @ (resid * resid)), 1e-10)
     for _ in range(iterations):
-        prec = base_prec.copy()
         prec[cp_slice] = 1.0 / (changepoint_prior * np.maximum(np.abs(coef[cp_slice]), 1e-8))
-        A = XtWX / s2 + np.diag(prec)
+        A = XtWX / s2
+        A.flat[::len(A) + 1] += prec
         try:
             new = np.linalg.solve(A, XtWy / s2)
         except np.linalg.LinAlgError:
             new = np.linalg.lstsq(A, XtWy / s2, rcond=None)[0]
         resid = ys - X @ new
-        s2 = max(float(np.average(resid ** 2, weights=w)), 1e-10)
-        done = np.max(np.abs(new - coef)) < 1e-9
+        s2 = max(float(share @ (resid * resid)), 1e-10)
+        done = np.abs(new - coef).max() < 1e-9
         coef = new
         if done:
             break

@@ -15,7 +15,7 @@ from flowcast.plans import presets as P
 from flowcast.plans.prepare import prepare
 from flowcast.plans.report_jobs import fit_preset, prepared_points
 from flowcast.plans.series_sets import GROUP, series_for
-from flowcast.session import run_folder
+from flowcast.session import run_folder, spread_groups
 from flowcast.sources.tables import read_deny_list, read_facts, read_hosts, read_table
 
 PAIR = ["source", "application"]
@@ -128,7 +128,9 @@ def replay_runs(spark, data_dir, reports=None, model: str | None = None):
     specs, facts = P.presets(P.SHORT48, reports), read_facts(spark, data_dir)
     folder, group = run_folder(spark, "replayed-runs"), [*GROUP, "run_date"]
     newest = F.timestamp_millis(F.lit(facts.agg(F.max("time_stamp")).first()[0]).cast("bigint"))
-    series = series_for(specs, facts, read_hosts(spark, data_dir), read_deny_list(spark, data_dir), spec_columns=True)
+    built = series_for(specs, facts, read_hosts(spark, data_dir), read_deny_list(spark, data_dir), spec_columns=True)
+    built.write.parquet(f"{folder}/series")
+    series = spread_groups(spark.read.parquet(f"{folder}/series"), GROUP)  # few bytes here, but each point comes back in many runs
     pushed_out = F.lead("ds", specs[0].tail).over(Window.partitionBy(*GROUP).orderBy("ds"))
     nights = series.where("ds is not null").withColumn("first", F.date_add(utc_day("ds"), 1)).withColumn(
         "last", F.coalesce(utc_day(pushed_out), F.date_add(utc_day(newest), 1)))

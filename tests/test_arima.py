@@ -93,3 +93,11 @@ def test_every_series_is_fitted_or_says_why_not(spark):
     ahead = {r.k: r for r in rows if r.is_forecast}
     assert ahead["a"].model == "arima" and ahead["b"].model == "mean" and ahead["b"].fitted == 2.0
     assert ahead["a"].ds == T0 + dt.timedelta(hours=200) and ahead["a"].y is None and len(rows) == 201 + 3
+
+
+def test_the_short_filter_equals_the_general_one():
+    x, coefs = np.random.default_rng(5).normal(size=60), np.array([[0.7, 0.4], [-0.3, 0.9], [1.2, 0.1], [0.5, 1.5]])
+    short = arima_model.filtered(x, coefs, 1, 1)
+    general = arima_model.filtered(x, np.column_stack([coefs, np.zeros(4)]), 1, 2)
+    for one, other in zip(short, general):
+        np.testing.assert_allclose(one[:, :2], other[:, :2], atol=1e-7)

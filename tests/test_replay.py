@@ -1,11 +1,13 @@
 """A replayed night equals the run that would have been made with the data of that night."""
 
 import shutil
+from collections import Counter
 
 import pandas as pd
 import pytest
 
 from flowcast.plans import analysis_jobs, report_jobs
+from flowcast.session import shared_dir
 from flowcast.sources.tables import read_facts
 
 KEYS = ["report", "source", "application", "location"]
@@ -45,3 +47,8 @@ def test_the_reports_own_model_is_replayed_by_default(spark, sf01, replayed):
     last = pd.Timestamp(max(got.run_date))
     expected = errors(report_jobs.report_short48(spark, sf01, ["p10"]))
     pd.testing.assert_frame_equal(of_night(got, last)[expected.columns], expected, check_dtype=False)
+
+
+def test_runs_are_prepared_by_many_tasks(spark, replayed):
+    files = spark.read.parquet(f"{shared_dir(spark)}/replayed-runs-*/points").inputFiles()
+    assert min(Counter(f.rsplit("/", 1)[0] for f in files).values()) > 1
