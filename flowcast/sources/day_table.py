@@ -29,8 +29,8 @@ def with_day(df: DataFrame) -> DataFrame:
 
 
 def by_day(df: DataFrame) -> DataFrame:
-    """Deal rows out by day into tasks of even size, however large the files or the days are."""
-    return df.hint("rebalance", F.col("day"))
+    """Deal rows out in order of time into tasks of even size, however large the files, the days or single stamps are."""
+    return df.repartitionByRange("time_stamp", F.xxhash64(*df.columns))
 
 
 def day_of(stamp_ms: int) -> str:

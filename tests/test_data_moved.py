@@ -32,6 +32,14 @@ def test_a_stored_day_is_written_by_one_task(spark):
     assert table.read().count() == 240 and sorted(files.values()) == [1, 1, 1, 1]
 
 
+def test_a_large_day_from_one_file_is_written_by_many_tasks(spark):
+    ids = spark.range(0, 200_000, numPartitions=1)
+    rows = ids.select(*[(F.lit(0) if c == "time_stamp" else F.xxhash64("id")).cast(t).alias(c) for c, t in HOST_COLUMNS])
+    table = DayTable(spark, run_folder(spark, "t-large-day"), HOST_COLUMNS)
+    table.load(rows)
+    assert table.read().count() == 200_000 and len(table.read().inputFiles()) > 2
+
+
 def test_a_repair_sorts_no_whole_files(spark, sf01):
     steps = plan(upkeep_jobs.by_key(with_day(read_facts(spark, sf01)), F.min(F.struct("byte_count", "zone"))))
     assert steps.count("Exchange") == 1 and steps.rindex("Aggregate") < steps.index("Exchange")
