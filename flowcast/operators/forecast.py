@@ -85,17 +85,20 @@ def on_grid(ds: np.ndarray, last: int, step: int, delay: int) -> np.ndarray:
     return (gap > 0) & (gap % step == 0) & (gap <= step * delay)
 
 
-def _fit_inputs(prepared: DataFrame, group: list[str]):
+def _fit_inputs(prepared: DataFrame, group: list[str], tasks: int | None = None):
     """The points that a fit needs, one group a series; sends the models' code along."""
     ship_modules(trend_model, arima_model, candidates, sys.modules[__name__])
     points = prepared.select(*group, "ds_ms", "y", "w", "y_fit", "y_train", "is_test", "length", "_delay", "_step_ms")
-    return spread_groups(points, group).groupBy(*group)
+    return spread_groups(points, group, tasks).groupBy(*group)
 
 
 def fit_series(prepared: DataFrame, group: list[str], settings: dict, with_history: bool = False,
-               backtest: bool = True, ahead: bool = True) -> DataFrame:
-    """Fit every series of ``prepared`` in parallel; one grouped pandas call per series."""
-    return _fit_inputs(prepared, group).applyInPandas(make_fitter(group, settings, with_history, backtest, ahead), schema=_fit_schema(group))
+               backtest: bool = True, ahead: bool = True, tasks: int | None = None) -> DataFrame:
+    """Fit every series of ``prepared`` in parallel; one grouped pandas call per series.
+
+    Series that are dealt to ``tasks`` tasks already stay where they are.
+    """
+    return _fit_inputs(prepared, group, tasks).applyInPandas(make_fitter(group, settings, with_history, backtest, ahead), schema=_fit_schema(group))
 
 
 def compare_series(prepared: DataFrame, group: list[str], models: list[str], priors: tuple[float, float]) -> DataFrame:

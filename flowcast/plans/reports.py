@@ -22,6 +22,7 @@ from flowcast.plans.prepare import expand, prepare
 from flowcast.plans.presets import ReportSpec, fit_settings
 from flowcast.plans.series_keys import Key
 from flowcast.plans.series_sets import GROUP, series_for
+from flowcast.session import spread_groups, tasks_for
 
 REPORT_COLUMNS = ["report", "source", "application", "target_address", "location", "ds", "y", "yhat",
                   "error_test", "APE"]
@@ -58,11 +59,13 @@ def run_reports(spark: SparkSession, specs: list[ReportSpec], facts: DataFrame,
     built.write.mode("overwrite").parquet(f"{folder}/series")
     series = spark.read.parquet(f"{folder}/series")
     history = expand(series.select(*GROUP, "ds", "y", "w"))
-    prepared = prepare(long_enough(series, f"{folder}/long"))
+    gated = long_enough(series, f"{folder}/long")
+    tasks = tasks_for(spark, spark.read.parquet(f"{folder}/long").agg(F.sum("points")).first()[0] or 0)
+    prepared = prepare(spread_groups(gated, GROUP, tasks))
     if model == "mean":
         fitted = mean_model(prepared, GROUP)
     elif model in (None, "blend", *MODELS):
-        fitted = fit_series(prepared, GROUP, fit_settings(specs, model), with_history=with_history)
+        fitted = fit_series(prepared, GROUP, fit_settings(specs, model), with_history=with_history, tasks=tasks)
     else:
         raise ValueError(f"unknown model {model!r}")
     fitted.write.mode("overwrite").parquet(f"{folder}/fit")
@@ -85,11 +88,11 @@ def run_reports(spark: SparkSession, specs: list[ReportSpec], facts: DataFrame,
 def long_enough(series: DataFrame, folder: str) -> DataFrame:
     """The points of series that pass their length gate, so that no others are moved to be fitted.
 
-    The keys of these series are written to ``folder``: Spark then knows how few they are.
+    The keys of these series are written, with how many points each has, to ``folder``: Spark then knows how few they are.
     """
-    sizes = series.groupBy(*GROUP, "_limit", "_tail").agg(F.sum("w").alias("n"))
-    sizes.where(F.coalesce(F.col("n") >= F.col("_tail"), F.col("n") > F.col("_limit"))).select(*GROUP).write.mode("overwrite").parquet(folder)
-    return join_on(series, series.sparkSession.read.parquet(folder), GROUP, "left_semi")
+    sizes = series.groupBy(*GROUP, "_limit", "_tail").agg(F.sum("w").alias("n"), F.count("*").alias("points"))
+    sizes.where(F.coalesce(F.col("n") >= F.col("_tail"), F.col("n") > F.col("_limit"))).select(*GROUP, "points").write.mode("overwrite").parquet(folder)
+    return join_on(series, series.sparkSession.read.parquet(folder).select(*GROUP), GROUP, "left_semi")
 
 
 def append_ledger(spark: SparkSession, ledger_path: str, specs: list[ReportSpec], run_date: str,

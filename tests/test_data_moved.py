@@ -4,7 +4,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from flowcast.plans import upkeep_jobs
+from flowcast import session
+from flowcast.plans import presets, report_jobs, upkeep_jobs
 from flowcast.plans.publish import json_bundles
 from flowcast.plans.reports import long_enough
 from flowcast.plans.series_sets import GROUP
@@ -55,6 +56,12 @@ def test_documents_gather_each_row_once(spark):
         "a": '{"data":[{"ds":0},{"ds":1,"y":2.0}]}', None: '{"forecast":[{"ds":6,"yhat":3.0}],"data":[{"ds":5,"y":1.0}]}'}
 
 
+def test_more_series_are_prepared_by_more_tasks(spark, sf01, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    run = report_jobs.run_profile(spark, sf01, presets.SHORT48, ["p10"], model="mean")
+    assert len(run.fitted.inputFiles()) > 8
+
+
 def test_only_series_that_pass_their_gate_go_on_to_the_fits(spark):
     # made-up series: name, points, gate, tail
     sizes = [("short", 3, 3, None), ("long", 4, 3, None), ("no tail", 4, 3, 5), ("tail", 5, 3, 5)]
