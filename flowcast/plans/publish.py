@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcast.schema import ACCURACY_COLUMNS, ddl
+from flowcast.session import spread_groups
 
 ACCURACY_PARTITIONS = ["run_date", "report", "profile"]
 # Length in the row that stands for a run in the accuracy history, so that a run without series has a partition too.
@@ -118,14 +119,14 @@ def export_csv(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return back.select(*fixed)
 
 
-def json_bundles(keys: list[str], **tables: DataFrame) -> DataFrame:
+def json_bundles(keys: list[str], tasks: int | None = None, **tables: DataFrame) -> DataFrame:
     """One JSON document per series holding each table's rows for that series.
 
-    The rows of all tables are gathered per series key in one go (a series is bounded by its time
-    steps, never by raw row volume). Keys that a report does not use (NULL) are equal, and a
+    The rows of all tables are dealt out by series key to ``tasks`` tasks and gathered there in one go
+    (a series is bounded by its time steps, never by raw row volume). Keys that a report does not use (NULL) are equal, and a
     table without rows for a series is left out of its document.
     """
     rows = [df.select(*keys, F.struct(*[c for c in df.columns if c not in keys]).alias(name)) for name, df in tables.items()]
     together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rows)
-    out = together.groupBy(*keys).agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in tables])
+    out = spread_groups(together, keys, tasks).groupBy(*keys).agg(*[F.sort_array(F.collect_list(name)).alias(name) for name in tables])
     return out.select(*keys, F.to_json(F.struct(*[F.when(F.size(n) > 0, F.col(n)).alias(n) for n in tables])).alias("bundle"))

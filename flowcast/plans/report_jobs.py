@@ -24,7 +24,7 @@ from flowcast.plans.prepare import expand, prepare
 from flowcast.plans.reports import REPORT_COLUMNS, append_ledger, run_reports
 from flowcast.plans.series_sets import GROUP, series_for, with_spec_columns
 from flowcast.schema import ACCURACY_COLUMNS, SERIES_KEYS
-from flowcast.session import path_exists, run_folder, shared_dir
+from flowcast.session import path_exists, run_folder, shared_dir, tasks_for
 from flowcast.sources.tables import read_accuracy, read_deny_list, read_facts, read_hosts
 
 DEFAULT_RUN_DATE = "2026-08-30"
@@ -200,7 +200,7 @@ def bundles(run):
     """One JSON document per series of a run: evaluation rows, metrics, forecast and history."""
     key = ["report", "profile", *SERIES_KEYS]
     return pub.json_bundles(
-        key,
+        key, tasks_for(run.history.sparkSession, run.history.count()),
         eval_df=run.evaluation.select(*key, "ds", "y", "yhat", "error_test", "APE"),
         analysis_df=run.metrics.drop("run_date", "total_run_time"),
         forecast_df=run.forecast.select(*key, "ds", "yhat"),

@@ -56,6 +56,14 @@ def test_documents_gather_each_row_once(spark):
         "a": '{"data":[{"ds":0},{"ds":1,"y":2.0}]}', None: '{"forecast":[{"ds":6,"yhat":3.0}],"data":[{"ds":5,"y":1.0}]}'}
 
 
+def test_rows_of_documents_are_gathered_only_where_their_series_is(spark):
+    rows = spark.range(100).select((F.col("id") % 7).alias("k"), "id")
+    made = json_bundles(["k"], 5, data=rows)
+    steps = plan(made)
+    assert steps.count("Exchange") == 1 and steps.rindex("Aggregate") < steps.index("Exchange")
+    assert made.count() == 7
+
+
 def test_more_series_are_prepared_by_more_tasks(spark, sf01, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     run = report_jobs.run_profile(spark, sf01, presets.SHORT48, ["p10"], model="mean")
