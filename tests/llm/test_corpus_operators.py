@@ -4,11 +4,14 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
+from flowcast.llm import near_duplicates
 from flowcast.llm.decontamination import find_benchmark_items
 from flowcast.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from flowcast.llm.repeated_passages import remove_repeats
 from flowcast.llm.vector_search import nearest_vectors
+from flowcast.llm.words import WordHashes
 
 
 def near_copies(seed=1, groups=6, copies=25):
@@ -53,6 +56,33 @@ def test_dropping_near_duplicates_keeps_columns_and_odd_rows(spark):
     assert drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_send_few_whole_texts_to_python_at_a_time(spark, monkeypatch):
+    seen = []
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [batch.num_rows]})
+
+    def watched(function):
+        def run(texts, *args):
+            seen.append(max(r.n for r in texts.mapInArrow(sizes, "n long").collect()))
+            return function(texts, *args)
+        return run
+
+    for name in ("describe", "sets_of"):
+        monkeypatch.setattr(near_duplicates, name, watched(getattr(near_duplicates, name)))
+    docs = spark.range(0, 6000, 1, 1).selectExpr("id as doc_id", "concat('one two three four five six ', id div 2) as text")
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert near_duplicate_groups(docs, percent=60).where("kept").count() == 3000
+    assert len(seen) == 2 and max(seen) <= 200
+
+
+def test_a_task_remembers_a_bounded_number_of_words():
+    hashes = WordHashes()
+    hashes.of([b"%d" % k for k in range(250_000)])
+    assert len(hashes) <= 100_001 and hashes[b"7"] == WordHashes()[b"7"]
+
+
 def test_repeated_passages_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr("flowcast.llm.repeated_passages.COPIES", 2)
     rng = random.Random(4)
